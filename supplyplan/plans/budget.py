@@ -168,3 +168,18 @@ def volume_budget_run(spark: SparkSession, tables_dir: str, output_dir: str | No
     write_report(rejects, f"{output_dir}/upload_rejects")
     write_report(exceptions, f"{output_dir}/planning_exceptions")
     return result
+
+
+def upload_orders(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT,
+                  max_depth: int = DEFAULT_MAX_DEPTH, upload_target: str = DEFAULT_UPLOAD_TARGET,
+                  upload_due: str = DEFAULT_UPLOAD_DUE) -> DataFrame:
+    """Split orders in the planning upload layout (product, target plant, quantity, due date, firmed flag)."""
+    orders, _ = bom.split_orders(_explosion(spark, tables_dir, plant, max_depth)[4])
+    return bom.upload_rows(orders, upload_target, upload_due)
+
+
+def split_order_rejects(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT,
+                        max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """Non-leaf requirements the upload cannot split: zero, negative or undefined order counts."""
+    _, rejects = bom.split_orders(_explosion(spark, tables_dir, plant, max_depth)[4])
+    return rejects

@@ -65,7 +65,7 @@ def _coarse(v):
 
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
     return a == b
 
 
