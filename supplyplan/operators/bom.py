@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from supplyplan.functions.exprs import clean_key, snap, to_double
-from supplyplan.session import ensure_checkpoint_dir
+from supplyplan.session import materialize
 
 DEFAULT_PLANT = "PL01"
 DEFAULT_MAX_DEPTH = 20
@@ -146,33 +146,36 @@ def explode_levels(top: DataFrame, bom: DataFrame, lot_sizes: DataFrame,
     BOM lines are leaves; the others are rounded to whole lots with their
     plant lot size and become the next level's parents with the lot-sized
     volume (null as 0). ``carry`` names seed columns kept apart through the
-    levels. Each level is checkpointed to the reliable checkpoint folder, so
-    the plan of level n does not hold the n earlier joins. Raises
+    levels. Each level is computed once into the reliable checkpoint folder
+    (its non-leaf count observed on the same write), so the plan of level n
+    does not hold the n earlier joins. Raises
     :class:`BomDepthExceeded` when level ``max_depth`` still has non-leaves.
     """
-    spark = top.sparkSession
-    ensure_checkpoint_dir(spark)
     seed = lot_sized(exploding(top))
     parents = seed.select("material", "volume", "orders", *carry)
-    has_bom = bom_parents(bom)
-    lots = lot_sizes.select(F.col("material").alias("component"), F.col("plant_lot_size"))
+    # Both lookups are the same at every level: computed once, not once per level.
+    has_bom = materialize(bom_parents(bom), "bom-parents")
+    lots = materialize(lot_sizes.select(F.col("material").alias("component"), F.col("plant_lot_size")),
+                       "bom-lot-sizes")
     levels: list[DataFrame] = []
     for level in range(1, max_depth + 1):
         req = component_requirements(parents, bom, carry)
         req = req.join(has_bom, "component", "left").join(lots, "component", "left")
         is_leaf = F.col("has_bom").isNull()
         orders = order_count(F.col("component"), F.col("requirement"), F.col("plant_lot_size"))
+        observed = Observation(f"bom-level-{level}")
         rows = req.select(
             F.lit(level).alias("level"), "component", "component_desc", is_leaf.alias("is_leaf"), "requirement",
             F.when(is_leaf, F.lit(None).cast("double")).otherwise(orders).alias("orders"),
             F.when(is_leaf, F.lit(None).cast("double"))
             .otherwise(to_double(F.col("plant_lot_size")) * orders).alias("lot_sized_volume"),
             *carry,
-        ).checkpoint(eager=True)
+        ).observe(observed, F.count(F.when(~F.col("is_leaf"), 1)).alias("non_leaves"))
+        rows = materialize(rows, f"bom-level-{level}")
         levels.append(rows)
-        non_leaves = rows.filter(~F.col("is_leaf"))
-        if non_leaves.isEmpty():
+        if observed.get["non_leaves"] == 0:
             break
+        non_leaves = rows.filter(~F.col("is_leaf"))
         parents = non_leaves.select(
             F.col("component").alias("material"),
             F.coalesce(F.col("lot_sized_volume"), F.lit(0.0)).alias("volume"),

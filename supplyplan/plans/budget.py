@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyplan.operators import bom, capacity, master
-from supplyplan.session import ensure_checkpoint_dir
+from supplyplan.session import materialize
 from supplyplan.sources.sinks import write_report
 from supplyplan.sources.tables import read_table
 
@@ -141,15 +141,14 @@ def volume_budget_run(spark: SparkSession, tables_dir: str, output_dir: str | No
                       upload_target: str = DEFAULT_UPLOAD_TARGET, upload_due: str = DEFAULT_UPLOAD_DUE) -> DataFrame:
     """The whole volume budget; returns the consolidated requirements.
 
-    The explosion runs once and the consolidated rows are checkpointed, since
+    The explosion runs once and the consolidated rows are materialized once, since
     the capacity report, order split and exceptions all read them. With
     ``output_dir`` the run replaces ``consolidated_requirements``,
     ``routing_hours``, ``capacity_report``, ``upload_orders``,
     ``upload_rejects`` and ``planning_exceptions`` Parquet tables there.
     """
-    ensure_checkpoint_dir(spark)
     top, lots, bom_lines, levels, consolidated = _explosion(spark, tables_dir, plant, max_depth)
-    consolidated = consolidated.checkpoint(eager=True)
+    consolidated = materialize(consolidated, "consolidated-requirements")
     result = consolidated.select(
         "material", "description", "explode", "is_leaf", F.col("volume").cast("decimal(38,4)").alias("volume"),
         "orders", "lot_sized_volume", "material_type", "group_code",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from supplyplan.functions.calendar import fiscal_week_map
 from supplyplan.functions.exprs import as_date
 from supplyplan.operators import flows, master, projection
-from supplyplan.session import ensure_checkpoint_dir
+from supplyplan.session import materialize
 from supplyplan.sources.sinks import write_delimited
 from supplyplan.sources.tables import read_table
 
@@ -122,8 +122,7 @@ def densify_weeks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, pla
     # The active ledger feeds both the material list and the zero-fill join. It is one row per
     # material and week, far smaller than the MRP extract, so it is written once to the reliable
     # checkpoint folder instead of scanning and aggregating the extract twice.
-    ensure_checkpoint_dir(spark)
-    active = active_horizon(spark, tables_dir, as_of, plant, weeks).checkpoint(eager=True)
+    active = materialize(active_horizon(spark, tables_dir, as_of, plant, weeks), "projection-ledger")
     return projection.densify_weeks(active, projection.horizon_weeks(as_of, weeks))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from supplyplan.functions.rules import Rule
 from supplyplan.operators import master, warehouse
-from supplyplan.session import ensure_checkpoint_dir
+from supplyplan.session import ensure_checkpoint_dir, materialize
 from supplyplan.sources.sinks import overwrite_partitions, read_or_empty
 from supplyplan.sources.tables import read_table
 
@@ -111,9 +111,8 @@ def append_history(snapshots: DataFrame, attributes: DataFrame, history_dir: str
     again, even if their rows changed.
     """
     spark = snapshots.sparkSession
-    ensure_checkpoint_dir(spark)
     log = read_log(spark, history_dir)
-    chosen = warehouse.snapshot_file_selection(snapshots, year, log).checkpoint(eager=True)
+    chosen = materialize(warehouse.snapshot_file_selection(snapshots, year, log), "snapshot-selection")
     count = chosen.count()
     if count == 0:
         return 0

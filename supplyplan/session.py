@@ -8,8 +8,9 @@ tests with the settings the jobs were tuned for.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesces small shuffles, converts joins whose
@@ -58,3 +59,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     local_dir = tempfile.mkdtemp(prefix="supplyplan-checkpoint-")
     sc.setCheckpointDir(local_dir)
     return sc.getCheckpointDir() or local_dir
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint folder and return it read back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the frame a
+    single time (an eager checkpoint counts the rows, then recomputes them
+    to write). The Parquet copy lives in a fresh sub-folder named after
+    ``name``; metrics observed on ``df`` are filled by the same write.
+    """
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
