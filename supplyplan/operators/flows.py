@@ -52,6 +52,12 @@ def _before_iso_year_plus_two(d: Column, as_of: dt.date) -> Column:
     return d.isNull() | (d < F.lit(limit))
 
 
+def _spread_key() -> Column:
+    """A key that matches no order, spread over 1024 values by a hash of columns the feed reads anyway."""
+    hashed = F.xxhash64("material", "element", "quantity", "uom", "rescheduled_date", "finish_date")
+    return F.concat(F.lit("\u0000"), (F.abs(hashed) % 1024).cast("string"))
+
+
 def _feed(df: DataFrame, day: Column, stock: Column, demand: Column, receipts: Column,
           quantity: Column) -> DataFrame:
     return df.select(
@@ -105,7 +111,7 @@ def component_flow_rows(mrp: DataFrame, orders: DataFrame, as_of: dt.date, plant
         F.col("scheduled_start").alias("planned_start"),
     ).distinct()
     needs_order = element.isin("AR", "SB") & F.col("manufacturing_order").isNotNull()
-    spread = F.concat(F.lit("\u0000"), (F.abs(F.xxhash64(*[F.col(c) for c in mrp.columns])) % 1024).cast("string"))
+    spread = _spread_key()
     keyed = rows.withColumn("order_key", F.when(needs_order, F.col("manufacturing_order")).otherwise(spread))
     joined = keyed.join(order_dates, "order_key", "left")
     day = (
@@ -178,16 +184,97 @@ def sum_feed(rows: DataFrame) -> DataFrame:
     ).select(*FEED_COLUMNS)
 
 
+def mrp_flow_rows(mrp: DataFrame, orders: DataFrame, as_of: dt.date, plant: str = "PL01",
+                  stock_plants: Sequence[str] = ("PL01",)) -> DataFrame:
+    """The three MRP feeds (opening stock, purchase receipts, components) from one scan of the MRP book.
+
+    The feeds take disjoint rows (stock or purchase elements of packed and
+    bulk materials, any element of packaging and raw materials), so each row
+    is tagged with its feed and dated and measured by that feed's rule. Only
+    component reservations and planned-order requirements look up their
+    order; every other row carries a spread-out key that matches nothing, so
+    the lookup neither drops rows nor sends them all to one partition.
+    """
+    element, material = F.col("element"), F.col("material")
+    stock_feed = F.col("plant").isin(list(stock_plants)) & element.isin(*STOCK_ELEMENTS) & class_is(material, "HF")
+    purchase_feed = (F.col("plant") == plant) & element.isin(*PURCHASE_ELEMENTS) & class_is(material, "HF")
+    component_feed = (F.col("plant") == plant) & class_is(material, "PR")
+    feed = (F.when(stock_feed, F.lit("stock")).when(purchase_feed, F.lit("purchase"))
+            .when(component_feed, F.lit("component")))
+    # Filter on the raw conditions (not on the tag) so plant and element reach the Parquet scan.
+    rows = mrp.filter(stock_feed | purchase_feed | component_feed).withColumn("_feed", feed)
+    order_dates = orders.select(
+        F.col("order_no").alias("order_key"),
+        F.coalesce("actual_start", "scheduled_release").alias("process_start"),
+        F.col("scheduled_start").alias("planned_start"),
+    ).distinct()
+    needs_order = ((F.col("_feed") == "component") & element.isin("AR", "SB")
+                   & F.col("manufacturing_order").isNotNull())
+    spread = _spread_key()
+    joined = (rows.withColumn("order_key", F.when(needs_order, F.col("manufacturing_order")).otherwise(spread))
+              .join(order_dates, "order_key", "left"))
+    planned_day = F.coalesce("rescheduled_date", "finish_date")
+    component_day = (
+        F.when(element.isin(*STOCK_ELEMENTS), F.lit(as_of))
+        .when(element == "AR", F.coalesce("process_start", "finish_date"))
+        .when(element == "SB", F.coalesce("planned_start", "finish_date"))
+        .otherwise(planned_day)
+    )
+    kind = F.col("_feed")
+    day = F.when(kind == "stock", F.lit(as_of)).when(kind == "purchase", planned_day).otherwise(component_day)
+    dated = joined.withColumn("day", day).filter(
+        (kind == "stock") | _before_iso_year_plus_two(F.col("day"), as_of))
+    q = F.col("quantity")
+    stock_el = element.isin(*STOCK_ELEMENTS)
+    is_component = kind == "component"
+    stock = F.when(kind == "stock", q).when(is_component & stock_el, q).otherwise(0)
+    demand = F.when(is_component & ~stock_el & (q < 0), q).otherwise(0)
+    receipts = (F.when(kind == "purchase", F.when(q >= 0, q).otherwise(0))
+                .when(is_component & ~stock_el & (q >= 0), q).otherwise(0))
+    return _feed(dated, F.col("day"), stock, demand, receipts, q)
+
+
+def plan_flow_rows(plan: DataFrame, as_of: dt.date, plant: str = "PL01") -> DataFrame:
+    """Both planning-tool feeds (arriving at the plant, shipped from it) from one scan.
+
+    A row arrives when its location is the plant, and ships when its source
+    is the plant and its location is another or unknown; the two never
+    overlap, so each row is dated and measured by its own feed's rule.
+    """
+    location = F.col("location")
+    inbound = location == plant
+    outbound = (F.col("source_location") == plant) & (location.isNull() | (location != plant))
+    rows = plan.filter(
+        (inbound | outbound) & class_is(F.col("material"), "HF") & (F.col("calendar_year") < as_of.year + 2)
+    ).withColumn("_inbound", F.coalesce(inbound, F.lit(False)))
+    rtype = F.col("receipt_type")
+    start = F.col("start_date")
+    available = F.to_date("available_at")
+    inbound_day = (
+        F.when(rtype.isin(*INBOUND_CLAMPED_START), clamp_to(start, as_of))
+        .when(rtype.isin(*INBOUND_AVAILABLE_IF_LATE),
+              F.when(start < F.lit(as_of), available).otherwise(start))
+        .when(rtype.isin(*INBOUND_CLAMPED_AVAILABLE),
+              F.when(available.isNull(), clamp_to(start, as_of)).otherwise(clamp_to(available, as_of)))
+        .when(rtype.isin(*INBOUND_END_DATE), F.col("end_date"))
+        .otherwise(start)
+    )
+    outbound_day = F.when(rtype.isin(*OUTBOUND_CLAMPED_START), clamp_to(start, as_of)).otherwise(start)
+    is_in = F.col("_inbound")
+    q = F.col("quantity")
+    demand = F.when(is_in & rtype.isin(*INBOUND_DEMAND), -q).when(~is_in & rtype.isin(*OUTBOUND_DEMAND), -q) \
+        .otherwise(0)
+    receipts = F.when(is_in & rtype.isin(*INBOUND_RECEIPTS), q).when(~is_in & rtype.isin(*OUTBOUND_RECEIPTS), q) \
+        .otherwise(0)
+    quantity = F.when(demand == 0, receipts).otherwise(demand)
+    day = F.when(is_in, inbound_day).otherwise(outbound_day)
+    return _feed(rows, day, _zero(), demand, receipts, quantity)
+
+
 def feed_rows(mrp: DataFrame, orders: DataFrame, plan: DataFrame, as_of: dt.date, plant: str = "PL01",
               stock_plants: Sequence[str] = ("PL01",)) -> DataFrame:
-    """All five feeds' rows in one frame (unaggregated)."""
-    return (
-        opening_stock_rows(mrp, as_of, stock_plants)
-        .unionByName(purchase_receipt_rows(mrp, as_of, plant))
-        .unionByName(component_flow_rows(mrp, orders, as_of, plant))
-        .unionByName(inbound_plan_rows(plan, as_of, plant))
-        .unionByName(outbound_plan_rows(plan, as_of, plant))
-    )
+    """All five feeds' rows in one frame (unaggregated): one scan of the MRP book, one of the plan."""
+    return mrp_flow_rows(mrp, orders, as_of, plant, stock_plants).unionByName(plan_flow_rows(plan, as_of, plant))
 
 
 def weekly_flow_ledger(rows: DataFrame) -> DataFrame:
