@@ -27,6 +27,8 @@ OWN_LOT_SIZE_KIND = "pack"
 # Explode flag value that keeps a top-level row out of the explosion.
 NO_EXPLODE = "N"
 FIXED_QUANTITY = "X"
+# Most order rows one task generates for a single requirement.
+ORDER_CHUNK = 10_000
 
 TOP_LEVEL_COLUMNS = ["plan_kind", "material", "description", "volume", "lot_size", "explode"]
 LEVEL_COLUMNS = ["level", "component", "component_desc", "is_leaf", "requirement", "orders", "lot_sized_volume"]
@@ -273,9 +275,20 @@ def split_orders(consolidated: DataFrame) -> tuple[DataFrame, DataFrame]:
         "material", "description", to_double(F.col("lot_size")).alias("lot_size"),
         whole.alias("_whole"), fraction.alias("_fraction"), order_qty.alias("_order_qty"),
     ).withColumn("_rows", F.col("_whole") + F.when(F.col("_fraction") > 0, 1).otherwise(0))
-    expanded = prepared.filter(F.col("_rows") >= 1).select(
+    # A requirement can stand for very many orders. Its rows are generated in chunks of at most
+    # ORDER_CHUNK: the small chunk descriptors are spread over a fixed number of partitions first,
+    # so one huge requirement is expanded by many tasks instead of one.
+    chunks = prepared.filter(F.col("_rows") >= 1).select(
+        "material", "description", "lot_size", "_whole", "_fraction", "_order_qty", "_rows",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_rows") - 1) / ORDER_CHUNK).cast("int"))).alias("_chunk"),
+    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    chunks = chunks.repartition(partitions, "material", "_chunk")
+    first_seq = F.col("_chunk") * ORDER_CHUNK + 1
+    last_seq = F.least(F.col("_chunk") * ORDER_CHUNK + ORDER_CHUNK, F.col("_rows"))
+    expanded = chunks.select(
         "material", "description", "lot_size", "_whole", "_fraction", "_order_qty",
-        F.explode(F.sequence(F.lit(1), F.col("_rows"))).alias("seq"),
+        F.explode(F.sequence(first_seq, last_seq)).alias("seq"),
     )
     orders_out = expanded.select(
         "material", "description", F.col("seq").cast("int").alias("seq"), "lot_size",

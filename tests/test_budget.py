@@ -111,3 +111,15 @@ def test_packaging_volume_is_credited_to_one_resource(spark):
         "resource_desc string, volume_flag string, volume_plac double")
     got = {r.resource: r.unique_volume_plac for r in capacity.count_volume_once(rows).collect()}
     assert got == {"RA": 100.0, "RB": 0.0, "RC": 100.0, "RD": 0.0}
+
+
+def test_split_of_a_huge_requirement_is_complete_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(bom, "ORDER_CHUNK", 7)
+    rows = spark.createDataFrame([("H1", "bulk", False, 2505.0, 25.05, 2505.0, _d(100))],
+                                 "material string, description string, is_leaf boolean, volume double, "
+                                 "orders double, lot_sized_volume double, lot_size decimal(18,4)")
+    orders, _ = bom.split_orders(rows)
+    got = sorted((r.seq, r.order_qty) for r in orders.collect())
+    assert [s for s, _ in got] == list(range(1, 27))
+    assert sum(q for _, q in got) == pytest.approx(2505.0)
+    assert got[-1][1] == pytest.approx(5.0)
