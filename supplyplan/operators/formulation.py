@@ -178,13 +178,14 @@ def booth_occupancy(allocated: DataFrame, form_routing: DataFrame, erp_routing:
 
 
 def weighing_hours(model: DataFrame, weigh_routing: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """Weighing hours per step for unallocated batch lines; blank step times take the column mean.
+    """Weighing hours per step for batch lines; blank step times take the column mean.
 
-    The means form one row, joined to every routing row by broadcast.
+    Each mean is an uncorrelated scalar subquery over the routing sheet (one
+    partial-then-final aggregate), so no row is joined to every other row.
     """
-    means = weigh_routing.agg(*[F.avg(s).alias(f"_mean_{s}") for s in [*steps, "total_hours"]])
-    filled = weigh_routing.crossJoin(F.broadcast(means)).select(
-        "label", *[F.coalesce(F.col(s), F.col(f"_mean_{s}")).alias(s) for s in [*steps, "total_hours"]])
+    columns = [*steps, "total_hours"]
+    filled = weigh_routing.select(
+        "label", *[F.coalesce(F.col(c), weigh_routing.agg(F.avg(c)).scalar()).alias(c) for c in columns])
     rows = model.join(filled, "label", "left")
     batches = to_double(F.col("batches"))
     return rows.select(
