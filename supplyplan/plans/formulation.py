@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.functions.exprs import as_date
 from supplyplan.operators import formulation as form
+from supplyplan.sources.sinks import write_report
 from supplyplan.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 1, 5)
@@ -109,3 +110,16 @@ def formulation_capacity_model(spark: SparkSession, tables_dir: str, share_matri
         "year", "scenario", "profit_centre", "material", "line", "label", "booth", "pct", "batches",
         "allocated_batches", "volume_k", "volume_up", "hours", "erp_hours", "occupancy_pct", "erp_occupancy_pct",
     )
+
+
+def publish_formulation_model(spark: SparkSession, tables_dir: str, output_dir: str, share_matrix: DataFrame,
+                              form_routing: DataFrame, capacity: DataFrame, as_of=DEFAULT_AS_OF,
+                              years: Sequence[int] = DEFAULT_CHART_YEARS) -> dict[str, str]:
+    """Write the formulation model, its chart tables and its coverage check as Parquet tables."""
+    model = formulation_capacity_model(spark, tables_dir, share_matrix, form_routing, capacity, as_of)
+    occupancy = booth_occupancy(spark, tables_dir, share_matrix, form_routing, capacity, as_of)
+    paths = {name: f"{output_dir}/{name}" for name in ("model", "summary", "coverage")}
+    write_report(model, paths["model"])
+    write_report(form.occupancy_summary(occupancy, years), paths["summary"])
+    write_report(model_coverage(spark, tables_dir, share_matrix, form_routing, capacity, as_of), paths["coverage"])
+    return paths

@@ -57,3 +57,15 @@ def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet")
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def read_sheet(spark: SparkSession, path: str, schema, sep: str = ",", header: bool = True) -> DataFrame:
+    """A hand-kept sheet exported as delimited text, read with a declared schema.
+
+    Rows where every column is blank (spacer lines between sheet blocks) are
+    dropped; a value that does not fit its column's type is read as null.
+    """
+    df = (spark.read.schema(schema).option("header", header).option("sep", sep)
+          .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", True)
+          .option("ignoreTrailingWhiteSpace", True).csv(path))
+    return df.dropna(how="all")
