@@ -55,24 +55,33 @@ def active_horizon(ledger: DataFrame, as_of: dt.date, weeks: int = DEFAULT_WEEKS
     return inside.withColumn("_moving", moving).filter("_moving").drop("_moving")
 
 
-def densify_weeks(active: DataFrame, weeks_in_horizon: list[int]) -> DataFrame:
+def densify_weeks(active: DataFrame, weeks_in_horizon: list[int], partitions: int | None = None) -> DataFrame:
     """Every active material against every week observed for any material, zero-filled.
 
-    Each material is expanded over the horizon's weeks (a bounded list) and
-    kept where the week is observed somewhere; the observed weeks are a
-    broadcast frame of at most one row per horizon week.
+    The ledger is hash-partitioned by material (into ``partitions`` when
+    given: an explicit count that adaptive execution keeps, because each
+    ledger row grows into up to one grid row per horizon week after the
+    shuffle, which byte-based coalescing cannot foresee). Each material's
+    weeks (at most one per horizon week) become a small map, its grid row
+    per observed week looks the week up in it, and rows stay partitioned by
+    material for the lookups and windows that follow. The observed weeks are
+    a broadcast frame of at most one row per horizon week.
     """
     observed = F.broadcast(active.select("year_week").distinct())
+    by_material = active.repartition(partitions, "material") if partitions else active
+    per_material = by_material.groupBy("material").agg(
+        F.map_from_entries(F.collect_list(F.struct("year_week", F.struct("uom", *MEASURES)))).alias("_weeks"))
     grid = (
-        active.select("material").distinct()
-        .select("material", F.explode(F.array(*[F.lit(w) for w in weeks_in_horizon])).alias("year_week"))
+        per_material.select("material", "_weeks",
+                            F.explode(F.array(*[F.lit(w) for w in weeks_in_horizon])).alias("year_week"))
         .join(observed, "year_week", "inner")
     )
-    present = active.withColumn("_present", F.lit(True))
-    dense = grid.join(present, ["material", "year_week"], "left")
-    fill = {m: F.when(F.col("_present"), F.col(m)).otherwise(F.lit(0).cast(SUM_DECIMAL)).alias(m)
-            for m in MEASURES}
-    return dense.select("material", "year_week", "uom", *[fill[m] for m in MEASURES]).select(*FEED_COLUMNS)
+    found = F.try_element_at(F.col("_weeks"), F.col("year_week"))
+    zero = F.lit(0).cast(SUM_DECIMAL)
+    return grid.select(
+        "material", "year_week", found["uom"].alias("uom"),
+        *[F.when(found.isNull(), zero).otherwise(found[m]).cast(SUM_DECIMAL).alias(m) for m in MEASURES],
+    )
 
 
 def enrich_projection(dense: DataFrame, attributes: DataFrame, fiscal_weeks: DataFrame) -> DataFrame:

@@ -123,7 +123,8 @@ def densify_weeks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, pla
     # material and week, far smaller than the MRP extract, so it is written once to the reliable
     # checkpoint folder instead of scanning and aggregating the extract twice.
     active = materialize(active_horizon(spark, tables_dir, as_of, plant, weeks), "projection-ledger")
-    return projection.densify_weeks(active, projection.horizon_weeks(as_of, weeks))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return projection.densify_weeks(active, projection.horizon_weeks(as_of, weeks), partitions)
 
 
 def projection_attributes(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT) -> DataFrame:

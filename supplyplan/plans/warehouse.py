@@ -118,8 +118,11 @@ def append_history(snapshots: DataFrame, attributes: DataFrame, history_dir: str
         return 0
     rows = warehouse.chosen_rows(snapshots, chosen)
     occupancy = warehouse.pallet_occupancy(rows, attributes, storage_rules, owner_rules)
-    overwrite_partitions(occupancy.withColumn("year", F.lit(year)), f"{history_dir}/history",
-                         ["year", "source_file"])
+    # Each source file's rows go to one task, so each history folder gets one file, not one per task;
+    # the explicit count (at most one task per file) keeps the writes parallel.
+    writers = max(1, min(count, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    overwrite_partitions(occupancy.withColumn("year", F.lit(year)).repartition(writers, "source_file"),
+                         f"{history_dir}/history", ["year", "source_file"])
     entries = chosen.select("source_file", "reporting_day", F.current_timestamp().alias("processed_at"))
     entries.write.mode("append").parquet(f"{history_dir}/log")
     return count

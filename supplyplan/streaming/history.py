@@ -11,13 +11,14 @@ files present and stops.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.functions.rules import Rule
 from supplyplan.plans import warehouse as jobs
-from supplyplan.sources.tables import SCHEMAS
+from supplyplan.sources.tables import SCHEMAS, table_path
 
 
 def stream_history(spark: SparkSession, source_dir: str, history_dir: str, checkpoint_location: str,
@@ -41,9 +42,25 @@ def stream_history(spark: SparkSession, source_dir: str, history_dir: str, check
     return jobs.read_history(spark, history_dir)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def warehouse_history_stream(spark: SparkSession, tables_dir: str, history_dir: str | None = None,
                              year: int = jobs.DEFAULT_YEAR, plant: str = jobs.DEFAULT_PLANT) -> DataFrame:
-    """The pallet history built by streaming the snapshot table's files of ``tables_dir``."""
+    """The pallet history built by streaming the snapshot table's files of ``tables_dir``.
+
+    A table stored as a folder of part files is streamed file by file; a
+    table stored as a single file is picked out of ``tables_dir`` by name.
+    """
     folder = history_dir or jobs.scratch_folder(spark, "warehouse-history-stream")
-    return stream_history(spark, tables_dir, f"{folder}/data", f"{folder}/stream-checkpoint",
-                          jobs._attributes(spark, tables_dir, plant), year, file_glob="pallet_snapshots.parquet")
+    table = table_path(tables_dir, "pallet_snapshots")
+    if _is_folder(spark, table):
+        source, glob = table, "*.parquet"
+    else:
+        source, glob = tables_dir, os.path.basename(table)
+    return stream_history(spark, source, f"{folder}/data", f"{folder}/stream-checkpoint",
+                          jobs._attributes(spark, tables_dir, plant), year, file_glob=glob)

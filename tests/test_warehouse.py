@@ -115,3 +115,15 @@ def test_stream_equals_batch_and_resumes_without_duplicates(spark, tmp_path):
     batch = str(tmp_path / "batch")
     jobs.append_history(_lines(spark, WEEK1 + WEEK2 + OFF_DAY), attrs, batch, 2025)
     assert sorted(resumed.collect()) == sorted(jobs.read_history(spark, batch).collect())
+
+
+def test_stream_reads_a_snapshot_table_stored_as_a_folder(spark, data_dir, tmp_path):
+    from supplyplan.sources.tables import read_table
+    from supplyplan.streaming.history import warehouse_history_stream
+    tables = tmp_path / "tables"
+    for name in ("pallet_snapshots", "materials", "material_plants"):
+        read_table(spark, f"{data_dir}/sf0.001", name).repartition(3).write.parquet(str(tables / f"{name}.parquet"))
+    streamed = warehouse_history_stream(spark, str(tables), str(tmp_path / "stream"))
+    batch = jobs.warehouse_history_update(spark, str(tables), str(tmp_path / "batch"))
+    assert streamed.count() > 0
+    assert sorted(streamed.collect()) == sorted(batch.collect())
