@@ -126,4 +126,5 @@ def test_stream_reads_a_snapshot_table_stored_as_a_folder(spark, data_dir, tmp_p
     streamed = warehouse_history_stream(spark, str(tables), str(tmp_path / "stream"))
     batch = jobs.warehouse_history_update(spark, str(tables), str(tmp_path / "batch"))
     assert streamed.count() > 0
-    assert sorted(streamed.collect()) == sorted(batch.collect())
+    from collections import Counter
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
