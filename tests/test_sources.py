@@ -68,3 +68,34 @@ def test_valuation_export_round_trips_through_semicolon_text(spark, tmp_path):
 def test_every_table_exists_at_every_scale(spark, data_dir, name):
     for sf in ("sf0.001", "sf0.01"):
         assert read_table(spark, f"{data_dir}/{sf}", name).columns == SCHEMAS[name].fieldNames()
+
+
+def test_stored_query_binds_values_as_parameters(spark):
+    from supplyplan.operators import orders
+    schema = SCHEMAS["plan_receipts"]
+    names = [f.name for f in schema.fields]
+
+    def receipt(**values):
+        return tuple(values.get(n) for n in names)
+
+    d = dt.date
+    rows = [
+        receipt(material="F1", source_location="P'1", status="S2O_OPEN", start_date=d(2026, 3, 2),
+                netting_start=d(2026, 2, 27), quantity=decimal.Decimal("5"), uom="EA", receipt_type="X"),
+        receipt(material="F1", source_location="P'1", status="S2O_OPEN", start_date=d(2026, 3, 3),
+                quantity=decimal.Decimal("2"), uom="EA", receipt_type="X"),
+        receipt(material="F1", source_location="P'1", status="Transfer", start_date=d(2028, 12, 31),
+                quantity=None, uom="EA", receipt_type="X"),
+        receipt(material="F1", source_location="P'1", status="S2O_FIRM", start_date=d(2026, 3, 3),
+                quantity=decimal.Decimal("9"), uom="EA", receipt_type="X"),
+        receipt(material="F1", source_location="P'1", status="Transfer", start_date=d(2029, 1, 1),
+                quantity=decimal.Decimal("9"), uom="EA", receipt_type="X"),
+        receipt(material="F1", source_location="P1", status="Transfer", start_date=d(2026, 3, 3),
+                quantity=decimal.Decimal("9"), uom="EA", receipt_type="X"),
+    ]
+    plan = spark.createDataFrame(rows, schema)
+    materials = spark.createDataFrame([("F1", "CREAM")], "material string, description string")
+    got = sorted(tuple(r) for r in orders.demand_by_period(plan, materials, d(2026, 1, 5), plant="P'1").collect())
+    assert got == [("F1", "CREAM", 2026, 2, decimal.Decimal("5.0000")),
+                   ("F1", "CREAM", 2026, 3, decimal.Decimal("2.0000")),
+                   ("F1", "CREAM", 2028, 12, None)]
