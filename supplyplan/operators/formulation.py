@@ -79,9 +79,10 @@ def erp_formulation_routings(routing_ops: DataFrame, descriptions: DataFrame,
 def process_labels(routing_ops: DataFrame, department: str = "FORM") -> DataFrame:
     """Formulation process label of each material: sub-department of its first formulation operation."""
     ops = routing_ops.filter((F.col("department") == department) & F.col("sub_department").isNotNull())
-    first = Window.partitionBy("material").orderBy("operation_no", "recipe", "sub_department")
-    return (ops.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1)
-            .select(F.col("material").alias("item"), F.col("sub_department").alias("label")))
+    # The smallest (operation, recipe, label) per material, as an aggregate: partial minimums are
+    # taken before the shuffle, so a material with very many operations never lands whole in one task.
+    first = ops.groupBy("material").agg(F.min(F.struct("operation_no", "recipe", "sub_department")).alias("_first"))
+    return first.select(F.col("material").alias("item"), F.col("_first.sub_department").alias("label"))
 
 
 def attach_routings(links: DataFrame, descriptions: DataFrame, routings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -265,7 +266,11 @@ def product_routing_map(model: DataFrame, descriptions: DataFrame, form_routing:
                                               F.max("lab_su").alias("erp_lab_setup"))
     rows = (items.join(descriptions, "material", "left").join(form_routing, "label", "left")
             .join(erp, "material", "left"))
-    first = Window.partitionBy("product", "label").orderBy(F.col("description").asc_nulls_last(), "material")
-    return (rows.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).drop("_n")
-            .select("product", "label", "material", "description", "fixed_hours", "variable_hours", "weighed_lot",
-                    "erp_setup", "erp_lab_setup"))
+    # The first row per (product, label) as an aggregate (description with nulls last, then key; the
+    # remaining fields only break exact ties), so a product with very many items is pre-reduced
+    # before the shuffle instead of being sorted whole in one window partition.
+    values = ["description", "material", "fixed_hours", "variable_hours", "weighed_lot", "erp_setup", "erp_lab_setup"]
+    first = rows.groupBy("product", "label").agg(
+        F.min(F.struct(F.col("description").isNull().alias("_no_desc"), *values)).alias("_first"))
+    return first.select("product", "label", "_first.material", "_first.description",
+                        *[F.col(f"_first.{c}").alias(c) for c in values[2:]])

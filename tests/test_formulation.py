@@ -67,3 +67,39 @@ def test_fill_to_bulk_keeps_top_fills_and_two_hops(spark):
         SCHEMAS["bom_lines"])
     got = sorted(tuple(r) for r in form.fill_to_bulk(lines).collect())
     assert got == [("H1", "H2", "H3"), ("H4", "H5", None)]
+
+
+def test_first_item_per_product_and_label_has_the_smallest_description(spark):
+    model = spark.createDataFrame(
+        [("P1", "F3", "GRAN"), ("P1", "F2", "GRAN"), ("P1", "F1", "GRAN"), ("P1", "F1", "GRAN"),
+         ("P1", "F4", "MIX"), (None, "F5", "GRAN"), ("P2", "F6", None)],
+        "profit_centre string, material string, label string")
+    descriptions = spark.createDataFrame([("F1", "TABLET"), ("F2", "DROPS"), ("F3", "DROPS"), ("F4", None)],
+                                         "material string, description string")
+    form_routing = spark.createDataFrame([("GRAN", 1.5, 0.25, 100.0), ("MIX", 2.0, 0.5, 50.0)],
+                                         "label string, fixed_hours double, variable_hours double, weighed_lot double")
+    erp = spark.createDataFrame([("F2", 3.0, 1.0), ("F2", 4.0, 0.5)], "material string, mach_su double, lab_su double")
+    got = sorted((tuple(r) for r in form.product_routing_map(model, descriptions, form_routing, erp).collect()),
+                 key=repr)
+    assert got == sorted([
+        ("P1", "GRAN", "F2", "DROPS", 1.5, 0.25, 100.0, 4.0, 1.0),
+        ("P1", "MIX", "F4", None, 2.0, 0.5, 50.0, None, None),
+        (None, "GRAN", "F5", None, 1.5, 0.25, 100.0, None, None),
+    ], key=repr)
+
+
+def test_process_label_is_the_first_formulation_operation(spark):
+    names = [f.name for f in SCHEMAS["routing_ops"].fields]
+
+    def op(**values):
+        return tuple(values.get(n) for n in names)
+
+    ops = spark.createDataFrame([
+        op(material="H1", recipe="R2", operation_no="0010", department="FORM", sub_department="MIX"),
+        op(material="H1", recipe="R1", operation_no="0010", department="FORM", sub_department="GRAN"),
+        op(material="H1", recipe="R1", operation_no="0005", department="PACK", sub_department="LINE"),
+        op(material="H2", recipe="R1", operation_no="0020", department="FORM", sub_department=None),
+        op(material="H2", recipe="R1", operation_no="0030", department="FORM", sub_department="COAT"),
+    ], SCHEMAS["routing_ops"])
+    got = sorted(tuple(r) for r in form.process_labels(ops).collect())
+    assert got == [("H1", "GRAN"), ("H2", "COAT")]
