@@ -201,28 +201,37 @@ def occupancy_summary(occupancy: DataFrame, years: Sequence[int] | None = None,
     """Long tables behind the booth charts, per scenario, booth, year and label.
 
     Measures ``occupancy_pct``, ``batches`` and ``volume`` are summed per
-    (scenario, booth, year, label) with year, label and grand totals
-    (``rollup`` rows carry a null label or year). ``label_rank`` orders the
-    labels of a booth by their total occupancy, largest first.
+    (scenario, booth, year, label) with year, label and grand totals per
+    scenario and booth (total rows carry a null label or year). One
+    aggregation computes exactly these four grouping sets. ``label_rank``
+    orders the labels of a booth by their total occupancy, largest first.
     ``capacity_line_<n>`` holds each chart line's level.
     """
     rows = occupancy.filter(F.col("booth").isNotNull())
     if years is not None:
         rows = rows.filter(F.col("year").isin(list(years)))
-    summed = rows.cube("scenario", "booth", "year", "label").agg(
+    sets = [["scenario", "booth", "year", "label"], ["scenario", "booth", "year"],
+            ["scenario", "booth", "label"], ["scenario", "booth"]]
+    summed = rows.groupingSets(sets, "scenario", "booth", "year", "label").agg(
         F.sum("occupancy_pct").alias("occupancy_pct"),
         F.sum("allocated_batches").alias("batches"),
         F.sum("volume_up").alias("volume"),
-        F.grouping_id().alias("grouping"),
-    ).filter(F.col("scenario").isNotNull() & F.col("booth").isNotNull())
-    totals = (summed.filter(F.col("year").isNull() & F.col("label").isNotNull())
+        F.grouping("year").alias("_all_years"),
+        F.grouping("label").alias("_all_labels"),
+    )
+    totals = (summed.filter((F.col("_all_years") == 1) & (F.col("_all_labels") == 0))
               .select("scenario", "booth", "label", F.col("occupancy_pct").alias("_total")))
     rank = Window.partitionBy("scenario", "booth").orderBy(F.col("_total").desc_nulls_last(), F.col("label"))
-    ranked = totals.withColumn("label_rank", F.row_number().over(rank)).drop("_total")
-    out = summed.join(ranked, ["scenario", "booth", "label"], "left")
+    ranked = totals.select(F.col("scenario").alias("_scenario"), F.col("booth").alias("_booth"),
+                           F.col("label").alias("_label"), F.row_number().over(rank).alias("label_rank"))
+    # A missing scenario is a group of its own, so it is matched null-safe.
+    same = (F.col("scenario").eqNullSafe(F.col("_scenario")) & (F.col("booth") == F.col("_booth"))
+            & (F.col("label") == F.col("_label")))
+    out = summed.join(ranked, same, "left").select(
+        "scenario", "booth", "label", "year", "occupancy_pct", "batches", "volume", "label_rank")
     for level in capacity_lines:
         out = out.withColumn(f"capacity_line_{int(level)}", F.lit(float(level)))
-    return out.drop("grouping")
+    return out
 
 
 def model_coverage(model: DataFrame, occupancy: DataFrame) -> DataFrame:

@@ -103,3 +103,23 @@ def test_process_label_is_the_first_formulation_operation(spark):
     ], SCHEMAS["routing_ops"])
     got = sorted(tuple(r) for r in form.process_labels(ops).collect())
     assert got == [("H1", "GRAN"), ("H2", "COAT")]
+
+
+def test_chart_tables_hold_details_and_totals_per_scenario_and_booth(spark):
+    occupancy = spark.createDataFrame(
+        [("BASE", "B1", 2026, "GRAN", 10.0, 3, 5), ("BASE", "B1", 2027, "GRAN", 5.0, 2, 4),
+         ("BASE", "B1", 2026, "MIX", 20.0, 4, 1), ("BASE", "B2", 2026, "MIX", 1.0, 1, 1),
+         (None, "B1", 2026, "GRAN", 7.0, 1, 1), ("BASE", None, 2026, "GRAN", 99.0, 9, 9)],
+        "scenario string, booth string, year int, label string, occupancy_pct double, "
+        "allocated_batches long, volume_up long")
+    got = {(r.scenario, r.booth, r.label, r.year): (r.occupancy_pct, r.batches, r.volume, r.label_rank)
+           for r in form.occupancy_summary(occupancy).collect()}
+    assert got[("BASE", "B1", "GRAN", 2026)] == (10.0, 3, 5, 2)
+    assert got[("BASE", "B1", "GRAN", None)] == (15.0, 5, 9, 2)
+    assert got[("BASE", "B1", "MIX", None)] == (20.0, 4, 1, 1)
+    assert got[("BASE", "B1", None, 2026)] == (30.0, 7, 6, None)
+    assert got[("BASE", "B1", None, None)] == (35.0, 9, 10, None)
+    assert got[(None, "B1", "GRAN", None)] == (7.0, 1, 1, 1)
+    assert got[("BASE", "B2", None, None)] == (1.0, 1, 1, None)
+    assert not any(key[1] is None for key in got)
+    assert len(got) == 5 + 4 + 4 + 3
