@@ -181,12 +181,13 @@ def booth_occupancy(allocated: DataFrame, form_routing: DataFrame, erp_routing:
 def weighing_hours(model: DataFrame, weigh_routing: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Weighing hours per step for batch lines; blank step times take the column mean.
 
-    Each mean is an uncorrelated scalar subquery over the routing sheet (one
-    partial-then-final aggregate), so no row is joined to every other row.
+    The means are one uncorrelated scalar subquery over the routing sheet (a
+    single partial-then-final aggregate returning one struct, computed once
+    and reused for every column), so no row is joined to every other row.
     """
     columns = [*steps, "total_hours"]
-    filled = weigh_routing.select(
-        "label", *[F.coalesce(F.col(c), weigh_routing.agg(F.avg(c)).scalar()).alias(c) for c in columns])
+    means = weigh_routing.agg(F.struct(*[F.avg(c).alias(c) for c in columns]).alias("means")).scalar()
+    filled = weigh_routing.select("label", *[F.coalesce(F.col(c), means[c]).alias(c) for c in columns])
     rows = model.join(filled, "label", "left")
     batches = to_double(F.col("batches"))
     return rows.select(
