@@ -106,7 +106,8 @@ def capacity_report(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_P
                     max_depth: int = DEFAULT_MAX_DEPTH,
                     rules: capacity.CapacityRules = capacity.CapacityRules()) -> DataFrame:
     """Thirty-column capacity report of the budget."""
-    consolidated = _explosion(spark, tables_dir, plant, max_depth)[4]
+    # Read twice (budget volumes and report rows), so consolidated once into the checkpoint folder.
+    consolidated = materialize(_explosion(spark, tables_dir, plant, max_depth)[4], "consolidated-requirements")
     return capacity.capacity_report(_volumes(spark, tables_dir, plant, consolidated), consolidated,
                                     read_table(spark, tables_dir, "routing_ops"), rules)
 
