@@ -2,8 +2,9 @@
 
 Every job that runs with its default parameters is planned on the smallest
 tables and its physical plan is checked for the shapes that do not scale:
-Python UDFs, cartesian or nested-loop joins, and windows without a partition
-key (which pull a whole fact table into one task). The invariants check the
+Python UDFs, cartesian or nested-loop joins, windows without a partition
+key (which pull a whole fact table into one task), and fact tables scanned
+more often than the job needs. The invariants check the
 projection against its own inputs and show that results do not depend on
 the number of shuffle partitions.
 """
@@ -60,11 +61,31 @@ def test_jobs_are_found():
     assert {"explode_bom", "cluster_projection", "pallet_occupancy", "net_production_receipts"} <= set(JOBS)
 
 
+# Fact tables that grow with the business, and how often one job's plan may scan each.
+FACT_SCAN_LIMITS = {"mrp_elements": 1, "goods_movements": 1, "plan_receipts": 1, "stock_daily": 2,
+                    "pallet_snapshots": 2, "production_orders": 2}
+SCAN = re.compile(r"InMemoryFileIndex\(\d+ paths?\)\[[^\]]*?/([a-z_]+)\.parquet")
+
+
+def _scans(plan: str) -> dict[str, int]:
+    scans: dict[str, int] = {}
+    for table in SCAN.findall(plan):
+        scans[table] = scans.get(table, 0) + 1
+    return scans
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_plan_has_no_unscalable_operator(spark, data_dir, name):
+def test_plan_is_scalable(spark, data_dir, name):
     plan = _physical_plan(JOBS[name](spark, os.path.join(data_dir, "sf0.001")))
     found = [what for what, pattern in NOT_SCALABLE.items() if pattern.search(plan)]
     assert not found, f"{name}: {found}\n{plan}"
+    over = {t: n for t, n in _scans(plan).items() if n > FACT_SCAN_LIMITS.get(t, n)}
+    assert not over, f"{name} scans fact tables too often: {over}"
+
+
+def test_scans_are_counted(spark, data_dir):
+    plan = _physical_plan(projection.weekly_flow_ledger(spark, os.path.join(data_dir, "sf0.001")))
+    assert _scans(plan) == {"mrp_elements": 1, "production_orders": 1, "plan_receipts": 1}
 
 
 def test_unpartitioned_window_is_detected(spark):
