@@ -235,6 +235,25 @@ def occupancy_summary(occupancy: DataFrame, years: Sequence[int] | None = None,
     return out
 
 
+def occupancy_crosstab(summary: DataFrame, measure: str = "occupancy_pct",
+                       labels: Sequence[str] | None = None) -> DataFrame:
+    """One wide chart table from :func:`occupancy_summary`: a row per scenario, booth and year, a column per label.
+
+    Cells are the label's ``measure``, zero where the label has none; the
+    null-year row holds the all-years totals and ``total`` sums the row's
+    labels. Give ``labels`` (the chart's legend) to fix the columns and their
+    order; otherwise the labels found are used, which costs one extra pass.
+    """
+    detail = summary.filter(F.col("label").isNotNull())
+    grouped = detail.groupBy("scenario", "booth", "year")
+    wide = (grouped.pivot("label", list(labels)) if labels is not None else grouped.pivot("label")).agg(F.sum(measure))
+    label_columns = [c for c in wide.columns if c not in ("scenario", "booth", "year")]
+    zero = F.lit(0).cast(dict(summary.dtypes)[measure])
+    filled = wide.select("scenario", "booth", "year",
+                         *[F.coalesce(F.col(f"`{c}`"), zero).alias(c) for c in label_columns])
+    return filled.withColumn("total", sum((F.col(f"`{c}`") for c in label_columns), zero))
+
+
 def model_coverage(model: DataFrame, occupancy: DataFrame) -> DataFrame:
     """Products that miss a label or a routing, with row and batch totals per stage.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.functions.exprs import as_date
 from supplyplan.operators import formulation as form
+from supplyplan.session import materialize
 from supplyplan.sources.sinks import write_report
 from supplyplan.sources.tables import read_table
 
@@ -115,11 +116,21 @@ def formulation_capacity_model(spark: SparkSession, tables_dir: str, share_matri
 def publish_formulation_model(spark: SparkSession, tables_dir: str, output_dir: str, share_matrix: DataFrame,
                               form_routing: DataFrame, capacity: DataFrame, as_of=DEFAULT_AS_OF,
                               years: Sequence[int] = DEFAULT_CHART_YEARS) -> dict[str, str]:
-    """Write the formulation model, its chart tables and its coverage check as Parquet tables."""
+    """Write the formulation model, its chart tables and its coverage check as Parquet tables.
+
+    Besides the long ``summary``, one wide table per chart measure
+    (``chart_occupancy_pct``, ``chart_batches``, ``chart_volume``) has a
+    column per label, as the charts plot them.
+    """
     model = formulation_capacity_model(spark, tables_dir, share_matrix, form_routing, capacity, as_of)
     occupancy = booth_occupancy(spark, tables_dir, share_matrix, form_routing, capacity, as_of)
-    paths = {name: f"{output_dir}/{name}" for name in ("model", "summary", "coverage")}
+    measures = ("occupancy_pct", "batches", "volume")
+    names = ("model", "summary", "coverage", *[f"chart_{m}" for m in measures])
+    paths = {name: f"{output_dir}/{name}" for name in names}
     write_report(model, paths["model"])
-    write_report(form.occupancy_summary(occupancy, years), paths["summary"])
+    summary = materialize(form.occupancy_summary(occupancy, years), "formulation-summary")
+    write_report(summary, paths["summary"])
+    for m in measures:
+        write_report(form.occupancy_crosstab(summary, m), paths[f"chart_{m}"])
     write_report(model_coverage(spark, tables_dir, share_matrix, form_routing, capacity, as_of), paths["coverage"])
     return paths

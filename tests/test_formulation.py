@@ -123,3 +123,23 @@ def test_chart_tables_hold_details_and_totals_per_scenario_and_booth(spark):
     assert got[("BASE", "B2", None, None)] == (1.0, 1, 1, None)
     assert not any(key[1] is None for key in got)
     assert len(got) == 5 + 4 + 4 + 3
+
+
+def test_wide_chart_table_holds_the_long_form_numbers(spark):
+    occupancy = spark.createDataFrame(
+        [("BASE", "B1", 2026, "GRAN", 10.0, 3, 5), ("BASE", "B1", 2027, "GRAN", 5.0, 2, 4),
+         ("BASE", "B1", 2026, "MIX", 20.0, 4, 1), (None, "B1", 2026, "GRAN", 7.0, 1, 1)],
+        "scenario string, booth string, year int, label string, occupancy_pct double, "
+        "allocated_batches long, volume_up long")
+    summary = form.occupancy_summary(occupancy)
+    wide = form.occupancy_crosstab(summary, "batches", labels=["MIX", "GRAN", "COAT"])
+    assert wide.columns == ["scenario", "booth", "year", "MIX", "GRAN", "COAT", "total"]
+    got = {(r.scenario, r.booth, r.year): (r.MIX, r.GRAN, r.COAT, r.total) for r in wide.collect()}
+    assert got == {
+        ("BASE", "B1", 2026): (4, 3, 0, 7), ("BASE", "B1", 2027): (0, 2, 0, 2), ("BASE", "B1", None): (4, 5, 0, 9),
+        (None, "B1", 2026): (0, 1, 0, 1), (None, "B1", None): (0, 1, 0, 1),
+    }
+    found = form.occupancy_crosstab(summary, "occupancy_pct")
+    assert found.columns == ["scenario", "booth", "year", "GRAN", "MIX", "total"]
+    totals = {(r.scenario, r.year): r.occupancy_pct for r in summary.filter("label is null").collect()}
+    assert {(r.scenario, r.year): r.total for r in found.collect()} == totals
