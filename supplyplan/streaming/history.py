@@ -43,10 +43,10 @@ def stream_history(spark: SparkSession, source_dir: str, history_dir: str, check
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    """Whether a table is stored as a folder of part files (its files sit below its own name)."""
+    files = spark.read.schema(SCHEMAS["pallet_snapshots"]).parquet(path).inputFiles()
+    inside = f"/{os.path.basename(path.rstrip('/'))}/"
+    return any(inside in f for f in files)
 
 
 def warehouse_history_stream(spark: SparkSession, tables_dir: str, history_dir: str | None = None,
