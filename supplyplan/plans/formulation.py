@@ -94,6 +94,14 @@ def occupancy_summary(spark: SparkSession, tables_dir: str, share_matrix: DataFr
     return form.occupancy_summary(occupancy, years)
 
 
+def occupancy_chart(spark: SparkSession, tables_dir: str, share_matrix: DataFrame, form_routing: DataFrame,
+                    capacity: DataFrame, as_of=DEFAULT_AS_OF, years: Sequence[int] = DEFAULT_CHART_YEARS,
+                    measure: str = "occupancy_pct") -> DataFrame:
+    """Wide chart table of one measure: a row per scenario, booth and year, a column per label, row totals."""
+    summary = occupancy_summary(spark, tables_dir, share_matrix, form_routing, capacity, as_of, years)
+    return form.occupancy_crosstab(summary, measure)
+
+
 def model_coverage(spark: SparkSession, tables_dir: str, share_matrix: DataFrame, form_routing: DataFrame,
                    capacity: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Products missing a label or routing, with row and batch totals per stage."""
