@@ -4,7 +4,8 @@ Each example is a whole list of values checked in one Spark job, so many
 values are tried cheaply. The Python side states the rule directly:
 half-even rounding of the scaled double (as NumPy rounds), a ceiling after
 snapping float noise, decimal text rounded half away from zero with a
-decimal comma, and ISO week keys from ``date.isocalendar``.
+decimal comma, ISO week keys from ``date.isocalendar``, and rule lists
+where the first (or last) true rule wins and a null input matches nothing.
 """
 
 import datetime as dt
@@ -78,3 +79,20 @@ def test_ties_and_noise_cases():
     # Known cases: a tie rounds to even on the scaled double, and 1.1 * 100 is not above 110.
     assert float(np.round(2.5)) == 2.0 and float(np.round(0.125, 2)) == 0.12
     assert math.ceil(float(np.round(1.1 * 100, 6))) == 110
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 9)), st.one_of(st.none(), st.integers(0, 9))),
+                     min_size=1, max_size=100),
+       thresholds=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 9)), min_size=0, max_size=6),
+       mode=st.sampled_from(["first", "last"]))
+def test_rule_lists_pick_the_first_or_last_true_rule_and_nulls_never_match(spark, rows, thresholds, mode):
+    from supplyplan.functions.rules import Rule, match_rules
+    rules = [Rule(F.col(c) >= t, f"r{i}") for i, (c, t) in enumerate(thresholds)]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(rows)], "i int, a int, b int")
+    got = {r.i: r.label for r in df.select("i", match_rules(rules, "none", mode).alias("label")).collect()}
+    for i, (a, b) in enumerate(rows):
+        values = {"a": a, "b": b}
+        hits = [f"r{k}" for k, (c, t) in enumerate(thresholds) if values[c] is not None and values[c] >= t]
+        expected = (hits[0] if mode == "first" else hits[-1]) if hits else "none"
+        assert got[i] == expected
