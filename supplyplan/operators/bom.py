@@ -126,10 +126,16 @@ def component_requirements(parents: DataFrame, bom: DataFrame, carry: Sequence[s
     ``parents`` holds ``material``, ``volume`` (the volume the lines scale)
     and ``orders``. Every BOM line counts, repeated lines included; a line
     whose requirement is undefined adds nothing.
+
+    A line's requirement is linear in the parent's volume (or order count),
+    so parent rows are first summed per material (and ``carry`` keys): a
+    material planned in many rows meets its BOM lines once, not once per row.
     """
     lines = bom.select("material", "component", "component_desc", "base_quantity", "quantity",
                        "fixed_indicator", "scrap_pct")
-    joined = parents.select("material", "volume", "orders", *carry).join(lines, "material", "inner")
+    per_parent = parents.groupBy("material", *carry).agg(
+        F.sum(to_double(F.col("volume"))).alias("volume"), F.sum(to_double(F.col("orders"))).alias("orders"))
+    joined = per_parent.join(lines, "material", "inner")
     per_line = line_requirement(to_double(F.col("volume")), F.col("orders"))
     return (joined.groupBy("component", "component_desc", *carry)
             .agg(F.coalesce(F.sum(per_line), F.lit(0.0)).alias("requirement")))
