@@ -22,7 +22,7 @@ from supplyplan.functions.exprs import (
     snapped_ceil,
     to_double,
 )
-from supplyplan.operators.flows import FEED_COLUMNS, MEASURES
+from supplyplan.operators.flows import MEASURES
 
 DEFAULT_WEEKS = 78
 FIXED_COVER_WEEKS = 35
