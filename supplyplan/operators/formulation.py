@@ -119,7 +119,8 @@ def label_model(batches: DataFrame, labels: DataFrame, extras: DataFrame | None
     it never repeats a volume line.
     """
     one_label = labels.groupBy("item").agg(F.min("label").alias("label"))
-    model = batches.join(one_label.withColumnRenamed("item", "material"), "material", "left")
+    model = batches.join(one_label.withColumnRenamed("item", "material"), "material", "left").select(
+        *batches.columns, "label")
     if extras is not None:
         model = model.unionByName(extras, allowMissingColumns=True)
     return model
