@@ -67,10 +67,33 @@ FACT_SCAN_LIMITS = {"mrp_elements": 1, "goods_movements": 1, "plan_receipts": 1,
 SCAN = re.compile(r"InMemoryFileIndex\(\d+ paths?\)\[[^\]]*?/([a-z_]+)\.parquet")
 
 
+SUBQUERY = re.compile(r"Subquery subquery#(\d+)")
+
+
+def _depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :+-"))
+
+
 def _scans(plan: str) -> dict[str, int]:
+    # A scalar subquery runs once but its plan is printed wherever it is used: count the scans
+    # under the first print of each subquery and skip the repeated prints.
+    seen: set[str] = set()
+    skip_below = None
     scans: dict[str, int] = {}
-    for table in SCAN.findall(plan):
-        scans[table] = scans.get(table, 0) + 1
+    for line in plan.splitlines():
+        depth = _depth(line)
+        if skip_below is not None:
+            if depth > skip_below:
+                continue
+            skip_below = None
+        found = SUBQUERY.search(line)
+        if found and line.lstrip(" :+-").startswith("Subquery"):
+            if found.group(1) in seen:
+                skip_below = depth
+                continue
+            seen.add(found.group(1))
+        for table in SCAN.findall(line):
+            scans[table] = scans.get(table, 0) + 1
     return scans
 
 
