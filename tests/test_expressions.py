@@ -4,8 +4,9 @@ Each example is a whole list of values checked in one Spark job, so many
 values are tried cheaply. The Python side states the rule directly:
 half-even rounding of the scaled double (as NumPy rounds), a ceiling after
 snapping float noise, decimal text rounded half away from zero with a
-decimal comma, ISO week keys from ``date.isocalendar``, and rule lists
-where the first (or last) true rule wins and a null input matches nothing.
+decimal comma, ISO week keys from ``date.isocalendar``, rule lists
+where the first (or last) true rule wins and a null input matches nothing,
+and order splits whose rows are numbered 1..n and add up to the volume.
 """
 
 import datetime as dt
@@ -96,3 +97,28 @@ def test_rule_lists_pick_the_first_or_last_true_rule_and_nulls_never_match(spark
         hits = [f"r{k}" for k, (c, t) in enumerate(thresholds) if values[c] is not None and values[c] >= t]
         expected = (hits[0] if mode == "first" else hits[-1]) if hits else "none"
         assert got[i] == expected
+
+
+@settings(max_examples=6, deadline=None)
+@given(counts=st.lists(st.one_of(st.none(), st.integers(-20, 2500).map(lambda n: n / 10)), min_size=1, max_size=40),
+       lot=st.integers(1, 5000))
+def test_order_split_rows_are_contiguous_and_add_up(spark, counts, lot):
+    from supplyplan.operators import bom
+    rows = [(f"M{i}", "d", False, 1.0, k, None if k is None else lot * k, decimal.Decimal(lot))
+            for i, k in enumerate(counts)]
+    df = spark.createDataFrame(rows, "material string, description string, is_leaf boolean, volume double, "
+                                     "orders double, lot_sized_volume double, lot_size decimal(18,4)")
+    orders, rejects = bom.split_orders(df)
+    split = {}
+    for r in orders.collect():
+        split.setdefault(r.material, []).append((r.seq, r.order_qty))
+    rejected = {r.material for r in rejects.collect()}
+    for material, _, _, _, k, total, _ in rows:
+        if k is None or k <= 0:
+            assert material in rejected and material not in split
+            continue
+        assert material not in rejected
+        got = sorted(split[material])
+        whole, fraction = math.floor(k), round(k - math.floor(k), 6)
+        assert [s for s, _ in got] == list(range(1, whole + (1 if fraction > 0 else 0) + 1))
+        assert math.isclose(sum(q for _, q in got), total, rel_tol=1e-9)
