@@ -6,7 +6,8 @@ half-even rounding of the scaled double (as NumPy rounds), a ceiling after
 snapping float noise, decimal text rounded half away from zero with a
 decimal comma, ISO week keys from ``date.isocalendar``, rule lists
 where the first (or last) true rule wins and a null input matches nothing,
-and order splits whose rows are numbered 1..n and add up to the volume.
+order splits whose rows are numbered 1..n and add up to the volume, and the
+zero-filled weekly grid with its running balance against a Python ledger.
 """
 
 import datetime as dt
@@ -122,3 +123,29 @@ def test_order_split_rows_are_contiguous_and_add_up(spark, counts, lot):
         whole, fraction = math.floor(k), round(k - math.floor(k), 6)
         assert [s for s, _ in got] == list(range(1, whole + (1 if fraction > 0 else 0) + 1))
         assert math.isclose(sum(q for _, q in got), total, rel_tol=1e-9)
+
+
+@settings(max_examples=5, deadline=None)
+@given(cells=st.dictionaries(st.tuples(st.sampled_from(["A", "B", "C", "D"]), st.integers(0, 11)),
+                             st.integers(-50, 50), min_size=1, max_size=30))
+def test_zero_filled_grid_and_running_balance_match_a_python_ledger(spark, cells):
+    from supplyplan.operators import projection
+    weeks = projection.horizon_weeks(dt.date(2026, 1, 5), 12)
+    ledger = spark.createDataFrame(
+        [(m, weeks[w], "EA", decimal.Decimal(0), decimal.Decimal(min(q, 0)), decimal.Decimal(max(q, 0)),
+          decimal.Decimal(q)) for (m, w), q in cells.items()],
+        "material string, year_week int, uom string, stock decimal(18,4), demand decimal(18,4), "
+        "receipts decimal(18,4), quantity decimal(18,4)")
+    dense = projection.densify_weeks(ledger, weeks, 3)
+    enriched = dense.select("*", F.lit(None).cast("decimal(18,4)").alias("unit_price"),
+                            F.lit(10.0).alias("max_per_pallet"), F.lit(None).cast("double").alias("median_per_pallet"))
+    got = {(r.material, r.year_week): float(r.projected) for r in projection.project_inventory(enriched).collect()}
+
+    observed = sorted({weeks[w] for _, w in cells})
+    expected = {}
+    for material in sorted({m for m, _ in cells}):
+        balance = 0
+        for week in observed:
+            balance += next((q for (m, w), q in cells.items() if m == material and weeks[w] == week), 0)
+            expected[(material, week)] = float(balance)
+    assert got == expected
