@@ -1,4 +1,4 @@
-"""Property tests of the rounding, text and calendar expressions against plain Python.
+"""Property tests of expressions and core operators against plain Python.
 
 Each example is a whole list of values checked in one Spark job, so many
 values are tried cheaply. The Python side states the rule directly:
