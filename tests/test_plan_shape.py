@@ -137,7 +137,7 @@ def test_enrichment_lookups_do_not_fan_out(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", ["weighted_months_on_hand", "net_production_receipts", "pallet_occupancy",
-                                  "consolidate_requirements"])
+                                  "consolidate_requirements", "split_orders", "pallets_by_location"])
 def test_result_does_not_depend_on_partition_count(spark, data_dir, name):
     tables = os.path.join(data_dir, "sf0.01")
     previous = spark.conf.get("spark.sql.shuffle.partitions")
