@@ -34,22 +34,35 @@ def plant_materials(materials: DataFrame, material_plants: DataFrame, plant: str
     ``dim_material_type`` (``SF4S`` for bulk sourced from another site).
     Repeated plant rows are extract re-runs and count once.
     """
-    plant_rows = (
+    joined = materials.join(plant_rows(material_plants, plant), "material", "inner")
+    return joined.select(
+        "*",
+        F.when((F.col("material_type") == "HALB") & (F.col("sourcing_flag") == "7"), F.lit("SF4S"))
+        .otherwise(F.col("material_type")).alias("dim_material_type"),
+        group_name(default_group).alias("group_name"),
+        group_code(default_group).alias("group_code"),
+    )
+
+
+def plant_rows(material_plants: DataFrame, plant: str = DEFAULT_PLANT) -> DataFrame:
+    """The plant's material rows (``group_code`` named ``plant_group_code``); repeated rows count once."""
+    return (
         material_plants.filter(F.col("plant") == plant)
         .select("material", "procurement_type", "sourcing_flag", "group_desc",
                 F.col("group_code").alias("plant_group_code"), "purchasing_group", "market_code",
                 "mrp_controller", "lot_size", "m2m")
         .distinct()
     )
-    no_group = F.col("group_desc").isNull()
-    joined = materials.join(plant_rows, "material", "inner")
-    return joined.select(
-        "*",
-        F.when((F.col("material_type") == "HALB") & (F.col("sourcing_flag") == "7"), F.lit("SF4S"))
-        .otherwise(F.col("material_type")).alias("dim_material_type"),
-        F.when(no_group, F.lit(default_group[0])).otherwise(F.upper("group_desc")).alias("group_name"),
-        F.when(no_group, F.lit(default_group[1])).otherwise(F.col("plant_group_code")).alias("group_code"),
-    )
+
+
+def group_name(default_group: tuple[str, str] = DEFAULT_GROUP) -> Column:
+    """Upper-cased group description; the default name when the plant row has none."""
+    return F.when(F.col("group_desc").isNull(), F.lit(default_group[0])).otherwise(F.upper("group_desc"))
+
+
+def group_code(default_group: tuple[str, str] = DEFAULT_GROUP) -> Column:
+    """The plant's group code; the default code when the plant row has no group description."""
+    return F.when(F.col("group_desc").isNull(), F.lit(default_group[1])).otherwise(F.col("plant_group_code"))
 
 
 def material_dimension(materials: DataFrame, material_plants: DataFrame, plant: str = DEFAULT_PLANT,

@@ -129,15 +129,18 @@ def densify_weeks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, pla
 
 def projection_attributes(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT) -> DataFrame:
     """One row per material: master attributes, item type and the plant's group name and code."""
-    materials = read_table(spark, tables_dir, "materials")
-    plant_rows = master.plant_materials(materials, read_table(spark, tables_dir, "material_plants"), plant)
-    plant_attrs = plant_rows.select(
-        "material", master.item_type_expr().alias("item_type"),
-        F.col("group_name").alias("profit_centre"), "group_code",
-    )
-    return materials.select(
+    # One scan of the master: it is joined left to the plant rows, and the plant-based attributes
+    # are set only where a plant row matched.
+    plant_rows = master.plant_rows(read_table(spark, tables_dir, "material_plants"), plant) \
+        .withColumn("_in_plant", F.lit(True))
+    joined = read_table(spark, tables_dir, "materials").join(plant_rows, "material", "left")
+    in_plant = F.col("_in_plant").isNotNull()
+    return joined.select(
         "material", "description", "base_uom", "unit_price", "max_per_pallet", "median_per_pallet", "cluster_key",
-    ).join(plant_attrs, "material", "left")
+        F.when(in_plant, master.item_type_expr()).alias("item_type"),
+        F.when(in_plant, master.group_name()).alias("profit_centre"),
+        F.when(in_plant, master.group_code()).alias("group_code"),
+    )
 
 
 def enrich_projection(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, plant: str = DEFAULT_PLANT,
