@@ -53,9 +53,10 @@ def find_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
             .agg(F.count(F.lit(1)).alias("group_size"), F.max(F.col("row")[id_col]).alias("keep_id"))
             .filter("group_size > 1").withColumn("next_group", F.monotonically_increasing_id()), f"groups-{step}")
         is_open = F.col("next_group").isNotNull() & (F.col("n_bytes") > start + width)
-        # Texts travel on only with the rows that need another split.
+        # Texts travel on only with the rows that need another split. The join is a sort-merge join at every
+        # size: the groups grow with the corpus, and adaptive execution splits a hot one.
         members = scratch.write(
-            split.join(groups, ["group", "n_bytes", "digit"], "left")
+            split.join(groups.hint("merge"), ["group", "n_bytes", "digit"], "left")
             .select(F.when(is_open, F.col("row")).alias("row"), F.when(~is_open, leaving).alias("leaving"),
                     F.col("next_group").alias("group"), "group_size", "keep_id"), f"members-{step}")
         own_id, alone = F.col("row")[id_col], F.col("group_size").isNull()
