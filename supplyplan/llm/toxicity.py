@@ -27,6 +27,7 @@ TABLE_BITS = 18
 SLICE_BYTES = 1_000_000
 OVERLAP_BYTES = 2_000
 CHUNK = 4096
+FIT_SLICE = 100
 #: Largest number of labelled documents the classifier is fitted to.
 TRAINING_DOCUMENTS = 4000
 
@@ -45,6 +46,10 @@ class Words:
     first: np.ndarray  # where each word's characters start
     characters: np.ndarray
 
+    def of_character(self) -> np.ndarray:
+        """Number of the text of each character."""
+        return np.repeat(self.text, np.diff(self.first, append=len(self.characters)))
+
 
 def _places(values: np.ndarray) -> np.ndarray:
     return (values * MIX >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
@@ -74,12 +79,16 @@ class Evidence:
     n_clean: int
 
     @classmethod
-    def count(cls, text: np.ndarray, places: np.ndarray, labels: np.ndarray) -> Evidence:
+    def start(cls, labels: np.ndarray) -> Evidence:
+        none = np.zeros(1 << TABLE_BITS, np.int64)
+        return cls(none, none.copy(), int(labels.sum()), int((1 - labels).sum()))
+
+    def add(self, text: np.ndarray, places: np.ndarray, labels: np.ndarray) -> None:
+        """Count texts not seen before; ``labels`` are those of text 0, 1, and so on."""
         pairs = np.unique(text.astype(np.int64) << TABLE_BITS | places)
         of, toxic = pairs & (1 << TABLE_BITS) - 1, labels[pairs >> TABLE_BITS] == 1
-        size = 1 << TABLE_BITS
-        return cls(np.bincount(of[toxic], minlength=size), np.bincount(of[~toxic], minlength=size),
-                   int(labels.sum()), int((1 - labels).sum()))
+        self.toxic += np.bincount(of[toxic], minlength=len(self.toxic))
+        self.clean += np.bincount(of[~toxic], minlength=len(self.clean))
 
     def ratios(self, places: np.ndarray | slice = slice(None), own: np.ndarray | None = None) -> np.ndarray:
         """Log ratio of the shares of toxic and clean documents; ``own`` labels the document that is left out."""
@@ -177,17 +186,20 @@ def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     the share of toxic ones.
     """
     raw = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
-    words, network = find_words(raw), RecurrentClassifier.start(4, HIDDEN)
-    of_character = np.repeat(words.text, np.diff(words.first, append=len(words.characters)))
-    by_word = Evidence.count(words.text, words.word, labels)
-    by_characters = Evidence.count(of_character, words.characters, labels)
+    network, by_word, by_characters = RecurrentClassifier.start(4, HIDDEN), Evidence.start(labels), Evidence.start(labels)
+    parts = [(find_words(raw[at:at + FIT_SLICE]), labels[at:at + FIT_SLICE]) for at in range(0, len(raw), FIT_SLICE)]
+    for words, own in parts:
+        by_word.add(words.text, words.word, own)
+        by_characters.add(words.of_character(), words.characters, own)
     tables = by_word.ratios(), by_characters.ratios()
     if len(set(labels.tolist())) < 2:
         share = float(np.clip(labels.mean() if len(labels) else 0, 1e-3, 1 - 1e-3))
         return ToxicityModel(*tables, network, 0.0, float(np.log(share / (1 - share))))
-    vectors = _inputs(words, by_word.ratios(words.word, labels[words.text]),
-                      by_characters.ratios(words.characters, labels[of_character]))
-    at, owner = _windows(words.text, len(raw))
+    vectors = np.concatenate([
+        _inputs(words, by_word.ratios(words.word, own[words.text]),
+                by_characters.ratios(words.characters, own[words.of_character()]))[:-1] for words, own in parts
+    ] + [np.zeros((1, 4), np.float32)])
+    at, owner = _windows(np.concatenate([words.text + turn * FIT_SLICE for turn, (words, _) in enumerate(parts)]), len(raw))
     evidence = np.maximum(vectors[:, 0], 0)[at].sum(axis=0)
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())).astype(np.float32) ** 0.5
     for turn in range(2):

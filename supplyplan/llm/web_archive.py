@@ -64,7 +64,7 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
     shared = Scratch(pages.sparkSession, "payloads").write(
         rows.filter(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest", "size")
         .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("first")).filter("n > 1 and first is not null").drop("n"), "shared")
-    rows = rows.join(shared, ["digest", "size"], "left").withColumn(
+    rows = rows.join(shared.hint("merge"), ["digest", "size"], "left").withColumn(
         "again", F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first")))
     own = _record_id("capture", F.col("id"), F.col("digest"))
     common = {"WARC_Target_URI": F.col("url"), "WARC_Date": date}
