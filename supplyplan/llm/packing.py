@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from supplyplan.llm.scratch import Scratch
 from supplyplan.llm.word_cache import LATIN_WORD, WordCache, spell
 
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 class WordEncoder:

@@ -24,9 +24,9 @@ from supplyplan.llm.recurrent import RecurrentClassifier
 
 WINDOW, STRIDE, HIDDEN = 32, 16, 8
 TABLE_BITS = 18
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 OVERLAP_BYTES = 2_000
-CHUNK = 4096
+CHUNK = 2048
 FIT_SLICE = 100
 #: Largest number of labelled documents the classifier is fitted to.
 TRAINING_DOCUMENTS = 4000

@@ -36,7 +36,7 @@ class WordCache(Generic[Value]):
     Holds at most ``size`` words. When its newer half is full, the older half is forgotten.
     """
 
-    def __init__(self, compute: Callable[[str], Value], size: int = 700_000):
+    def __init__(self, compute: Callable[[str], Value], size: int = 400_000):
         self._compute, self._half = compute, size // 2
         self._new: dict[str, Value] = {}
         self._old: dict[str, Value] = {}
