@@ -190,7 +190,7 @@ def explode_levels(top: DataFrame, bom: DataFrame, lot_sizes: DataFrame,
             "orders", *carry,
         )
     else:
-        remaining = [r[0] for r in parents.select("material").distinct().orderBy("material").limit(50).collect()]
+        remaining = [r[0] for r in parents.select("material").distinct().orderBy("material").collect()]
         raise BomDepthExceeded(max_depth, remaining)
     result = levels[0]
     for rows in levels[1:]:
@@ -208,8 +208,8 @@ def consolidate_requirements(top: DataFrame, levels: DataFrame, lot_sizes: DataF
                              dimension: DataFrame) -> DataFrame:
     """Sum seed rows and exploded requirements per material, description, explode flag and leaf flag.
 
-    ``levels`` is :func:`explode_levels` run with ``carry=("explode",)``, so
-    each component keeps the explode flag of the seed rows it came from.
+    Exploded leaves have the flag N and other exploded rows Y, whatever the
+    seed rows they came from say.
     Seed rows count with their raw volume and are never leaves. Non-leaves
     are rounded to whole lots again from the summed volume, with the plant
     lot size only; leaves carry no orders. Material type and group code come
@@ -218,7 +218,8 @@ def consolidate_requirements(top: DataFrame, levels: DataFrame, lot_sizes: DataF
     seed_rows = top.select("material", "description", "explode", F.lit(False).alias("is_leaf"),
                            to_double(F.col("volume")).alias("volume"))
     exploded = levels.select(F.col("component").alias("material"), F.col("component_desc").alias("description"),
-                             "explode", "is_leaf", F.col("requirement").alias("volume"))
+                             F.when(F.col("is_leaf"), "N").otherwise("Y").alias("explode"), "is_leaf",
+                             F.col("requirement").alias("volume"))
     summed = (seed_rows.unionByName(exploded)
               .groupBy("material", "description", "explode", "is_leaf")
               .agg(F.sum("volume").alias("volume")))
@@ -278,14 +279,14 @@ def split_orders(consolidated: DataFrame) -> tuple[DataFrame, DataFrame]:
     fraction = snap(k - F.floor(k).cast("double"))
     order_qty = F.col("lot_sized_volume") / k
     prepared = rows.filter(valid).select(
-        "material", "description", to_double(F.col("lot_size")).alias("lot_size"),
+        "material", "description", "explode", to_double(F.col("lot_size")).alias("lot_size"),
         whole.alias("_whole"), fraction.alias("_fraction"), order_qty.alias("_order_qty"),
     ).withColumn("_rows", F.col("_whole") + F.when(F.col("_fraction") > 0, 1).otherwise(0))
     # A requirement can stand for very many orders. Its rows are generated in chunks of at most
     # ORDER_CHUNK: the small chunk descriptors are spread over a fixed number of partitions first,
     # so one huge requirement is expanded by many tasks instead of one.
     chunks = prepared.filter(F.col("_rows") >= 1).select(
-        "material", "description", "lot_size", "_whole", "_fraction", "_order_qty", "_rows",
+        "material", "description", "explode", "lot_size", "_whole", "_fraction", "_order_qty", "_rows",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_rows") - 1) / ORDER_CHUNK).cast("int"))).alias("_chunk"),
     )
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -293,11 +294,11 @@ def split_orders(consolidated: DataFrame) -> tuple[DataFrame, DataFrame]:
     first_seq = F.col("_chunk") * ORDER_CHUNK + 1
     last_seq = F.least(F.col("_chunk") * ORDER_CHUNK + ORDER_CHUNK, F.col("_rows"))
     expanded = chunks.select(
-        "material", "description", "lot_size", "_whole", "_fraction", "_order_qty",
+        "material", "description", "explode", "lot_size", "_whole", "_fraction", "_order_qty",
         F.explode(F.sequence(first_seq, last_seq)).alias("seq"),
     )
     orders_out = expanded.select(
-        "material", "description", F.col("seq").cast("int").alias("seq"), "lot_size",
+        "material", "description", "explode", F.col("seq").cast("int").alias("seq"), "lot_size",
         F.when(F.col("seq") <= F.col("_whole"), F.col("_order_qty"))
         .otherwise(F.col("_order_qty") * F.col("_fraction")).alias("order_qty"),
     )

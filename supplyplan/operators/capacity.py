@@ -28,7 +28,7 @@ VOLUME_FLAG = "X"
 # Department of a resource to the fill/pack class of the capacity report.
 DEFAULT_FILL_PACK_CLASSES = {"PACK": "Packaging", "FORM": "Formulation", "WEIGH": "Formulation"}
 PACKAGING_DEPARTMENT = "PACK"
-ADMIN_RESOURCE_DESC = "Pack - Administration"
+ADMIN_DEPARTMENT = "ADMIN"
 
 CAPACITY_COLUMNS = [
     "version", "year", "department", "sub_department", "resource", "resource_desc", "volume_flag", "fill_pack",
@@ -86,7 +86,8 @@ def operation_hours(batches: Column, volume: Column) -> tuple[Column, Column]:
     run = F.try_divide(F.try_divide(to_double(volume), F.col("header_base_qty") / 1000.0), F.lit(1000.0))
     mach = (F.when(F.col("operation_base_qty") > BATCH_BOUND_BASE_QTY,
                    n * (F.col("mach_su") + F.col("mach_cu") + F.col("mach_rt")))
-            .otherwise(n * (F.col("mach_su") + F.col("mach_cu")) + run * F.col("mach_rt")))
+            .when(F.col("operation_base_qty").isNotNull(),
+                  n * (F.col("mach_su") + F.col("mach_cu")) + run * F.col("mach_rt")))
     lab = n * (F.col("lab_su") + F.col("lab_cu")) + run * F.col("lab_rt")
     return mach, lab
 
@@ -131,16 +132,15 @@ def _packaging(rules: CapacityRules) -> Column:
 def count_volume_once(rows: DataFrame, rules: CapacityRules = CapacityRules()) -> DataFrame:
     """Add ``unique_volume_plac``: packaging volume credited to one resource per material.
 
-    Among flagged, non-administrative packaging rows, the volume is averaged
+    Among flagged packaging rows, the volume is averaged
     per (sub-department, resource, material) and only the first pair of each
     material in (sub-department, resource) order is credited; every other
-    packaging row gets 0. Flagged rows outside packaging keep their volume,
-    unflagged ones get 0. Description rules then zero chosen rows.
+    packaging row gets 0. Flagged rows outside packaging keep their volume;
+    unflagged and administrative ones get 0. Description rules then zero chosen rows.
     """
     packaging = _packaging(rules)
     flagged = F.col("volume_flag") == "Y"
-    candidates = rows.filter(flagged & packaging & ~F.coalesce(
-        F.col("resource_desc").startswith(ADMIN_RESOURCE_DESC), F.lit(False)))
+    candidates = rows.filter(flagged & packaging)
     averaged = candidates.groupBy("sub_department", "resource", "material").agg(
         F.avg("volume_plac").alias("_credited"))
     first = Window.partitionBy("material").orderBy(F.col("sub_department").asc_nulls_first(),
@@ -149,7 +149,7 @@ def count_volume_once(rows: DataFrame, rules: CapacityRules = CapacityRules()) -
                 .filter(F.col("_rank") == 1).drop("_rank"))
     joined = rows.join(credited, ["material", "sub_department", "resource"], "left")
     unique = (F.when(packaging, F.coalesce(F.col("_credited"), F.lit(0.0)))
-              .when(F.coalesce(flagged, F.lit(False)), F.col("volume_plac"))
+              .when(flagged & ~F.col("department").eqNullSafe(F.lit(ADMIN_DEPARTMENT)), F.col("volume_plac"))
               .otherwise(F.lit(0.0)))
     unique = F.coalesce(unique, F.lit(0.0))
     zero = _contains_any(F.col("description"), rules.zero_volume_descriptions)
@@ -160,12 +160,13 @@ def count_volume_once(rows: DataFrame, rules: CapacityRules = CapacityRules()) -
 
 
 def resource_attributes(routing_ops: DataFrame, rules: CapacityRules = CapacityRules()) -> DataFrame:
-    """One row per resource: department, sub-department, description, volume flag and fill/pack class.
+    """One row per material and resource: department, sub-department, description, volume flag and fill/pack class.
 
-    Taken from the routing operations; where operations disagree the largest
-    value is kept, so a resource never multiplies report rows.
+    Taken from the material's own live operations on the resource; where
+    they disagree the largest value is kept, so report rows never multiply.
     """
-    per_resource = routing_ops.groupBy("resource").agg(
+    live = routing_ops.filter(~F.col("deletion_flag").eqNullSafe(F.lit(DELETED)))
+    per_resource = live.groupBy("material", "resource").agg(
         F.max("department").alias("department"),
         F.max("sub_department").alias("sub_department"),
         F.max("resource_desc").alias("resource_desc"),
@@ -243,7 +244,7 @@ def capacity_report(volumes: DataFrame, consolidated: DataFrame, routing_ops: Da
             "base_quantity", "resource", "presentation"]
     summed = hours.groupBy(*keys).agg(F.sum("mach_hours").alias("mach_hours"),
                                       F.sum("lab_hours").alias("lab_hours"))
-    rows = summed.join(resource_attributes(routing_ops, rules), "resource", "left")
+    rows = summed.join(resource_attributes(routing_ops, rules), ["material", "resource"], "left")
     rows = _multipliers(rows, multipliers)
     rows = (rows.withColumn("volume_plac", F.col("volume") * F.col("multi_plac"))
             .withColumn("volume_sales_unit", F.col("volume") * F.col("multi_sales_unit")))
@@ -265,7 +266,7 @@ def finance_capacity_report(extract: DataFrame, materials: DataFrame, plant_rows
     master_cols = materials.select("material", "profit_centre", "presentation",
                                    F.col("category_text").alias("family"))
     rows = (extract.join(master_cols, "material", "inner").join(group, "material", "left")
-            .join(resource_attributes(routing_ops, rules), "resource", "left"))
+            .join(resource_attributes(routing_ops, rules), ["material", "resource"], "left"))
     rows = _multipliers(rows, multipliers)
     rows = rows.select(
         "material", "description", "profit_centre", "presentation", "family", "recipe", "resource",

@@ -130,15 +130,14 @@ def allocation_shares(matrix: DataFrame, label_col: str = "label") -> DataFrame:
     """Long form of a label-by-booth share matrix: ``(label, booth, pct)``.
 
     Cells hold a share between 0 and 1, ``V`` (validated, no share) or
-    nothing; only positive shares are kept. ``pct`` is the share in whole
-    percent, truncated after removing float noise (0.29 gives 29).
+    nothing; every positive share is kept, as an unrounded percentage.
     """
     booths = [c for c in matrix.columns if c != label_col]
     as_text = matrix.select(F.col(label_col).alias("label"), *[F.col(c).cast("string").alias(c) for c in booths])
     long = as_text.unpivot(["label"], booths, "booth", "cell")
     share = F.when(F.trim("cell") == VALIDATED_ONLY, F.lit(None)).otherwise(F.expr("try_cast(cell AS double)"))
     return (long.withColumn("share", share).filter(F.col("share") > 0)
-            .select("label", "booth", F.floor(snap(F.col("share") * 100.0)).cast("int").alias("pct")))
+            .select("label", "booth", (F.col("share") * 100.0).alias("pct")))
 
 
 def allocate_batches(model: DataFrame, shares: DataFrame) -> DataFrame:

@@ -55,6 +55,15 @@ def plant_rows(material_plants: DataFrame, plant: str = DEFAULT_PLANT) -> DataFr
     )
 
 
+def name_groups(material_plants: DataFrame, plant: str = DEFAULT_PLANT) -> DataFrame:
+    """The plant's rows, with missing group descriptions filled from rows with the same group code."""
+    rows = material_plants.filter(F.col("plant") == plant)
+    names = (rows.filter("group_code is not null and group_desc is not null").groupBy("group_code")
+             .agg(F.max("group_desc").alias("code_desc")))
+    return rows.join(names, "group_code", "left").withColumn(
+        "group_desc", F.coalesce("group_desc", "code_desc")).drop("code_desc")
+
+
 def group_name(default_group: tuple[str, str] = DEFAULT_GROUP) -> Column:
     """Upper-cased group description; the default name when the plant row has none."""
     return F.when(F.col("group_desc").isNull(), F.lit(default_group[0])).otherwise(F.upper("group_desc"))

@@ -109,70 +109,48 @@ def chosen_rows(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
     return snapshots.join(chosen.select("source_file", "reporting_day"), "source_file", "inner")
 
 
-# Example site rules for the zone and location codes of the delivered files. The storage list is
-# ordered so that narrower rules come later and win.
-def site_storage_rules() -> list[Rule]:
-    zone, loc = F.col("work_zone"), F.col("location")
-    in_freezer = zone == "FRZ20"
-    pallet_or_tank = loc.startswith("!2") & F.length(loc).isin(7, 8)
-    return [
-        Rule(zone.isin("HB1A", "HB2A"), "High bay ambient"),
-        Rule(zone.isin("HB1C", "HB2C"), "High bay cold"),
-        Rule((zone == "EXTA") | ((F.length(loc) == 6) & loc.startswith("EXT")), "External ambient"),
-        Rule(zone == "EXTC", "External cold"),
-        Rule(zone.isin("RCV1", "SHP1"), "Dock"),
-        Rule(zone == "QUAR", "Quarantine"),
-        Rule(zone == "PICK", "Picking"),
-        Rule(zone.isin("FRZ20", "FRZ40", "FRZ80"), "Freezer"),
-        Rule(in_freezer & loc.startswith("RT-"), "Freezer returns"),
-        Rule(in_freezer & pallet_or_tank & (F.substring(loc, 7, 1) == "2"), "Freezer pallet"),
-        Rule(in_freezer & pallet_or_tank & (F.substring(loc, 7, 1) == "1"), "Freezer tank"),
-        Rule(zone == "CONT", "Container"),
-    ]
-
-
-def site_owner_rules() -> list[Rule]:
-    cat, mtype, desc = F.col("category"), F.col("material_type"), F.col("description")
-    return [
-        *[Rule(cat == c, c) for c in ("LAB", "EMPT", "MAINT", "INTR")],
-        Rule(F.upper(F.trim(desc)).startswith("MAINT"), "MAINT"),
-        Rule((mtype == "ZPAK") & (F.col("purchasing_group") == "P01"), "Packaging plant"),
-        Rule(mtype.isin("ZPAK", "HALB") & F.col("purchasing_group").isin("P02", "P03"), "Packaging"),
-        Rule((mtype == "ZRAW") & F.col("purchasing_group").isin("P10", "P11"), "Raw materials"),
-        Rule(mtype.isin("FERT", "HALB") & (F.col("market_code") == "15"), "Market 15"),
-        Rule((mtype == "HALB") & (F.col("sourcing_flag") == "7"), "Sourced bulk"),
-        Rule(desc.contains("[LG]") | (cat == "EMPT"), "Empties"),
-        Rule(F.col("item").rlike("(?i)LAB") | desc.rlike("(?i)\\bLAB\\b"), "Lab"),
-        Rule(mtype.isin("HALB", "INTR") & F.upper(F.trim(desc)).startswith("VAL LOT"), "Validation"),
-        Rule(desc.contains("TEST"), "Test"),
-        Rule(F.col("item").startswith("TEST"), "Test item"),
-    ]
-
-
-# Zone classes of the pallets-by-location report, first match wins.
-def site_zone_classes() -> list[Rule]:
-    zone = F.col("work_zone")
-    return [
-        Rule(zone.isin("HB1A", "HB2A"), "HB AMB"),
-        Rule(zone.isin("HB1C", "HB2C"), "HB COLD"),
-        Rule(zone == "EXTA", "EXT AMB"),
-        Rule(zone == "EXTC", "EXT COLD"),
-    ]
+# Areas of the site by the first letters of their zones and of their own locations.
+AREAS = {"HB": "High bay", "EX": "External", "FR": "Freezer", "ME": "Mezzanine", "PI": "Picking", "QU": "Quarantine",
+         "RC": "Dock", "SH": "Dock", "CO": "Container"}
+# Areas that are partly cooled; their cooled zones end in C.
+COOLED_AREAS = ("HB", "EX")
+CATEGORY_OWNERS = {"FERT": "Packed goods", "HALB": "Bulk", "INTR": "Bulk", "ZPAK": "Packaging", "ZRAW": "Raw materials",
+                   "EMPT": "Empties", "LAB": "Laboratory", "MAINT": "Maintenance"}
+# Who owns a line without a category, by the first two characters of the purchasing group.
+BUYER_OWNERS = {"P0": "Packaging", "P1": "Raw materials"}
+# Stock set aside, by the first word of the description.
+TEXT_OWNERS = {"OBS": "Obsolete", "TEST": "Trials", "VAL": "Trials"}
+
+
+def storage_rules(areas: dict[str, str] = AREAS, cooled: Sequence[str] = COOLED_AREAS) -> list[Rule]:
+    """Storage class by area: the zone decides, and the location where a line has no zone."""
+    zone, location = F.col("work_zone"), F.col("location")
+    return [*[Rule(zone.isNull() & location.startswith(letters), label) for letters, label in areas.items()],
+            *[Rule(zone.startswith(letters), label) for letters, label in areas.items()],
+            *[Rule(zone.startswith(letters) & zone.endswith("C"), f"{areas[letters]} cold") for letters in cooled]]
+
+
+def owner_rules(categories: dict[str, str] = CATEGORY_OWNERS, buyers: dict[str, str] = BUYER_OWNERS,
+                texts: dict[str, str] = TEXT_OWNERS) -> list[Rule]:
+    """Owner by category, or by buyer without one; packed goods go to their market, stock set aside to neither."""
+    category, first_word = F.col("category"), F.upper(F.split(F.trim("description"), " ")[0])
+    return [*[Rule(category.isNull() & F.col("purchasing_group").startswith(group), owner) for group, owner in buyers.items()],
+            *[Rule(category == name, owner) for name, owner in categories.items()],
+            Rule((category == "FERT") & F.col("market_code").isNotNull(), F.concat(F.lit("Market "), F.col("market_code"))),
+            *[Rule(first_word == word, owner) for word, owner in texts.items()]]
 
 
 def pallets_by_location(snapshots: DataFrame, materials: DataFrame,
                         zone_classes: Sequence[Rule] | None = None) -> DataFrame:
     """Distinct pallets and quantity per packed or bulk item, location and day, with zone classes.
 
-    Repeated file lines (extract re-runs) count once. Items need a master
+    Lines that repeat in every column (extract re-runs) count once. Items need a master
     description; storage conditions and unit come from the master.
     """
-    rules = site_zone_classes() if zone_classes is None else list(zone_classes)
-    lines = snapshots.filter(F.col("item").startswith("H") | F.col("item").startswith("F")).select(
-        "source_file", "reporting_date", "warehouse", "item", "work_zone", "location", "licence_no", "quantity",
-    ).distinct()
+    rules = storage_rules() if zone_classes is None else list(zone_classes)
+    lines = snapshots.filter(F.col("item").startswith("H") | F.col("item").startswith("F")).distinct()
     lines = lines.withColumn("reporting_day", parse_day_first(F.col("reporting_date")))
-    lines = lines.withColumn("zone_class", match_rules(rules, "OTHER", mode="first"))
+    lines = lines.withColumn("zone_class", match_rules(rules, DEFAULT_CLASS, mode="last"))
     counted = lines.groupBy("source_file", "reporting_day", "item", "warehouse", "work_zone", "zone_class", "location").agg(
         F.countDistinct("licence_no").alias("pallets"), F.sum("quantity").alias("quantity"))
     master = materials.filter(F.col("description").isNotNull()).select(

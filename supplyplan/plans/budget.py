@@ -68,7 +68,7 @@ def _explosion(spark: SparkSession, tables_dir: str, plant: str, max_depth: int)
     top = _top(spark, tables_dir, plant)
     lots = _lots(spark, tables_dir, plant)
     bom_lines = read_table(spark, tables_dir, "bom_lines")
-    levels = bom.explode_levels(top, bom_lines, lots, max_depth, carry=("explode",))
+    levels = bom.explode_levels(top, bom_lines, lots, max_depth)
     dimension = master.material_dimension(read_table(spark, tables_dir, "materials"),
                                           read_table(spark, tables_dir, "material_plants"), plant)
     consolidated = bom.consolidate_requirements(top, levels, lots, dimension)

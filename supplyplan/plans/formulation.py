@@ -13,6 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyplan.functions.exprs import as_date
 from supplyplan.operators import formulation as form
@@ -21,8 +22,6 @@ from supplyplan.sources.sinks import write_report
 from supplyplan.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 1, 5)
-# Years shown on the capacity charts.
-DEFAULT_CHART_YEARS = tuple(range(2023, 2031))
 
 
 def fill_to_bulk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,13 +33,17 @@ def _descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return form.material_descriptions(read_table(spark, tables_dir, "bom_lines"))
 
 
+def _live_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "routing_ops").filter(~F.col("deletion_flag").eqNullSafe("X"))
+
+
 def _erp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return form.erp_formulation_routings(read_table(spark, tables_dir, "routing_ops"), _descriptions(spark, tables_dir))
+    return form.erp_formulation_routings(_live_operations(spark, tables_dir), _descriptions(spark, tables_dir))
 
 
 def item_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Formulation label of each item, from its first formulation operation."""
-    return form.process_labels(read_table(spark, tables_dir, "routing_ops"))
+    return form.process_labels(_live_operations(spark, tables_dir))
 
 
 def attach_routings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,14 +91,14 @@ def weighing_hours(spark: SparkSession, tables_dir: str, weigh_routing: DataFram
 
 
 def occupancy_summary(spark: SparkSession, tables_dir: str, share_matrix: DataFrame, form_routing: DataFrame,
-                      capacity: DataFrame, as_of=DEFAULT_AS_OF, years: Sequence[int] = DEFAULT_CHART_YEARS) -> DataFrame:
+                      capacity: DataFrame, as_of=DEFAULT_AS_OF, years: Sequence[int] | None = None) -> DataFrame:
     """Chart tables of occupancy, batches and volume per scenario, booth, year and label."""
     occupancy = booth_occupancy(spark, tables_dir, share_matrix, form_routing, capacity, as_of)
     return form.occupancy_summary(occupancy, years)
 
 
 def occupancy_chart(spark: SparkSession, tables_dir: str, share_matrix: DataFrame, form_routing: DataFrame,
-                    capacity: DataFrame, as_of=DEFAULT_AS_OF, years: Sequence[int] = DEFAULT_CHART_YEARS,
+                    capacity: DataFrame, as_of=DEFAULT_AS_OF, years: Sequence[int] | None = None,
                     measure: str = "occupancy_pct") -> DataFrame:
     """Wide chart table of one measure: a row per scenario, booth and year, a column per label, row totals."""
     summary = occupancy_summary(spark, tables_dir, share_matrix, form_routing, capacity, as_of, years)
@@ -123,7 +126,7 @@ def formulation_capacity_model(spark: SparkSession, tables_dir: str, share_matri
 
 def publish_formulation_model(spark: SparkSession, tables_dir: str, output_dir: str, share_matrix: DataFrame,
                               form_routing: DataFrame, capacity: DataFrame, as_of=DEFAULT_AS_OF,
-                              years: Sequence[int] = DEFAULT_CHART_YEARS) -> dict[str, str]:
+                              years: Sequence[int] | None = None) -> dict[str, str]:
     """Write the formulation model, its chart tables and its coverage check as Parquet tables.
 
     Besides the long ``summary``, one wide table per chart measure

@@ -9,7 +9,7 @@ FROM (SELECT DISTINCT f.fill, f.bulk, d.description AS fill_desc
                  WHERE description IS NOT NULL GROUP BY material) d ON d.material = f.fill) l
 LEFT JOIN (SELECT DISTINCT d.description AS fill_desc, o.resource, o.resource_desc, o.mach_su, o.lab_su, o.lab_cu
            FROM (SELECT DISTINCT material, resource, resource_desc, mach_su, lab_su, lab_cu FROM routing_ops
-                 WHERE starts_with(material, 'H') AND department = 'FORM' AND mach_su > 1 AND lab_su > 1) o
+                 WHERE starts_with(material, 'H') AND department = 'FORM' AND mach_su > 1 AND lab_su > 1 AND deletion_flag IS DISTINCT FROM 'X') o
            JOIN (SELECT material, max(upper(trim(description))) AS description
                  FROM (SELECT material, parent_desc AS description FROM bom_lines
                        UNION ALL SELECT component, component_desc FROM bom_lines) n

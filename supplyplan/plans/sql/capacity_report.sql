@@ -1,10 +1,10 @@
 -- uses: budget_volumes, consolidated_rows, plant_materials
 -- Thirty-column capacity report under the default rules: hours per material, recipe and resource; packaging volume
--- credited to the first (sub-department, resource) of each material among flagged, non-administrative packaging rows.
+-- credited to the first (sub-department, resource) of each material among flagged packaging rows.
 SELECT '?' AS version, '?' AS year, department, sub_department, resource, resource_desc, volume_flag, fill_pack,
        material, description, family, presentation, profit_centre, volume, volume_plac,
        coalesce(CASE WHEN is_packaging THEN coalesce(credited, 0.0::DOUBLE)
-                     WHEN coalesce(volume_flag = 'Y', false) THEN volume_plac
+                     WHEN volume_flag = 'Y' AND department IS DISTINCT FROM 'ADMIN' THEN volume_plac
                      ELSE 0.0::DOUBLE END, 0.0::DOUBLE) AS unique_volume_plac,
        volume_sales_unit, base_quantity, lab_hours, mach_hours, batches, batches AS form_batches, lot_size,
        multi_plac, multi_sales_unit, recipe, 0.0::DOUBLE AS nbc_total, 0.0::DOUBLE AS nbc, volume / 1000.0 AS volume_k,
@@ -16,8 +16,7 @@ SELECT *,
                                         ORDER BY sub_department ASC NULLS FIRST, resource ASC NULLS FIRST) = 1
             THEN avg(volume_plac) OVER (PARTITION BY material, sub_department, resource, candidate) END AS credited
 FROM (
-SELECT *, is_packaging AND volume_flag = 'Y'
-          AND NOT coalesce(starts_with(resource_desc, 'Pack - Administration'), false) AS candidate
+SELECT *, is_packaging AND volume_flag = 'Y' AS candidate
 FROM (
   SELECT s.*, a.department, a.sub_department, a.resource_desc, a.volume_flag, a.fill_pack,
          coalesce(a.department = 'PACK', false) AS is_packaging,
@@ -29,7 +28,7 @@ FROM (
       SELECT material, description, profit_centre, lot_size, volume, recipe, family, n::BIGINT AS batches,
              base_quantity, resource, presentation,
              CASE WHEN operation_base_qty > 1000 THEN n * (mach_su + mach_cu + mach_rt)
-                  ELSE n * (mach_su + mach_cu) + run * mach_rt END AS mach,
+                  WHEN operation_base_qty IS NOT NULL THEN n * (mach_su + mach_cu) + run * mach_rt END AS mach,
              n * (lab_su + lab_cu) + run * lab_rt AS lab
       FROM (
         SELECT v.material, coalesce(d.budget_description, p.description) AS description,
@@ -48,13 +47,14 @@ FROM (
     ) h
     GROUP BY ALL
   ) s
-  LEFT JOIN (SELECT resource, department, sub_department, resource_desc, volume_flag,
+  LEFT JOIN (SELECT material, resource, department, sub_department, resource_desc, volume_flag,
                     CASE WHEN department = 'PACK' THEN 'Packaging' WHEN department = 'FORM' THEN 'Formulation'
                          WHEN department = 'WEIGH' THEN 'Formulation' ELSE 'Other' END AS fill_pack
-             FROM (SELECT resource, max(department) AS department, max(sub_department) AS sub_department,
+             FROM (SELECT material, resource, max(department) AS department, max(sub_department) AS sub_department,
                           max(resource_desc) AS resource_desc,
                           max(CASE WHEN volume_flag = 'X' THEN 'Y' ELSE 'N' END) AS volume_flag
-                   FROM routing_ops GROUP BY resource) g) a ON a.resource = s.resource
+                   FROM routing_ops WHERE deletion_flag IS DISTINCT FROM 'X' GROUP BY material, resource) g) a
+    ON a.material = s.material AND a.resource = s.resource
 ) x
 ) y
 ) z

@@ -1,22 +1,21 @@
 -- uses: plant_materials
--- Owning department of every pallet line under the site rules; the last matching rule wins, so the CASE lists them in reverse.
+-- Owner of every pallet line: set-aside stock, then the market of packed goods, then category, then buyer.
 SELECT s.source_file, s.reporting_date, s.warehouse, s.item, s.description, s.category, s.licence_no,
        CASE
-         WHEN starts_with(s.item, 'TEST') THEN 'Test item'
-         WHEN contains(s.description, 'TEST') THEN 'Test'
-         WHEN a.material_type IN ('HALB', 'INTR') AND starts_with(upper(trim(s.description)), 'VAL LOT') THEN 'Validation'
-         WHEN regexp_matches(s.item, '(?i)LAB') OR regexp_matches(s.description, '(?i)\bLAB\b') THEN 'Lab'
-         WHEN contains(s.description, '[LG]') OR s.category = 'EMPT' THEN 'Empties'
-         WHEN a.material_type = 'HALB' AND a.sourcing_flag = '7' THEN 'Sourced bulk'
-         WHEN a.material_type IN ('FERT', 'HALB') AND a.market_code = '15' THEN 'Market 15'
-         WHEN a.material_type = 'ZRAW' AND a.purchasing_group IN ('P10', 'P11') THEN 'Raw materials'
-         WHEN a.material_type IN ('ZPAK', 'HALB') AND a.purchasing_group IN ('P02', 'P03') THEN 'Packaging'
-         WHEN a.material_type = 'ZPAK' AND a.purchasing_group = 'P01' THEN 'Packaging plant'
-         WHEN starts_with(upper(trim(s.description)), 'MAINT') THEN 'MAINT'
-         WHEN s.category = 'INTR' THEN 'INTR'
-         WHEN s.category = 'MAINT' THEN 'MAINT'
-         WHEN s.category = 'EMPT' THEN 'EMPT'
-         WHEN s.category = 'LAB' THEN 'LAB'
+         WHEN upper(split_part(trim(s.description), ' ', 1)) = 'OBS' THEN 'Obsolete'
+         WHEN upper(split_part(trim(s.description), ' ', 1)) = 'TEST' THEN 'Trials'
+         WHEN upper(split_part(trim(s.description), ' ', 1)) = 'VAL' THEN 'Trials'
+         WHEN s.category = 'FERT' AND a.market_code IS NOT NULL THEN 'Market ' || a.market_code
+         WHEN s.category = 'FERT' THEN 'Packed goods'
+         WHEN s.category = 'HALB' THEN 'Bulk'
+         WHEN s.category = 'INTR' THEN 'Bulk'
+         WHEN s.category = 'ZPAK' THEN 'Packaging'
+         WHEN s.category = 'ZRAW' THEN 'Raw materials'
+         WHEN s.category = 'EMPT' THEN 'Empties'
+         WHEN s.category = 'LAB' THEN 'Laboratory'
+         WHEN s.category = 'MAINT' THEN 'Maintenance'
+         WHEN s.category IS NULL AND starts_with(a.purchasing_group, 'P0') THEN 'Packaging'
+         WHEN s.category IS NULL AND starts_with(a.purchasing_group, 'P1') THEN 'Raw materials'
          ELSE 'Other'
        END AS owner_class
 FROM pallet_snapshots s

@@ -1,20 +1,17 @@
--- Storage class of every pallet line under the site rules; the last matching rule wins, so the CASE lists them in reverse.
+-- Storage class of every pallet line: the area of its zone, or of its location where it has no zone.
 SELECT source_file, reporting_date, warehouse, item, work_zone, location, licence_no,
        CASE
-         WHEN work_zone = 'CONT' THEN 'Container'
-         WHEN work_zone = 'FRZ20' AND starts_with(location, '!2') AND length(location) IN (7, 8)
-              AND substring(location, 7, 1) = '1' THEN 'Freezer tank'
-         WHEN work_zone = 'FRZ20' AND starts_with(location, '!2') AND length(location) IN (7, 8)
-              AND substring(location, 7, 1) = '2' THEN 'Freezer pallet'
-         WHEN work_zone = 'FRZ20' AND starts_with(location, 'RT-') THEN 'Freezer returns'
-         WHEN work_zone IN ('FRZ20', 'FRZ40', 'FRZ80') THEN 'Freezer'
-         WHEN work_zone = 'PICK' THEN 'Picking'
-         WHEN work_zone = 'QUAR' THEN 'Quarantine'
-         WHEN work_zone IN ('RCV1', 'SHP1') THEN 'Dock'
-         WHEN work_zone = 'EXTC' THEN 'External cold'
-         WHEN work_zone = 'EXTA' OR (length(location) = 6 AND starts_with(location, 'EXT')) THEN 'External ambient'
-         WHEN work_zone IN ('HB1C', 'HB2C') THEN 'High bay cold'
-         WHEN work_zone IN ('HB1A', 'HB2A') THEN 'High bay ambient'
+         WHEN starts_with(work_zone, 'HB') AND ends_with(work_zone, 'C') THEN 'High bay cold'
+         WHEN starts_with(work_zone, 'EX') AND ends_with(work_zone, 'C') THEN 'External cold'
+         WHEN starts_with(coalesce(work_zone, location), 'HB') THEN 'High bay'
+         WHEN starts_with(coalesce(work_zone, location), 'EX') THEN 'External'
+         WHEN starts_with(coalesce(work_zone, location), 'FR') THEN 'Freezer'
+         WHEN starts_with(coalesce(work_zone, location), 'ME') THEN 'Mezzanine'
+         WHEN starts_with(coalesce(work_zone, location), 'PI') THEN 'Picking'
+         WHEN starts_with(coalesce(work_zone, location), 'QU') THEN 'Quarantine'
+         WHEN starts_with(coalesce(work_zone, location), 'RC') THEN 'Dock'
+         WHEN starts_with(coalesce(work_zone, location), 'SH') THEN 'Dock'
+         WHEN starts_with(coalesce(work_zone, location), 'CO') THEN 'Container'
          ELSE 'Other'
        END AS storage_class
 FROM pallet_snapshots

@@ -1,4 +1,4 @@
--- uses: top_level_volumes, budget_levels_by_flag, budget_lot_sizes, material_dimension
+-- uses: top_level_volumes, explode_bom, budget_lot_sizes, material_dimension
 -- Seed rows (never leaves, raw volume) and exploded rows summed per material, description, flag and leaf flag;
 -- non-leaves lot-sized again from the sum with the PL01 lot size only.
 SELECT s.material, s.description, s.explode, s.is_leaf, s.volume,
@@ -13,7 +13,7 @@ FROM (
   SELECT material, description, explode, is_leaf, sum(volume) AS volume
   FROM (SELECT material, description, explode, false AS is_leaf, volume::DOUBLE AS volume FROM top_level_volumes
         UNION ALL
-        SELECT component, component_desc, explode, is_leaf, requirement FROM budget_levels_by_flag) u
+        SELECT component, component_desc, CASE WHEN is_leaf THEN 'N' ELSE 'Y' END, is_leaf, requirement FROM explode_bom) u
   GROUP BY material, description, explode, is_leaf
 ) s
 LEFT JOIN budget_lot_sizes l ON l.material = s.material

@@ -8,12 +8,19 @@ FROM (
     SELECT *,
            coalesce(try_strptime(reporting_date, '%d.%m.%Y'), try_strptime(reporting_date, '%d/%m/%Y %H:%M'),
                     try_strptime(reporting_date, '%d-%m-%Y'))::DATE AS reporting_day,
-           CASE WHEN work_zone IN ('HB1A', 'HB2A') THEN 'HB AMB'
-                WHEN work_zone IN ('HB1C', 'HB2C') THEN 'HB COLD'
-                WHEN work_zone = 'EXTA' THEN 'EXT AMB'
-                WHEN work_zone = 'EXTC' THEN 'EXT COLD'
-                ELSE 'OTHER' END AS zone_class
-    FROM (SELECT DISTINCT source_file, reporting_date, warehouse, item, work_zone, location, licence_no, quantity
+           CASE WHEN starts_with(work_zone, 'HB') AND ends_with(work_zone, 'C') THEN 'High bay cold'
+                WHEN starts_with(work_zone, 'EX') AND ends_with(work_zone, 'C') THEN 'External cold'
+                WHEN starts_with(coalesce(work_zone, location), 'HB') THEN 'High bay'
+                WHEN starts_with(coalesce(work_zone, location), 'EX') THEN 'External'
+                WHEN starts_with(coalesce(work_zone, location), 'FR') THEN 'Freezer'
+                WHEN starts_with(coalesce(work_zone, location), 'ME') THEN 'Mezzanine'
+                WHEN starts_with(coalesce(work_zone, location), 'PI') THEN 'Picking'
+                WHEN starts_with(coalesce(work_zone, location), 'QU') THEN 'Quarantine'
+                WHEN starts_with(coalesce(work_zone, location), 'RC') THEN 'Dock'
+                WHEN starts_with(coalesce(work_zone, location), 'SH') THEN 'Dock'
+                WHEN starts_with(coalesce(work_zone, location), 'CO') THEN 'Container'
+                ELSE 'Other' END AS zone_class
+    FROM (SELECT DISTINCT *
           FROM pallet_snapshots WHERE starts_with(item, 'H') OR starts_with(item, 'F')) d
   ) l
   GROUP BY ALL

@@ -1,7 +1,7 @@
 -- uses: budget_volumes
 SELECT material, recipe, operation_no, resource, n::BIGINT AS batches,
   CASE WHEN operation_base_qty > 1000 THEN n * (mach_su + mach_cu + mach_rt)
-       ELSE n * (mach_su + mach_cu) + run * mach_rt END AS mach_hours,
+       WHEN operation_base_qty IS NOT NULL THEN n * (mach_su + mach_cu) + run * mach_rt END AS mach_hours,
   n * (lab_su + lab_cu) + run * lab_rt AS lab_hours
 FROM (
   SELECT v.material, r.*,

@@ -58,7 +58,7 @@ def snapshot_file_selection(spark: SparkSession, tables_dir: str, year: int = DE
 def classify_storage(spark: SparkSession, tables_dir: str,
                      rules: Sequence[Rule] | None = None) -> DataFrame:
     """Storage class of every pallet line (site rules by default)."""
-    rules = warehouse.site_storage_rules() if rules is None else rules
+    rules = warehouse.storage_rules() if rules is None else rules
     lines = read_table(spark, tables_dir, "pallet_snapshots")
     return warehouse.classify(lines, storage_rules=rules).select(
         "source_file", "reporting_date", "warehouse", "item", "work_zone", "location", "licence_no",
@@ -68,7 +68,7 @@ def classify_storage(spark: SparkSession, tables_dir: str,
 def classify_owner(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT,
                    rules: Sequence[Rule] | None = None) -> DataFrame:
     """Owning department of every pallet line (site rules by default)."""
-    rules = warehouse.site_owner_rules() if rules is None else rules
+    rules = warehouse.owner_rules() if rules is None else rules
     lines = read_table(spark, tables_dir, "pallet_snapshots")
     joined = lines.join(_attributes(spark, tables_dir, plant).withColumnRenamed("material", "item"), "item", "left")
     return warehouse.classify(joined, owner_rules=rules).select(

@@ -61,23 +61,23 @@ def test_explosion_fails_past_max_depth_naming_open_materials(spark):
     assert err.value.remaining == ["H2"]
 
 
-def test_consolidation_keeps_explode_flag_and_leaf_rows_apart(spark):
+def test_consolidation_sums_leaves_of_all_seed_rows(spark):
     top = _top(spark, [("pack", "F1", "a", 250, 100, "Y"), ("semi", "F2", "b", 100, 100, None)])
     lines = _bom(spark, [("F1", "R1", "raw", 1, 1, None, None), ("F2", "R1", "raw", 1, 2, None, None)])
     lots = spark.createDataFrame([("F1", _d(100)), ("F2", _d(100))], LOT_SCHEMA)
-    levels = bom.explode_levels(top, lines, lots, carry=("explode",))
+    levels = bom.explode_levels(top, lines, lots)
     dim = spark.createDataFrame([("F1", "FERT", "101")], "material string, material_type string, group_code string")
     got = {(r.material, r.explode, r.is_leaf): (r.volume, r.orders) for r in
            bom.consolidate_requirements(top, levels, lots, dim).collect()}
     assert got == {("F1", "Y", False): (250.0, 2.0), ("F2", None, False): (100.0, 1.0),
-                   ("R1", "Y", True): (250.0, None), ("R1", None, True): (200.0, None)}
+                   ("R1", "N", True): (450.0, None)}
 
 
 def test_split_orders_adds_up_and_rejects_zero_counts(spark):
     rows = spark.createDataFrame(
-        [("H1", "bulk", False, 240.0, 2.4, 240.0, _d(100)), ("F1", "none", False, 10.0, 0.0, 0.0, _d(100)),
-         ("F2", "undefined", False, 10.0, None, None, None), ("R1", "leaf", True, 5.0, None, None, None)],
-        "material string, description string, is_leaf boolean, volume double, orders double, "
+        [("H1", "bulk", "Y", False, 240.0, 2.4, 240.0, _d(100)), ("F1", "none", "Y", False, 10.0, 0.0, 0.0, _d(100)),
+         ("F2", "undefined", None, False, 10.0, None, None, None), ("R1", "leaf", "N", True, 5.0, None, None, None)],
+        "material string, description string, explode string, is_leaf boolean, volume double, orders double, "
         "lot_sized_volume double, lot_size decimal(18,4)")
     orders, rejects = bom.split_orders(rows)
     got = sorted((r.seq, round(r.order_qty, 9)) for r in orders.collect())
@@ -90,6 +90,7 @@ def test_operation_hours_follow_batch_bound_rule(spark):
     ops = spark.createDataFrame(
         [("M", "R", "0010", "RES1", 800.0, 1000.0, 2.0, 1.0, 4.0, 1.0, 1.0, 8.0, None),
          ("M", "R", "0020", "RES2", 800.0, 5000.0, 2.0, 1.0, 4.0, 1.0, 1.0, 8.0, None),
+         ("M", "R", "0040", "RES4", 800.0, None, 2.0, 1.0, 4.0, 1.0, 1.0, 8.0, None),
          ("M", "R", "0030", "RES3", 800.0, 5000.0, 2.0, 1.0, 4.0, 1.0, 1.0, 8.0, "X")],
         "material string, recipe string, operation_no string, resource string, header_base_qty double, "
         "operation_base_qty double, mach_su double, mach_cu double, mach_rt double, lab_su double, "
@@ -98,7 +99,17 @@ def test_operation_hours_follow_batch_bound_rule(spark):
                                     "material string, budget_volume double, plant_lot_size decimal(18,4)")
     got = {r.operation_no: (r.batches, r.mach_hours, r.lab_hours)
            for r in capacity.routing_hours(volumes, ops).collect()}
-    assert got == {"0010": (3, 21.5, 31.0), "0020": (3, 21.0, 31.0)}
+    assert got == {"0010": (3, 21.5, 31.0), "0020": (3, 21.0, 31.0), "0040": (3, None, 31.0)}
+
+
+def test_volume_flag_is_that_of_the_materials_own_operations(spark):
+    ops = spark.createDataFrame(
+        [("A", "RES", "PACK", "FILL", "Line", "X", None), ("B", "RES", "PACK", "FILL", "Line", None, None),
+         ("B", "RES", "ADMIN", "DESK", "Line", "X", "X")],
+        "material string, resource string, department string, sub_department string, resource_desc string, "
+        "volume_flag string, deletion_flag string")
+    got = {r.material: (r.department, r.volume_flag) for r in capacity.resource_attributes(ops).collect()}
+    assert got == {"A": ("PACK", "Y"), "B": ("PACK", "N")}
 
 
 def test_packaging_volume_is_credited_to_one_resource(spark):
@@ -106,17 +117,18 @@ def test_packaging_volume_is_credited_to_one_resource(spark):
         [("M", "desc", "PACK", "FILL", "RA", "Filling", "Y", 100.0),
          ("M", "desc", "PACK", "LABL", "RB", "Labeller", "Y", 100.0),
          ("M", "desc", "FORM", "MIXL", "RC", "Mixer", "Y", 100.0),
-         ("M", "desc", "FORM", "MIXS", "RD", "Mixer", "N", 100.0)],
+         ("M", "desc", "FORM", "MIXS", "RD", "Mixer", "N", 100.0),
+         ("M", "desc", "ADMIN", "DESK", "RE", "Desk", "Y", 100.0)],
         "material string, description string, department string, sub_department string, resource string, "
         "resource_desc string, volume_flag string, volume_plac double")
     got = {r.resource: r.unique_volume_plac for r in capacity.count_volume_once(rows).collect()}
-    assert got == {"RA": 100.0, "RB": 0.0, "RC": 100.0, "RD": 0.0}
+    assert got == {"RA": 100.0, "RB": 0.0, "RC": 100.0, "RD": 0.0, "RE": 0.0}
 
 
 def test_split_of_a_huge_requirement_is_complete_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(bom, "ORDER_CHUNK", 7)
-    rows = spark.createDataFrame([("H1", "bulk", False, 2505.0, 25.05, 2505.0, _d(100))],
-                                 "material string, description string, is_leaf boolean, volume double, "
+    rows = spark.createDataFrame([("H1", "bulk", "Y", False, 2505.0, 25.05, 2505.0, _d(100))],
+                                 "material string, description string, explode string, is_leaf boolean, volume double, "
                                  "orders double, lot_sized_volume double, lot_size decimal(18,4)")
     orders, _ = bom.split_orders(rows)
     got = sorted((r.seq, r.order_qty) for r in orders.collect())

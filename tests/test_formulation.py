@@ -26,7 +26,7 @@ def test_batches_round_away_from_zero_per_scenario(spark):
 def test_share_matrix_skips_validated_and_blank_cells_and_snaps(spark):
     matrix = spark.createDataFrame([("L1", "0.29", "V", None), ("L2", "0", "1", "-0.5")],
                                    "label string, B1 string, B2 string, B3 string")
-    got = sorted((r.label, r.booth, r.pct) for r in form.allocation_shares(matrix).collect())
+    got = sorted((r.label, r.booth, round(r.pct, 9)) for r in form.allocation_shares(matrix).collect())
     assert got == [("L1", "B1", 29), ("L2", "B2", 100)]
 
 

@@ -94,12 +94,15 @@ def test_last_matching_rule_wins(spark):
              Rule(F.col("location").startswith("!2") & (F.substring("location", 7, 1) == "1"), "Freezer tank"),
              Rule(F.col("work_zone") == "NOPE", "Never")]
     assert warehouse.classify(lines, storage_rules=rules).first().storage_class == "Freezer tank"
-    attrs = spark.createDataFrame([("H1", "HALB", "7", None, None)],
-                                  "item string, material_type string, sourcing_flag string, purchasing_group string, "
-                                  "market_code string")
-    test_vial = lines.withColumn("description", F.lit("TEST VIAL")).withColumn("category", F.lit("HALB"))
-    owner = warehouse.classify(test_vial.join(attrs, "item"), owner_rules=warehouse.site_owner_rules()).first()
-    assert owner.owner_class == "Test"
+
+
+def test_every_site_rule_finds_lines_in_a_delivered_table(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    storage = {r[0] for r in jobs.classify_storage(spark, tables).select("storage_class").distinct().collect()}
+    owners = {r[0] for r in jobs.classify_owner(spark, tables).select("owner_class").distinct().collect()}
+    assert storage >= {*warehouse.AREAS.values(), "High bay cold", "External cold"}
+    expected = {*warehouse.CATEGORY_OWNERS.values(), *warehouse.TEXT_OWNERS.values()} - {"Packed goods"}
+    assert owners >= expected and any(owner.startswith("Market ") for owner in owners)
 
 
 def test_stream_equals_batch_and_resumes_without_duplicates(spark, tmp_path):
