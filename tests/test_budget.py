@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import types as T
 
-from supplyplan.operators import bom, capacity
+from supplyplan.operators import bom, capacity, master
 from supplyplan.sources.tables import SCHEMAS
 
 TOP_SCHEMA = T.StructType([
@@ -135,3 +135,11 @@ def test_split_of_a_huge_requirement_is_complete_across_chunks(spark, monkeypatc
     assert [s for s, _ in got] == list(range(1, 27))
     assert sum(q for _, q in got) == pytest.approx(2505.0)
     assert got[-1][1] == pytest.approx(5.0)
+
+
+def test_missing_group_names_come_from_the_same_code(spark):
+    rows = spark.createDataFrame(
+        [("A", "PL01", "101", "Vials"), ("B", "PL01", "101", None), ("C", "PL01", "102", None), ("D", "PL02", "102", "Bags")],
+        "material string, plant string, group_code string, group_desc string")
+    got = {r.material: r.group_desc for r in master.name_groups(rows, "PL01").collect()}
+    assert got == {"A": "Vials", "B": "Vials", "C": None}
