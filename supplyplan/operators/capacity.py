@@ -28,6 +28,7 @@ VOLUME_FLAG = "X"
 # Department of a resource to the fill/pack class of the capacity report.
 DEFAULT_FILL_PACK_CLASSES = {"PACK": "Packaging", "FORM": "Formulation", "WEIGH": "Formulation"}
 PACKAGING_DEPARTMENT = "PACK"
+FINANCE_SHEET = "finance"
 ADMIN_DEPARTMENT = "ADMIN"
 
 CAPACITY_COLUMNS = [
@@ -202,6 +203,43 @@ def _finish_report(rows: DataFrame, rules: CapacityRules) -> DataFrame:
     )
 
 
+def volume_multipliers(units: DataFrame) -> DataFrame:
+    """Per material: pieces per unit (``UN``) and sales units per unit (``PAC``), the report's volume multipliers."""
+    def factor(unit: str) -> Column:
+        return F.max(F.when(F.col("alt_uom") == unit, F.col("factor")))
+
+    return units.groupBy("material").agg(factor("UN").alias("multi_plac"), factor("PAC").alias("multi_sales_unit"))
+
+
+def finance_lines(sheets: DataFrame) -> DataFrame:
+    """Lines of the finance sheet, repeated copies once."""
+    lines = sheets.filter(F.col("sheet") == FINANCE_SHEET).dropDuplicates(["name", "resource", "line_no"])
+    return lines.select(F.col("name").alias("material"), "description", "recipe", "base_quantity", "resource", "volume",
+                        "mach_hours", "lab_hours", "batches")
+
+
+def capacity_reconciliation(plan: DataFrame, finance: DataFrame) -> DataFrame:
+    """Both capacity reports summed per material and resource, with the gap finance minus plan.
+
+    Rows of one side only are kept, with 0 for the other, so every column adds up to its report's total.
+    """
+    measures = {"mach_hours": "mach_hours", "lab_hours": "lab_hours", "volume": "unique_volume_plac"}
+    zero = F.lit(0.0)
+
+    def of(report: DataFrame, side: str) -> DataFrame:
+        return report.select("material", "resource", F.lit(side).alias("side"), *[
+            (F.col(source) if side == own else zero).alias(f"{own}_{name}")
+            for own in ("plan", "finance") for name, source in measures.items()])
+
+    sides = F.when(F.min("side") == F.max("side"), F.min("side")).otherwise(F.lit("both"))
+    summed = of(plan, "plan").unionByName(of(finance, "finance")).groupBy("material", "resource").agg(
+        sides.alias("side"), *[F.coalesce(F.sum(f"{own}_{name}"), zero).alias(f"{own}_{name}")
+                               for own in ("plan", "finance") for name in measures])
+    columns = [c for name in measures for c in (
+        F.col(f"plan_{name}"), F.col(f"finance_{name}"), (F.col(f"finance_{name}") - F.col(f"plan_{name}")).alias(f"{name}_gap"))]
+    return summed.select("material", "resource", "side", *columns)
+
+
 def _multipliers(rows: DataFrame, multipliers: DataFrame | None) -> DataFrame:
     if multipliers is None:
         return rows.withColumn("multi_plac", F.lit(1.0)).withColumn("multi_sales_unit", F.lit(1.0))

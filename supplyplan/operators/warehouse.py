@@ -32,9 +32,12 @@ def parse_day_first(text: Column) -> Column:
 
 
 def file_days(snapshots: DataFrame) -> DataFrame:
-    """One row per delivered file: its reporting day (earliest parsed) and creation time."""
+    """One row per delivered file: its reporting day and creation time.
+
+    The day is the one most lines give (of equally frequent ones the earliest), so a stray date moves no file.
+    """
     return snapshots.groupBy("source_file").agg(
-        F.min(parse_day_first(F.col("reporting_date"))).alias("reporting_day"),
+        F.mode(parse_day_first(F.col("reporting_date")), True).alias("reporting_day"),
         F.min("file_created").alias("file_created"),
     )
 

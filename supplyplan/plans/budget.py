@@ -102,6 +102,10 @@ def routing_hours(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLA
                                   read_table(spark, tables_dir, "routing_ops"))
 
 
+def _multipliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.volume_multipliers(read_table(spark, tables_dir, "material_uom"))
+
+
 def capacity_report(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT,
                     max_depth: int = DEFAULT_MAX_DEPTH,
                     rules: capacity.CapacityRules = capacity.CapacityRules()) -> DataFrame:
@@ -109,7 +113,8 @@ def capacity_report(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_P
     # Read twice (budget volumes and report rows), so consolidated once into the checkpoint folder.
     consolidated = materialize(_explosion(spark, tables_dir, plant, max_depth)[4], "consolidated-requirements")
     return capacity.capacity_report(_volumes(spark, tables_dir, plant, consolidated), consolidated,
-                                    read_table(spark, tables_dir, "routing_ops"), rules)
+                                    read_table(spark, tables_dir, "routing_ops"), rules,
+                                    _multipliers(spark, tables_dir))
 
 
 def count_volume_once(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT,
@@ -128,12 +133,22 @@ def split_orders(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLAN
     return orders
 
 
-def finance_capacity_report(spark: SparkSession, tables_dir: str, extract: DataFrame, plant: str = DEFAULT_PLANT,
+def finance_capacity_report(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT,
                             rules: capacity.CapacityRules = capacity.CapacityRules()) -> DataFrame:
-    """The finance capacity extract in the capacity report's columns."""
+    """The finance capacity sheet in the capacity report's columns."""
+    extract = capacity.finance_lines(read_table(spark, tables_dir, "capacity_sheets"))
     return capacity.finance_capacity_report(extract, read_table(spark, tables_dir, "materials"),
                                             _plant_rows(spark, tables_dir, plant),
-                                            read_table(spark, tables_dir, "routing_ops"), rules)
+                                            read_table(spark, tables_dir, "routing_ops"), rules,
+                                            _multipliers(spark, tables_dir))
+
+
+def capacity_reconciliation(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT,
+                            max_depth: int = DEFAULT_MAX_DEPTH,
+                            rules: capacity.CapacityRules = capacity.CapacityRules()) -> DataFrame:
+    """Hours and credited volume per material and resource: the budget's capacity against finance's."""
+    return capacity.capacity_reconciliation(capacity_report(spark, tables_dir, plant, max_depth, rules),
+                                            finance_capacity_report(spark, tables_dir, plant, rules))
 
 
 def volume_budget_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -163,7 +178,8 @@ def volume_budget_run(spark: SparkSession, tables_dir: str, output_dir: str | No
                                          routing_ops, _plant_rows(spark, tables_dir, plant))
     write_report(result, f"{output_dir}/consolidated_requirements")
     write_report(capacity.routing_hours(volumes, routing_ops), f"{output_dir}/routing_hours")
-    write_report(capacity.capacity_report(volumes, consolidated, routing_ops, rules), f"{output_dir}/capacity_report")
+    write_report(capacity.capacity_report(volumes, consolidated, routing_ops, rules, _multipliers(spark, tables_dir)),
+                 f"{output_dir}/capacity_report")
     write_report(bom.upload_rows(orders, upload_target, upload_due), f"{output_dir}/upload_orders")
     write_report(rejects, f"{output_dir}/upload_rejects")
     write_report(exceptions, f"{output_dir}/planning_exceptions")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import fiscal_week_map
 from supplyplan.functions.exprs import as_date
-from supplyplan.operators import flows, master, projection
+from supplyplan.operators import flows, master, projection, shortage
 from supplyplan.session import materialize
 from supplyplan.sources.sinks import write_delimited
 from supplyplan.sources.tables import read_table
@@ -175,19 +175,21 @@ def _covered_clusters(items: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def months_on_hand_fixed(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, plant: str = DEFAULT_PLANT,
-                         weeks: int = projection.DEFAULT_WEEKS) -> DataFrame:
-    """Months of cover against the fixed 35-week demand window."""
+                         weeks: int = projection.FIXED_COVER_WEEKS, months: int = projection.FIXED_COVER_MONTHS,
+                         horizon: int = projection.DEFAULT_WEEKS) -> DataFrame:
+    """Months of cover against the demand of the first ``weeks`` weeks, treated as ``months`` months."""
     as_of = as_date(as_of)
-    clusters = projection.cluster_projection(_item_rows(spark, tables_dir, as_of, plant, weeks))
-    return projection.months_on_hand_fixed(clusters, as_of).select(
+    clusters = projection.cluster_projection(_item_rows(spark, tables_dir, as_of, plant, horizon))
+    return projection.months_on_hand_fixed(clusters, as_of, weeks, months).select(
         *projection.CLUSTER_KEYS, "window_demand", "moh_fixed")
 
 
 def months_on_hand_rolling(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, plant: str = DEFAULT_PLANT,
-                           weeks: int = projection.DEFAULT_WEEKS) -> DataFrame:
-    """Months of cover against demand in this and the next 51 rows."""
-    clusters = projection.cluster_projection(_item_rows(spark, tables_dir, as_date(as_of), plant, weeks))
-    return projection.months_on_hand_rolling(clusters).select(
+                           rows: int = projection.ROLLING_COVER_ROWS, months: int = projection.ROLLING_COVER_MONTHS,
+                           horizon: int = projection.DEFAULT_WEEKS) -> DataFrame:
+    """Months of cover against demand in this and the next ``rows - 1`` rows, treated as ``months`` months."""
+    clusters = projection.cluster_projection(_item_rows(spark, tables_dir, as_date(as_of), plant, horizon))
+    return projection.months_on_hand_rolling(clusters, rows, months).select(
         *projection.CLUSTER_KEYS, "rolling_demand", "moh_rolling")
 
 
@@ -199,6 +201,14 @@ def weighted_months_on_hand(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
     return projection.weighted_months_on_hand(covered)
 
 
+def shortage_impact(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, plant: str = DEFAULT_PLANT,
+                    weeks: int = projection.DEFAULT_WEEKS) -> DataFrame:
+    """Packed goods that each material running out of stock stops, with their demand from then on."""
+    items = materialize(_item_rows(spark, tables_dir, as_date(as_of), plant, weeks).select(
+        "material", "year_week", "demand", "projected"), "projected-items")
+    return shortage.shortage_impact(items, read_table(spark, tables_dir, "bom_lines"))
+
+
 def item_report(items: DataFrame) -> DataFrame:
     return items.select(*ITEM_REPORT_COLUMNS)
 

@@ -20,7 +20,8 @@ SELECT *, is_packaging AND volume_flag = 'Y' AS candidate
 FROM (
   SELECT s.*, a.department, a.sub_department, a.resource_desc, a.volume_flag, a.fill_pack,
          coalesce(a.department = 'PACK', false) AS is_packaging,
-         1.0::DOUBLE AS multi_plac, 1.0::DOUBLE AS multi_sales_unit, s.volume * 1.0 AS volume_plac, s.volume * 1.0 AS volume_sales_unit
+         coalesce(u.plac, 1.0) AS multi_plac, coalesce(u.sales, 1.0) AS multi_sales_unit,
+         s.volume * coalesce(u.plac, 1.0) AS volume_plac, s.volume * coalesce(u.sales, 1.0) AS volume_sales_unit
   FROM (
     SELECT material, description, profit_centre, lot_size, volume, recipe, family, batches, base_quantity, resource,
            presentation, sum(mach) AS mach_hours, sum(lab) AS lab_hours
@@ -55,6 +56,9 @@ FROM (
                           max(CASE WHEN volume_flag = 'X' THEN 'Y' ELSE 'N' END) AS volume_flag
                    FROM routing_ops WHERE deletion_flag IS DISTINCT FROM 'X' GROUP BY material, resource) g) a
     ON a.material = s.material AND a.resource = s.resource
+  LEFT JOIN (SELECT material, max(factor) FILTER (WHERE alt_uom = 'UN')::DOUBLE AS plac,
+                    max(factor) FILTER (WHERE alt_uom = 'PAC')::DOUBLE AS sales FROM material_uom GROUP BY material) u
+    ON u.material = s.material
 ) x
 ) y
 ) z

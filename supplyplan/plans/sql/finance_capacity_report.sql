@@ -1,5 +1,4 @@
--- The finance extract (each live routing operation planned at twelve lots of its header base quantity) reshaped into
--- the capacity report's thirty columns under the default rules, packaging volume credited once per material.
+-- The finance sheet reshaped into the capacity report's thirty columns under the default rules, packaging volume credited once per material.
 SELECT '?' AS version, '?' AS year, department, sub_department, resource, resource_desc, volume_flag, fill_pack,
        material, description, family, presentation, profit_centre, volume, volume_plac,
        coalesce(CASE WHEN is_packaging THEN coalesce(credited, 0.0::DOUBLE)
@@ -21,18 +20,11 @@ FROM (
          a.department, a.sub_department, a.resource_desc, a.volume_flag, a.fill_pack,
          coalesce(a.department = 'PACK', false) AS is_packaging,
          e.base_quantity::DOUBLE AS base_quantity, e.volume::DOUBLE AS volume, e.mach_hours::DOUBLE AS mach_hours,
-         e.lab_hours::DOUBLE AS lab_hours, e.batches::DOUBLE AS batches, 1.0::DOUBLE AS multi_plac,
-         1.0::DOUBLE AS multi_sales_unit, e.volume::DOUBLE / nullif(e.batches::DOUBLE, 0) AS lot_size,
-         e.volume::DOUBLE * 1.0 AS volume_plac, e.volume::DOUBLE * 1.0 AS volume_sales_unit
-  FROM (SELECT r.material, n.description, r.recipe, r.header_base_qty AS base_quantity, r.resource,
-               r.header_base_qty * 12.0 AS volume,
-               12.0 * (r.mach_su + r.mach_cu) + (r.header_base_qty * 12.0) / (r.header_base_qty / 1000.0) / 1000.0 * r.mach_rt
-                 AS mach_hours,
-               12.0 * (r.lab_su + r.lab_cu) + (r.header_base_qty * 12.0) / (r.header_base_qty / 1000.0) / 1000.0 * r.lab_rt
-                 AS lab_hours,
-               12.0 AS batches
-        FROM routing_ops r LEFT JOIN materials n ON n.material = r.material
-        WHERE r.deletion_flag IS DISTINCT FROM 'X') e
+         e.lab_hours::DOUBLE AS lab_hours, e.batches::DOUBLE AS batches, coalesce(u.plac, 1.0) AS multi_plac,
+         coalesce(u.sales, 1.0) AS multi_sales_unit, e.volume::DOUBLE / nullif(e.batches::DOUBLE, 0) AS lot_size,
+         e.volume * coalesce(u.plac, 1.0) AS volume_plac, e.volume * coalesce(u.sales, 1.0) AS volume_sales_unit
+  FROM (SELECT DISTINCT name AS material, description, recipe, base_quantity, resource, line_no, volume, mach_hours, lab_hours,
+               batches FROM capacity_sheets WHERE sheet = 'finance') e
   JOIN materials m ON m.material = e.material
   LEFT JOIN (SELECT material, resource, department, sub_department, resource_desc, volume_flag,
                     CASE WHEN department = 'PACK' THEN 'Packaging' WHEN department = 'FORM' THEN 'Formulation'
@@ -42,6 +34,9 @@ FROM (
                           max(CASE WHEN volume_flag = 'X' THEN 'Y' ELSE 'N' END) AS volume_flag
                    FROM routing_ops WHERE deletion_flag IS DISTINCT FROM 'X' GROUP BY material, resource) g) a
     ON a.material = e.material AND a.resource = e.resource
+  LEFT JOIN (SELECT material, max(factor) FILTER (WHERE alt_uom = 'UN')::DOUBLE AS plac,
+                    max(factor) FILTER (WHERE alt_uom = 'PAC')::DOUBLE AS sales FROM material_uom GROUP BY material) u
+    ON u.material = e.material
 ) x
 ) y
 ) z

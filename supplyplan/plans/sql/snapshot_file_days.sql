@@ -1,7 +1,10 @@
--- Reporting day of each delivered file (earliest day-first date parsed from its rows) and its creation time.
-SELECT source_file,
-       min(CAST(coalesce(try_strptime(reporting_date, '%d.%m.%Y'), try_strptime(reporting_date, '%d/%m/%Y %H:%M'),
-                         try_strptime(reporting_date, '%d-%m-%Y')) AS DATE)) AS reporting_day,
-       min(file_created) AS file_created
-FROM pallet_snapshots
+-- Reporting day of each delivered file (the day-first date most of its rows give, the earliest of equals) and its creation time.
+SELECT source_file, first(day ORDER BY n DESC, day) FILTER (WHERE day IS NOT NULL) AS reporting_day, min(created) AS file_created
+FROM (
+  SELECT source_file, count(*) AS n, min(file_created) AS created,
+         CAST(coalesce(try_strptime(reporting_date, '%d.%m.%Y'), try_strptime(reporting_date, '%d/%m/%Y %H:%M'),
+                       try_strptime(reporting_date, '%d-%m-%Y')) AS DATE) AS day
+  FROM pallet_snapshots
+  GROUP BY source_file, day
+) d
 GROUP BY source_file

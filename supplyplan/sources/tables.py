@@ -96,6 +96,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("quantity", DEC), ("amount", DEC), ("profit_centre", STR),
         ("group_code", STR), ("item_type", STR),
     ),
+    "material_uom": _schema(("material", STR), ("alt_uom", STR), ("factor", DEC)),
+    "inventory_budget": _schema(
+        ("fiscal_year", INT), ("quarter", STR), ("version", STR), ("group_code", STR),
+        ("bucket", STR), ("amount", DEC),
+    ),
+    "capacity_sheets": _schema(
+        ("sheet", STR), ("name", STR), ("resource", STR), ("line_no", INT),
+        ("description", STR), ("recipe", STR), ("base_quantity", DBL), ("volume", DBL),
+        ("mach_hours", DBL), ("lab_hours", DBL), ("batches", DBL), ("product", STR),
+        ("label", STR), ("fixed_hours", DBL), ("variable_hours", DBL), ("weighed_lot", DBL),
+        ("run1_dfb", DBL), ("run1_sol", DBL), ("run1_iso", DBL), ("run2_dfb", DBL),
+        ("run2_sol", DBL), ("run2_iso", DBL), ("run2_form", DBL), ("weighing_hours", DBL),
+        ("share", STR), ("hours_per_year", DBL),
+    ),
 }
 
 

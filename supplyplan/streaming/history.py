@@ -1,12 +1,13 @@
 """The weekly pallet history fed by a file stream.
 
-Snapshot files dropped into a folder are read as a stream; every
-micro-batch runs the same update as the weekly batch job: files already in
-the processed log are skipped, each new Monday file of the year is counted
-and its history folder overwritten, then logged. The stream's checkpoint
-records which files were read, so a restart resumes where it stopped, and
-a replayed micro-batch only repeats overwrites. ``availableNow`` drains the
-files present and stops.
+Snapshot files dropped into a folder are read as a stream, and every
+micro-batch stores its lines. The lines of one warehouse file may come in
+several micro-batches, so pallets are counted only when ``availableNow`` has
+drained the files present. Then the same update runs as in the weekly batch
+job: files already in the processed log are skipped, each new Monday file of
+the year is counted and its history folder overwritten, then logged. The
+stream's checkpoint records which files were read, so a restart resumes where
+it stopped, and a replayed micro-batch only repeats an overwrite.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyplan.functions.rules import Rule
 from supplyplan.plans import warehouse as jobs
+from supplyplan.sources.sinks import overwrite_partitions, read_or_empty
 from supplyplan.sources.tables import SCHEMAS, table_path
 
 
@@ -31,14 +34,18 @@ def stream_history(spark: SparkSession, source_dir: str, history_dir: str, check
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        jobs.append_history(batch, attributes, history_dir, year, storage_rules, owner_rules)
+    lines = f"{history_dir}/lines"
 
-    query = (stream.writeStream.foreachBatch(process)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), lines, ["batch_id"])
+
+    query = (stream.writeStream.foreachBatch(keep)
              .option("checkpointLocation", checkpoint_location)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    jobs.append_history(read_or_empty(spark, lines, SCHEMAS["pallet_snapshots"]), attributes, history_dir, year,
+                        storage_rules, owner_rules)
     return jobs.read_history(spark, history_dir)
 
 

@@ -131,3 +131,20 @@ def test_stream_reads_a_snapshot_table_stored_as_a_folder(spark, data_dir, tmp_p
     assert streamed.count() > 0
     from collections import Counter
     assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_stream_with_one_file_a_trigger_loses_no_line(spark, tmp_path):
+    attrs = _attributes(spark)
+    lines = [("a.csv", "06.01.2025", "H1", "HB1", "L1", licence) for licence in range(12)]
+    for part in range(4):
+        _lines(spark, lines[part::4]).coalesce(1).write.parquet(str(tmp_path / "in" / f"part{part}"))
+    streamed = stream_history(spark, str(tmp_path / "in") + "/*", str(tmp_path / "data"), str(tmp_path / "ckpt"),
+                              attributes=attrs, max_files_per_trigger=1)
+    assert [r.pallets for r in streamed.collect()] == [12]
+
+
+def test_a_stray_date_moves_no_file(spark):
+    # The dates are made up for this test, the broken one included.
+    lines = [("a.csv", day, "H1", "HB1", "L1", 1) for day in ("01.01.2024", "06.01.2025", "06.01.2025", None, "?")]
+    (row,) = warehouse.snapshot_file_selection(_lines(spark, lines), 2025).collect()
+    assert row.reporting_day == dt.date(2025, 1, 6)
