@@ -28,7 +28,6 @@ VOLUME_FLAG = "X"
 # Department of a resource to the fill/pack class of the capacity report.
 DEFAULT_FILL_PACK_CLASSES = {"PACK": "Packaging", "FORM": "Formulation", "WEIGH": "Formulation"}
 PACKAGING_DEPARTMENT = "PACK"
-FINANCE_SHEET = "finance"
 ADMIN_DEPARTMENT = "ADMIN"
 
 CAPACITY_COLUMNS = [
@@ -211,13 +210,6 @@ def volume_multipliers(units: DataFrame) -> DataFrame:
     return units.groupBy("material").agg(factor("UN").alias("multi_plac"), factor("PAC").alias("multi_sales_unit"))
 
 
-def finance_lines(sheets: DataFrame) -> DataFrame:
-    """Lines of the finance sheet, repeated copies once."""
-    lines = sheets.filter(F.col("sheet") == FINANCE_SHEET).dropDuplicates(["name", "resource", "line_no"])
-    return lines.select(F.col("name").alias("material"), "description", "recipe", "base_quantity", "resource", "volume",
-                        "mach_hours", "lab_hours", "batches")
-
-
 def capacity_reconciliation(plan: DataFrame, finance: DataFrame) -> DataFrame:
     """Both capacity reports summed per material and resource, with the gap finance minus plan.
 

@@ -134,9 +134,13 @@ def allocation_shares(matrix: DataFrame, label_col: str = "label") -> DataFrame:
     """
     booths = [c for c in matrix.columns if c != label_col]
     as_text = matrix.select(F.col(label_col).alias("label"), *[F.col(c).cast("string").alias(c) for c in booths])
-    long = as_text.unpivot(["label"], booths, "booth", "cell")
+    return share_percentages(as_text.unpivot(["label"], booths, "booth", "cell"))
+
+
+def share_percentages(cells: DataFrame) -> DataFrame:
+    """``(label, booth, pct)`` of the cells of a share matrix in long form: ``(label, booth, cell)``."""
     share = F.when(F.trim("cell") == VALIDATED_ONLY, F.lit(None)).otherwise(F.expr("try_cast(cell AS double)"))
-    return (long.withColumn("share", share).filter(F.col("share") > 0)
+    return (cells.withColumn("share", share).filter(F.col("share") > 0)
             .select("label", "booth", (F.col("share") * 100.0).alias("pct")))
 
 
@@ -283,14 +287,13 @@ def model_coverage(model: DataFrame, occupancy: DataFrame) -> DataFrame:
     return totals.unionByName(missing)
 
 
-def product_routing_map(model: DataFrame, descriptions: DataFrame, form_routing: DataFrame,
+def product_routing_map(items: DataFrame, descriptions: DataFrame, form_routing: DataFrame,
                         erp_routing: DataFrame) -> DataFrame:
     """Products mapped to formulation labels with their hours; first item per (product, label).
 
     The first item is the one with the smallest description, then key.
     """
-    items = model.filter(F.col("label").isNotNull()).select(
-        F.col("profit_centre").alias("product"), "material", "label").distinct()
+    items = items.filter(F.col("label").isNotNull()).select("product", "material", "label").distinct()
     erp = erp_routing.groupBy("material").agg(F.max("mach_su").alias("erp_setup"),
                                               F.max("lab_su").alias("erp_lab_setup"))
     rows = (items.join(descriptions, "material", "left").join(form_routing, "label", "left")

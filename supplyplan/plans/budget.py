@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from supplyplan.operators import bom, capacity, master
 from supplyplan.session import materialize
 from supplyplan.sources.sinks import write_report
-from supplyplan.sources.tables import read_table
+from supplyplan.sources.tables import read_sheet_lines, read_table
 
 DEFAULT_PLANT = "PL01"
 DEFAULT_MAX_DEPTH = bom.DEFAULT_MAX_DEPTH
@@ -136,7 +136,8 @@ def split_orders(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLAN
 def finance_capacity_report(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT,
                             rules: capacity.CapacityRules = capacity.CapacityRules()) -> DataFrame:
     """The finance capacity sheet in the capacity report's columns."""
-    extract = capacity.finance_lines(read_table(spark, tables_dir, "capacity_sheets"))
+    extract = read_sheet_lines(spark, tables_dir, "finance").withColumnRenamed("name", "material").select(
+        "material", "description", "recipe", "base_quantity", "resource", "volume", "mach_hours", "lab_hours", "batches")
     return capacity.finance_capacity_report(extract, read_table(spark, tables_dir, "materials"),
                                             _plant_rows(spark, tables_dir, plant),
                                             read_table(spark, tables_dir, "routing_ops"), rules,

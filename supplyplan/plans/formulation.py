@@ -1,10 +1,9 @@
 """Formulation capacity jobs: batches, labels, booth allocation, occupancy, weighing and chart tables.
 
-Parameter sheets kept by the planners are DataFrames passed in:
-``form_routing`` (label, fixed_hours, variable_hours, weighed_lot), the
-``share_matrix`` (label and one column per booth), ``capacity`` (booth,
-hours_per_year) and ``weigh_routing`` (label, weighing steps, total_hours).
-Item labels and the ERP formulation routings come from the routing table.
+The planners' sheets give the label and product of each packed good, the
+hours and weighing steps of each label, the share of each booth in a label
+and the yearly hours of each booth. The process labels of bulk items and the
+ERP formulation routings come from the routing table.
 """
 
 from __future__ import annotations
@@ -19,9 +18,10 @@ from supplyplan.functions.exprs import as_date
 from supplyplan.operators import formulation as form
 from supplyplan.session import materialize
 from supplyplan.sources.sinks import write_report
-from supplyplan.sources.tables import read_table
+from supplyplan.sources.tables import read_sheet_lines, read_table
 
 DEFAULT_AS_OF = dt.date(2026, 1, 5)
+WEIGHING_STEPS = ("run1_dfb", "run1_sol", "run1_iso", "run2_dfb", "run2_sol", "run2_iso", "run2_form")
 
 
 def fill_to_bulk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +53,24 @@ def attach_routings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 item_labels(spark, tables_dir))
 
 
+def _routing_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_sheet_lines(spark, tables_dir, "routing").drop("label").withColumnRenamed("name", "label")
+
+
+def _label_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _routing_sheet(spark, tables_dir).select("label", "fixed_hours", "variable_hours", "weighed_lot")
+
+
+def _booth_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_sheet_lines(spark, tables_dir, "booth").select(F.col("name").alias("booth"), "hours_per_year")
+
+
+def allocation_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage of each label's batches that each booth takes."""
+    return form.share_percentages(read_sheet_lines(spark, tables_dir, "share").select(
+        F.col("name").alias("label"), F.col("resource").alias("booth"), F.col("share").alias("cell")))
+
+
 def batches_from_volume(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Formulation batches per long-range volume line of this year and later."""
     return form.batches_from_volume(read_table(spark, tables_dir, "volume_plans"), as_date(as_of)) \
@@ -61,71 +79,69 @@ def batches_from_volume(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 
 def labelled_model(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                    extras: DataFrame | None = None) -> DataFrame:
-    """Batch lines with their formulation label (and any fixed extra batches)."""
-    return form.label_model(batches_from_volume(spark, tables_dir, as_of), item_labels(spark, tables_dir), extras)
+    """Batch lines with the formulation label of their packed good (and any fixed extra batches)."""
+    labels = read_sheet_lines(spark, tables_dir, "label").select(F.col("name").alias("item"), "label")
+    return form.label_model(batches_from_volume(spark, tables_dir, as_of), labels, extras)
 
 
-def product_routing_map(spark: SparkSession, tables_dir: str, form_routing: DataFrame,
-                        as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Products to formulation labels with hours, first item per product and label."""
-    return form.product_routing_map(labelled_model(spark, tables_dir, as_of), _descriptions(spark, tables_dir),
-                                    form_routing, _erp(spark, tables_dir))
+def product_routing_map(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Planned products to formulation labels with hours, first item per product and label."""
+    products = read_sheet_lines(spark, tables_dir, "label").select(F.col("name").alias("material"), "product")
+    items = labelled_model(spark, tables_dir, as_of).select("material", "label").distinct().join(products, "material")
+    return form.product_routing_map(items, _descriptions(spark, tables_dir), _label_hours(spark, tables_dir),
+                                    _erp(spark, tables_dir))
 
 
-def allocate_batches(spark: SparkSession, tables_dir: str, share_matrix: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def allocate_batches(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Batch lines spread over booths by share, rounded up per booth."""
-    return form.allocate_batches(labelled_model(spark, tables_dir, as_of), form.allocation_shares(share_matrix))
+    return form.allocate_batches(labelled_model(spark, tables_dir, as_of), allocation_shares(spark, tables_dir))
 
 
-def booth_occupancy(spark: SparkSession, tables_dir: str, share_matrix: DataFrame, form_routing: DataFrame,
-                    capacity: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def booth_occupancy(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Booth hours and occupancy percent per allocated line."""
-    allocated = allocate_batches(spark, tables_dir, share_matrix, as_of)
-    return form.booth_occupancy(allocated, form_routing, _erp(spark, tables_dir), capacity)
+    allocated = allocate_batches(spark, tables_dir, as_of)
+    return form.booth_occupancy(allocated, _label_hours(spark, tables_dir), _erp(spark, tables_dir),
+                                _booth_hours(spark, tables_dir))
 
 
-def weighing_hours(spark: SparkSession, tables_dir: str, weigh_routing: DataFrame, steps: Sequence[str],
-                   as_of=DEFAULT_AS_OF) -> DataFrame:
+def weighing_hours(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                   steps: Sequence[str] = WEIGHING_STEPS) -> DataFrame:
     """Weighing step hours per batch line, blank step times filled with column means."""
-    return form.weighing_hours(labelled_model(spark, tables_dir, as_of), weigh_routing, steps)
+    sheet = _routing_sheet(spark, tables_dir).withColumnRenamed("weighing_hours", "total_hours")
+    return form.weighing_hours(labelled_model(spark, tables_dir, as_of), sheet, steps)
 
 
-def occupancy_summary(spark: SparkSession, tables_dir: str, share_matrix: DataFrame, form_routing: DataFrame,
-                      capacity: DataFrame, as_of=DEFAULT_AS_OF, years: Sequence[int] | None = None) -> DataFrame:
+def occupancy_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, years: Sequence[int] | None = None) -> DataFrame:
     """Chart tables of occupancy, batches and volume per scenario, booth, year and label."""
-    occupancy = booth_occupancy(spark, tables_dir, share_matrix, form_routing, capacity, as_of)
+    occupancy = booth_occupancy(spark, tables_dir, as_of)
     return form.occupancy_summary(occupancy, years)
 
 
-def occupancy_chart(spark: SparkSession, tables_dir: str, share_matrix: DataFrame, form_routing: DataFrame,
-                    capacity: DataFrame, as_of=DEFAULT_AS_OF, years: Sequence[int] | None = None,
+def occupancy_chart(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, years: Sequence[int] | None = None,
                     measure: str = "occupancy_pct") -> DataFrame:
     """Wide chart table of one measure: a row per scenario, booth and year, a column per label, row totals."""
-    summary = occupancy_summary(spark, tables_dir, share_matrix, form_routing, capacity, as_of, years)
+    summary = occupancy_summary(spark, tables_dir, as_of, years)
     return form.occupancy_crosstab(summary, measure)
 
 
-def model_coverage(spark: SparkSession, tables_dir: str, share_matrix: DataFrame, form_routing: DataFrame,
-                   capacity: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def model_coverage(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Products missing a label or routing, with row and batch totals per stage."""
     model = labelled_model(spark, tables_dir, as_of)
-    occupancy = form.booth_occupancy(form.allocate_batches(model, form.allocation_shares(share_matrix)),
-                                     form_routing, _erp(spark, tables_dir), capacity)
+    occupancy = form.booth_occupancy(form.allocate_batches(model, allocation_shares(spark, tables_dir)),
+                                     _label_hours(spark, tables_dir), _erp(spark, tables_dir), _booth_hours(spark, tables_dir))
     return form.model_coverage(model, occupancy)
 
 
-def formulation_capacity_model(spark: SparkSession, tables_dir: str, share_matrix: DataFrame,
-                               form_routing: DataFrame, capacity: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def formulation_capacity_model(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The formulation model: allocated batches per year and booth with hours and occupancy."""
-    occupancy = booth_occupancy(spark, tables_dir, share_matrix, form_routing, capacity, as_of)
+    occupancy = booth_occupancy(spark, tables_dir, as_of)
     return occupancy.select(
         "year", "scenario", "profit_centre", "material", "line", "label", "booth", "pct", "batches",
         "allocated_batches", "volume_k", "volume_up", "hours", "erp_hours", "occupancy_pct", "erp_occupancy_pct",
     )
 
 
-def publish_formulation_model(spark: SparkSession, tables_dir: str, output_dir: str, share_matrix: DataFrame,
-                              form_routing: DataFrame, capacity: DataFrame, as_of=DEFAULT_AS_OF,
+def publish_formulation_model(spark: SparkSession, tables_dir: str, output_dir: str, as_of=DEFAULT_AS_OF,
                               years: Sequence[int] | None = None) -> dict[str, str]:
     """Write the formulation model, its chart tables and its coverage check as Parquet tables.
 
@@ -133,8 +149,8 @@ def publish_formulation_model(spark: SparkSession, tables_dir: str, output_dir:
     (``chart_occupancy_pct``, ``chart_batches``, ``chart_volume``) has a
     column per label, as the charts plot them.
     """
-    model = formulation_capacity_model(spark, tables_dir, share_matrix, form_routing, capacity, as_of)
-    occupancy = booth_occupancy(spark, tables_dir, share_matrix, form_routing, capacity, as_of)
+    model = formulation_capacity_model(spark, tables_dir, as_of)
+    occupancy = booth_occupancy(spark, tables_dir, as_of)
     measures = ("occupancy_pct", "batches", "volume")
     names = ("model", "summary", "coverage", *[f"chart_{m}" for m in measures])
     paths = {name: f"{output_dir}/{name}" for name in names}
@@ -143,5 +159,5 @@ def publish_formulation_model(spark: SparkSession, tables_dir: str, output_dir:
     write_report(summary, paths["summary"])
     for m in measures:
         write_report(form.occupancy_crosstab(summary, m), paths[f"chart_{m}"])
-    write_report(model_coverage(spark, tables_dir, share_matrix, form_routing, capacity, as_of), paths["coverage"])
+    write_report(model_coverage(spark, tables_dir, as_of), paths["coverage"])
     return paths

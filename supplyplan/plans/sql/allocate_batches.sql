@@ -1,3 +1,4 @@
+-- uses: labelled_model, allocation_shares
 -- Each labelled batch line once per booth of its label, batches rounded up per booth; volume rounded up.
 SELECT m.label, m.year, m.scenario, m.profit_centre, m.material, m.line, m.volume_k, m.lot_size, m.yield_pct,
        m.batches, s.booth, s.pct,

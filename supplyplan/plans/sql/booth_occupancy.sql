@@ -1,5 +1,5 @@
--- Booth hours from the label's average formulation routing, the ERP set-up estimate, and occupancy of the booth's
--- yearly hours (80% of the year for every formulation booth).
+-- uses: allocate_batches
+-- Booth hours from the label's routing sheet, the ERP set-up estimate, and occupancy of the booth's yearly hours.
 SELECT a.booth, a.material, a.label, a.year, a.scenario, a.profit_centre, a.line, a.volume_k, a.lot_size, a.yield_pct,
        a.batches, a.pct, a.allocated_batches, a.volume_up, f.fixed_hours, f.variable_hours, f.weighed_lot, e.erp_setup,
        c.hours_per_year,
@@ -9,12 +9,9 @@ SELECT a.booth, a.material, a.label, a.year, a.scenario, a.profit_centre, a.line
          / nullif(c.hours_per_year, 0) * 100.0 AS occupancy_pct,
        e.erp_setup * a.allocated_batches::DOUBLE / nullif(c.hours_per_year, 0) * 100.0 AS erp_occupancy_pct
 FROM allocate_batches a
-LEFT JOIN (SELECT label, avg(mach_su + mach_cu) AS fixed_hours, avg(mach_rt) / 1000.0 AS variable_hours,
-                  avg(header_base_qty) AS weighed_lot
-           FROM labelled_ops WHERE department = 'FORM' GROUP BY label) f ON f.label = a.label
+LEFT JOIN (SELECT DISTINCT name AS label, fixed_hours, variable_hours, weighed_lot FROM capacity_sheets WHERE sheet = 'routing') f ON f.label = a.label
 LEFT JOIN (SELECT material, max(mach_su) AS erp_setup
            FROM (SELECT DISTINCT material, resource, resource_desc, mach_su, lab_su, lab_cu FROM routing_ops
                  WHERE starts_with(material, 'H') AND department = 'FORM' AND mach_su > 1 AND lab_su > 1 AND deletion_flag IS DISTINCT FROM 'X') x
            GROUP BY material) e ON e.material = a.material
-LEFT JOIN (SELECT DISTINCT resource AS booth, (8760.0 * 0.8)::DOUBLE AS hours_per_year FROM routing_ops
-           WHERE department = 'FORM') c ON c.booth = a.booth
+LEFT JOIN (SELECT DISTINCT name AS booth, hours_per_year FROM capacity_sheets WHERE sheet = 'booth') c ON c.booth = a.booth

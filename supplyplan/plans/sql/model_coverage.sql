@@ -1,3 +1,4 @@
+-- uses: labelled_model, booth_occupancy
 -- Row and batch totals per stage (volume lines, labelled lines, routed booth lines) and the products missing a label
 -- or a routing.
 SELECT stage, NULL::VARCHAR AS product, NULL::VARCHAR AS material, NULL::VARCHAR AS reason, count(*) AS rows,

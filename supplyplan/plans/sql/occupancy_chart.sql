@@ -1,3 +1,4 @@
+-- uses: occupancy_summary
 -- Wide chart table of booth occupancy: a row per scenario, booth and year (the all-years total row included), a
 -- zero-filled column per label in label order, and the row total.
 SELECT *, list_reduce([*COLUMNS(* EXCLUDE (scenario, booth, year))], lambda a, b: a + b) AS total

@@ -1,3 +1,4 @@
+-- uses: booth_occupancy
 -- Chart tables: occupancy, batches and volume per scenario, booth, year and label with year, label and grand totals
 -- per scenario and booth, labels ranked by total occupancy, and the capacity lines.
 SELECT g.scenario, g.booth, g.label, g.year, g.occupancy_pct, g.batches, g.volume, r.label_rank,

@@ -123,6 +123,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_sheet_lines(spark: SparkSession, tables_dir: str, sheet: str) -> DataFrame:
+    """Lines of one capacity or formulation sheet; lines delivered repeatedly come once."""
+    sheets = read_table(spark, tables_dir, "capacity_sheets")
+    return sheets.filter(sheets["sheet"] == sheet).dropDuplicates(["name", "resource", "line_no"])
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty frame with the declared schema of a table."""
     return spark.createDataFrame([], SCHEMAS[name])

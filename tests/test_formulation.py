@@ -73,7 +73,7 @@ def test_first_item_per_product_and_label_has_the_smallest_description(spark):
     model = spark.createDataFrame(
         [("P1", "F3", "GRAN"), ("P1", "F2", "GRAN"), ("P1", "F1", "GRAN"), ("P1", "F1", "GRAN"),
          ("P1", "F4", "MIX"), (None, "F5", "GRAN"), ("P2", "F6", None)],
-        "profit_centre string, material string, label string")
+        "product string, material string, label string")
     descriptions = spark.createDataFrame([("F1", "TABLET"), ("F2", "DROPS"), ("F3", "DROPS"), ("F4", None)],
                                          "material string, description string")
     form_routing = spark.createDataFrame([("GRAN", 1.5, 0.25, 100.0), ("MIX", 2.0, 0.5, 50.0)],
