@@ -143,19 +143,27 @@ def owner_rules(categories: dict[str, str] = CATEGORY_OWNERS, buyers: dict[str,
             *[Rule(first_word == word, owner) for word, owner in texts.items()]]
 
 
-def pallets_by_location(snapshots: DataFrame, materials: DataFrame,
+def batch_starts(orders: DataFrame) -> DataFrame:
+    """First actual start of the process orders of each item and batch."""
+    return orders.filter(F.col("batch").isNotNull()).groupBy(F.col("material").alias("item"), "batch").agg(
+        F.min("actual_start").alias("batch_start"))
+
+
+def pallets_by_location(snapshots: DataFrame, materials: DataFrame, batches: DataFrame, orders: DataFrame,
                         zone_classes: Sequence[Rule] | None = None) -> DataFrame:
-    """Distinct pallets and quantity per packed or bulk item, location and day, with zone classes.
+    """Distinct pallets and quantity per packed or bulk item, batch, location and day, with zone classes.
 
     Lines that repeat in every column (extract re-runs) count once. Items need a master
-    description; storage conditions and unit come from the master.
+    description; storage conditions and unit come from the master. ``batches`` names the batch of a
+    pallet, and the batch's start comes from its process orders; either may be unknown.
     """
     rules = storage_rules() if zone_classes is None else list(zone_classes)
     lines = snapshots.filter(F.col("item").startswith("H") | F.col("item").startswith("F")).distinct()
     lines = lines.withColumn("reporting_day", parse_day_first(F.col("reporting_date")))
     lines = lines.withColumn("zone_class", match_rules(rules, DEFAULT_CLASS, mode="last"))
-    counted = lines.groupBy("source_file", "reporting_day", "item", "warehouse", "work_zone", "zone_class", "location").agg(
+    lines = lines.join(batches.groupBy("licence_no").agg(F.max("batch").alias("batch")), "licence_no", "left")
+    counted = lines.groupBy("source_file", "reporting_day", "item", "batch", "warehouse", "work_zone", "zone_class", "location").agg(
         F.countDistinct("licence_no").alias("pallets"), F.sum("quantity").alias("quantity"))
     master = materials.filter(F.col("description").isNotNull()).select(
         F.col("material").alias("item"), "description", "base_uom", "storage_conditions", "storage_conditions_desc")
-    return counted.join(master, "item", "inner")
+    return counted.join(master, "item", "inner").join(batch_starts(orders), ["item", "batch"], "left")

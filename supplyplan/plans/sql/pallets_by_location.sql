@@ -1,8 +1,8 @@
--- Distinct pallets and quantity per packed or bulk item, file, day, warehouse, zone and location, with master data.
-SELECT c.item, c.source_file, c.reporting_day, c.warehouse, c.work_zone, c.zone_class, c.location, c.pallets,
-       c.quantity, m.description, m.base_uom, m.storage_conditions, m.storage_conditions_desc
+-- Distinct pallets and quantity per packed or bulk item, batch, file, day, warehouse, zone and location, with master data.
+SELECT c.item, c.batch, c.source_file, c.reporting_day, c.warehouse, c.work_zone, c.zone_class, c.location, c.pallets,
+       c.quantity, m.description, m.base_uom, m.storage_conditions, m.storage_conditions_desc, o.batch_start
 FROM (
-  SELECT source_file, reporting_day, item, warehouse, work_zone, zone_class, location,
+  SELECT source_file, reporting_day, item, batch, warehouse, work_zone, zone_class, location,
          count(DISTINCT licence_no) AS pallets, sum(quantity) AS quantity
   FROM (
     SELECT *,
@@ -23,6 +23,9 @@ FROM (
     FROM (SELECT DISTINCT *
           FROM pallet_snapshots WHERE starts_with(item, 'H') OR starts_with(item, 'F')) d
   ) l
+  LEFT JOIN (SELECT licence_no, max(batch) AS batch FROM pallet_batches GROUP BY licence_no) b USING (licence_no)
   GROUP BY ALL
 ) c
 JOIN materials m ON m.material = c.item AND m.description IS NOT NULL
+LEFT JOIN (SELECT material, batch, min(actual_start) AS batch_start FROM production_orders WHERE batch IS NOT NULL
+           GROUP BY material, batch) o ON o.material = c.item AND o.batch = c.batch

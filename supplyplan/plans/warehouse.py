@@ -87,9 +87,11 @@ def pallet_occupancy(spark: SparkSession, tables_dir: str, year: int = DEFAULT_Y
 
 
 def pallets_by_location(spark: SparkSession, tables_dir: str, zone_classes: Sequence[Rule] | None = None) -> DataFrame:
-    """Distinct pallets and quantity per packed or bulk item and location, per file."""
+    """Distinct pallets and quantity per packed or bulk item, batch and location, per file."""
     return warehouse.pallets_by_location(read_table(spark, tables_dir, "pallet_snapshots"),
-                                         read_table(spark, tables_dir, "materials"), zone_classes)
+                                         read_table(spark, tables_dir, "materials"),
+                                         read_table(spark, tables_dir, "pallet_batches"),
+                                         read_table(spark, tables_dir, "production_orders"), zone_classes)
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:

@@ -97,6 +97,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("group_code", STR), ("item_type", STR),
     ),
     "material_uom": _schema(("material", STR), ("alt_uom", STR), ("factor", DEC)),
+    "pallet_batches": _schema(("licence_no", LONG), ("batch", STR)),
     "inventory_budget": _schema(
         ("fiscal_year", INT), ("quarter", STR), ("version", STR), ("group_code", STR),
         ("bucket", STR), ("amount", DEC),

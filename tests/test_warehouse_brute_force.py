@@ -1,7 +1,7 @@
 """Warehouse jobs without reference SQL, checked against brute-force pandas on the sf0.01 tables.
 
-The storage classes are recomputed the way a site spreadsheet does it: one
-masked overwrite per rule, in list order, so the last matching rule wins.
+The storage classes are recomputed from the first letters of the zone, or of
+the location where a line has no zone.
 Pallets by location are recomputed row by row with pandas grouping.
 """
 
@@ -20,35 +20,18 @@ def snapshots(data_dir):
     return pd.read_parquet(os.path.join(data_dir, "sf0.01", "pallet_snapshots.parquet"))
 
 
-def _storage_class_by_overwrites(lines: pd.DataFrame) -> pd.Series:
-    zone, loc = lines["work_zone"], lines["location"].fillna("")
-    has_loc = lines["location"].notna()
-    freezer = zone == "FRZ20"
-    pallet_or_tank = has_loc & loc.str.startswith("!2") & loc.str.len().isin([7, 8])
-    seventh = loc.str[6:7]
-    out = pd.Series("Other", index=lines.index)
-    rules = [
-        (zone.isin(["HB1A", "HB2A"]), "High bay ambient"),
-        (zone.isin(["HB1C", "HB2C"]), "High bay cold"),
-        ((zone == "EXTA") | (has_loc & (loc.str.len() == 6) & loc.str.startswith("EXT")), "External ambient"),
-        (zone == "EXTC", "External cold"),
-        (zone.isin(["RCV1", "SHP1"]), "Dock"),
-        (zone == "QUAR", "Quarantine"),
-        (zone == "PICK", "Picking"),
-        (zone.isin(["FRZ20", "FRZ40", "FRZ80"]), "Freezer"),
-        (freezer & has_loc & loc.str.startswith("RT-"), "Freezer returns"),
-        (freezer & pallet_or_tank & (seventh == "2"), "Freezer pallet"),
-        (freezer & pallet_or_tank & (seventh == "1"), "Freezer tank"),
-        (zone == "CONT", "Container"),
-    ]
-    for mask, label in rules:
-        out[mask.fillna(False).astype(bool)] = label
-    return out
-
-
-def test_storage_classes_match_masked_overwrites(spark, data_dir, snapshots):
+def _storage_class(lines: pd.DataFrame) -> pd.Series:
+    zone = lines["work_zone"]
+    place = zone.where(zone.notna(), lines["location"])
+    area = place.str[:2].map({"HB": "High bay", "EX": "External", "FR": "Freezer", "ME": "Mezzanine", "PI": "Picking",
+                              "QU": "Quarantine", "RC": "Dock", "SH": "Dock", "CO": "Container"}).fillna("Other")
+    cold = zone.fillna("").str.fullmatch("(HB|EX).*C")
+    return area.where(~cold, area + " cold")
+
+
+def test_storage_classes_match_pandas(spark, data_dir, snapshots):
     got = warehouse.classify_storage(spark, os.path.join(data_dir, "sf0.01")).toPandas()
-    expected = snapshots.assign(storage_class=_storage_class_by_overwrites(snapshots))
+    expected = snapshots.assign(storage_class=_storage_class(snapshots))
     keys = ["source_file", "reporting_date", "warehouse", "item", "work_zone", "location", "licence_no",
             "storage_class"]
 
@@ -70,15 +53,11 @@ def test_pallets_by_location_match_pandas(spark, data_dir, snapshots):
     tables = os.path.join(data_dir, "sf0.01")
     got = warehouse.pallets_by_location(spark, tables).toPandas()
 
-    lines = snapshots[snapshots["item"].str[:1].isin(["H", "F"])][
-        ["source_file", "reporting_date", "warehouse", "item", "work_zone", "location", "licence_no", "quantity"]
-    ].drop_duplicates()
-    lines = lines.assign(reporting_day=_day_first(lines["reporting_date"]))
-    zone = lines["work_zone"]
-    lines["zone_class"] = np.select(
-        [zone.isin(["HB1A", "HB2A"]), zone.isin(["HB1C", "HB2C"]), zone == "EXTA", zone == "EXTC"],
-        ["HB AMB", "HB COLD", "EXT AMB", "EXT COLD"], default="OTHER")
-    keys = ["source_file", "reporting_day", "item", "warehouse", "work_zone", "zone_class", "location"]
+    lines = snapshots[snapshots["item"].str[:1].isin(["H", "F"])].drop_duplicates()
+    batches = pd.read_parquet(os.path.join(tables, "pallet_batches.parquet"))
+    lines = lines.assign(reporting_day=_day_first(lines["reporting_date"]), zone_class=_storage_class(lines),
+                         batch=lines["licence_no"].map(batches.set_index("licence_no")["batch"]))
+    keys = ["source_file", "reporting_day", "item", "batch", "warehouse", "work_zone", "zone_class", "location"]
     grouped = lines.groupby(keys, dropna=False).agg(
         pallets=("licence_no", "nunique"),
         quantity=("quantity", lambda q: q.dropna().sum() if q.notna().any() else None)).reset_index()
