@@ -105,16 +105,16 @@ def test_rule_lists_pick_the_first_or_last_true_rule_and_nulls_never_match(spark
        lot=st.integers(1, 5000))
 def test_order_split_rows_are_contiguous_and_add_up(spark, counts, lot):
     from supplyplan.operators import bom
-    rows = [(f"M{i}", "d", False, 1.0, k, None if k is None else lot * k, decimal.Decimal(lot))
+    rows = [(f"M{i}", "d", "Y", False, 1.0, k, None if k is None else lot * k, decimal.Decimal(lot))
             for i, k in enumerate(counts)]
-    df = spark.createDataFrame(rows, "material string, description string, is_leaf boolean, volume double, "
+    df = spark.createDataFrame(rows, "material string, description string, explode string, is_leaf boolean, volume double, "
                                      "orders double, lot_sized_volume double, lot_size decimal(18,4)")
     orders, rejects = bom.split_orders(df)
     split = {}
     for r in orders.collect():
         split.setdefault(r.material, []).append((r.seq, r.order_qty))
     rejected = {r.material for r in rejects.collect()}
-    for material, _, _, _, k, total, _ in rows:
+    for material, _, _, _, _, k, total, _ in rows:
         if k is None or k <= 0:
             assert material in rejected and material not in split
             continue

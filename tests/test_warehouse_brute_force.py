@@ -54,7 +54,7 @@ def test_pallets_by_location_match_pandas(spark, data_dir, snapshots):
     got = warehouse.pallets_by_location(spark, tables).toPandas()
 
     lines = snapshots[snapshots["item"].str[:1].isin(["H", "F"])].drop_duplicates()
-    batches = pd.read_parquet(os.path.join(tables, "pallet_batches.parquet"))
+    batches = pd.read_parquet(os.path.join(tables, "pallet_batches.parquet")).drop_duplicates()
     lines = lines.assign(reporting_day=_day_first(lines["reporting_date"]), zone_class=_storage_class(lines),
                          batch=lines["licence_no"].map(batches.set_index("licence_no")["batch"]))
     keys = ["source_file", "reporting_day", "item", "batch", "warehouse", "work_zone", "zone_class", "location"]
