@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ FIXED_QUANTITY = "X"
 # Most order rows one task generates for a single requirement.
 ORDER_CHUNK = 10_000
 
+LINE_COLUMNS = ["material", "component", "component_desc", "base_quantity", "quantity", "fixed_indicator", "scrap_pct"]
 TOP_LEVEL_COLUMNS = ["plan_kind", "material", "description", "volume", "lot_size", "explode"]
 LEVEL_COLUMNS = ["level", "component", "component_desc", "is_leaf", "requirement", "orders", "lot_sized_volume"]
 CONSOLIDATED_COLUMNS = ["material", "description", "explode", "is_leaf", "volume", "orders", "lot_sized_volume",
@@ -131,8 +133,7 @@ def component_requirements(parents: DataFrame, bom: DataFrame, carry: Sequence[s
     so parent rows are first summed per material (and ``carry`` keys): a
     material planned in many rows meets its BOM lines once, not once per row.
     """
-    lines = bom.select("material", "component", "component_desc", "base_quantity", "quantity",
-                       "fixed_indicator", "scrap_pct")
+    lines = bom.select(*LINE_COLUMNS)
     per_parent = parents.groupBy("material", *carry).agg(
         F.sum(to_double(F.col("volume"))).alias("volume"), F.sum(to_double(F.col("orders"))).alias("orders"))
     joined = per_parent.join(lines, "material", "inner")
@@ -146,6 +147,12 @@ def bom_parents(bom: DataFrame) -> DataFrame:
     return bom.select(F.col("material").alias("component")).distinct().withColumn("has_bom", F.lit(True))
 
 
+def lines_by_parent(bom: DataFrame) -> DataFrame:
+    """BOM lines dealt out by parent and persisted; joins on ``material`` leave them where they are."""
+    partitions = int(bom.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bom.select(*LINE_COLUMNS).repartition(partitions, "material").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def explode_levels(top: DataFrame, bom: DataFrame, lot_sizes: DataFrame,
                    max_depth: int = DEFAULT_MAX_DEPTH, carry: Sequence[str] = ()) -> DataFrame:
     """Level-by-level explosion of the exploding seed rows.
@@ -156,9 +163,19 @@ def explode_levels(top: DataFrame, bom: DataFrame, lot_sizes: DataFrame,
     volume (null as 0). ``carry`` names seed columns kept apart through the
     levels. Each level is computed once into the reliable checkpoint folder
     (its non-leaf count observed on the same write), so the plan of level n
-    does not hold the n earlier joins. Raises
+    does not hold the n earlier joins. BOM lines are dealt out by parent and
+    kept for all levels, so that only a level's parents move to them. Raises
     :class:`BomDepthExceeded` when level ``max_depth`` still has non-leaves.
     """
+    lines = lines_by_parent(bom)
+    try:
+        return _explode_levels(top, lines, lot_sizes, max_depth, carry)
+    finally:
+        lines.unpersist()
+
+
+def _explode_levels(top: DataFrame, bom: DataFrame, lot_sizes: DataFrame, max_depth: int,
+                    carry: Sequence[str]) -> DataFrame:
     seed = lot_sized(exploding(top))
     parents = seed.select("material", "volume", "orders", *carry)
     # Both lookups are the same at every level: computed once, not once per level.

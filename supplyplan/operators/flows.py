@@ -52,10 +52,31 @@ def _before_iso_year_plus_two(d: Column, as_of: dt.date) -> Column:
     return d.isNull() | (d < F.lit(limit))
 
 
-def _spread_key() -> Column:
-    """A key that matches no order, spread over 1024 values by a hash of columns the feed reads anyway."""
-    hashed = F.xxhash64("material", "element", "quantity", "uom", "rescheduled_date", "finish_date")
-    return F.concat(F.lit("\u0000"), (F.abs(hashed) % 1024).cast("string"))
+def _with_order_start(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """MRP rows with ``order_start``, the start of the order that a reservation or planned requirement belongs to.
+
+    Only rows that name such an order take part in the join; all others get
+    null and go straight on, so the bulk of the MRP book isn't shuffled here.
+    """
+    element, order = F.col("element"), F.col("manufacturing_order")
+    starts = orders.select(
+        F.col("order_no").alias("manufacturing_order"),
+        F.coalesce("actual_start", "scheduled_release").alias("process_start"),
+        F.col("scheduled_start").alias("planned_start"),
+    ).distinct()
+    ordered = rows.filter(element.isin("AR", "SB") & order.isNotNull()).join(starts, "manufacturing_order", "left")
+    others = rows.filter(element.isNull() | ~element.isin("AR", "SB") | order.isNull())
+    start = F.when(element == "AR", F.col("process_start")).otherwise(F.col("planned_start"))
+    return ordered.select(*rows.columns, start.alias("order_start")).unionByName(
+        others.withColumn("order_start", F.lit(None).cast("date")))
+
+
+def _component_day(as_of: dt.date) -> Column:
+    """Day of a packaging or raw material element: its order's start where it belongs to one."""
+    element = F.col("element")
+    return (F.when(element.isin(*STOCK_ELEMENTS), F.lit(as_of))
+            .when(element.isin("AR", "SB"), F.coalesce("order_start", "finish_date"))
+            .otherwise(F.coalesce("rescheduled_date", "finish_date")))
 
 
 def _feed(df: DataFrame, day: Column, stock: Column, demand: Column, receipts: Column,
@@ -96,35 +117,15 @@ def purchase_receipt_rows(mrp: DataFrame, as_of: dt.date, plant: str = "PL01") -
 
 
 def component_flow_rows(mrp: DataFrame, orders: DataFrame, as_of: dt.date, plant: str = "PL01") -> DataFrame:
-    """Packaging and raw material elements, dated by their order where there is one.
-
-    Only order reservations (``AR``) and planned-order requirements (``SB``)
-    look up their order; every other row carries a null key into the join, and
-    null keys are replaced by spread-out non-matching values so that they do
-    not all hash to one shuffle partition.
-    """
+    """Packaging and raw material elements, dated by their order where there is one."""
     element = F.col("element")
     rows = mrp.filter((F.col("plant") == plant) & class_is(F.col("material"), "PR"))
-    order_dates = orders.select(
-        F.col("order_no").alias("order_key"),
-        F.coalesce("actual_start", "scheduled_release").alias("process_start"),
-        F.col("scheduled_start").alias("planned_start"),
-    ).distinct()
-    needs_order = element.isin("AR", "SB") & F.col("manufacturing_order").isNotNull()
-    spread = _spread_key()
-    keyed = rows.withColumn("order_key", F.when(needs_order, F.col("manufacturing_order")).otherwise(spread))
-    joined = keyed.join(order_dates, "order_key", "left")
-    day = (
-        F.when(element.isin(*STOCK_ELEMENTS), F.lit(as_of))
-        .when(element == "AR", F.coalesce("process_start", "finish_date"))
-        .when(element == "SB", F.coalesce("planned_start", "finish_date"))
-        .otherwise(F.coalesce("rescheduled_date", "finish_date"))
-    )
-    joined = joined.withColumn("day", day).filter(_before_iso_year_plus_two(F.col("day"), as_of))
+    dated = _with_order_start(rows, orders).withColumn("day", _component_day(as_of)).filter(
+        _before_iso_year_plus_two(F.col("day"), as_of))
     q = F.col("quantity")
     is_stock = element.isin(*STOCK_ELEMENTS)
     return _feed(
-        joined, F.col("day"),
+        dated, F.col("day"),
         F.when(is_stock, q).otherwise(0),
         F.when(~is_stock & (q < 0), q).otherwise(0),
         F.when(~is_stock & (q >= 0), q).otherwise(0),
@@ -186,14 +187,12 @@ def sum_feed(rows: DataFrame) -> DataFrame:
 
 def mrp_flow_rows(mrp: DataFrame, orders: DataFrame, as_of: dt.date, plant: str = "PL01",
                   stock_plants: Sequence[str] = ("PL01",)) -> DataFrame:
-    """The three MRP feeds (opening stock, purchase receipts, components) from one scan of the MRP book.
+    """The three MRP feeds: opening stock, purchase receipts and components.
 
     The feeds take disjoint rows (stock or purchase elements of packed and
     bulk materials, any element of packaging and raw materials), so each row
-    is tagged with its feed and dated and measured by that feed's rule. Only
-    component reservations and planned-order requirements look up their
-    order; every other row carries a spread-out key that matches nothing, so
-    the lookup neither drops rows nor sends them all to one partition.
+    is tagged with its feed and dated and measured by that feed's rule. The
+    MRP book is read for the rows that need their order, and for the others.
     """
     element, material = F.col("element"), F.col("material")
     stock_feed = F.col("plant").isin(list(stock_plants)) & element.isin(*STOCK_ELEMENTS) & class_is(material, "HF")
@@ -203,26 +202,10 @@ def mrp_flow_rows(mrp: DataFrame, orders: DataFrame, as_of: dt.date, plant: str
             .when(component_feed, F.lit("component")))
     # Filter on the raw conditions (not on the tag) so plant and element reach the Parquet scan.
     rows = mrp.filter(stock_feed | purchase_feed | component_feed).withColumn("_feed", feed)
-    order_dates = orders.select(
-        F.col("order_no").alias("order_key"),
-        F.coalesce("actual_start", "scheduled_release").alias("process_start"),
-        F.col("scheduled_start").alias("planned_start"),
-    ).distinct()
-    needs_order = ((F.col("_feed") == "component") & element.isin("AR", "SB")
-                   & F.col("manufacturing_order").isNotNull())
-    spread = _spread_key()
-    joined = (rows.withColumn("order_key", F.when(needs_order, F.col("manufacturing_order")).otherwise(spread))
-              .join(order_dates, "order_key", "left"))
-    planned_day = F.coalesce("rescheduled_date", "finish_date")
-    component_day = (
-        F.when(element.isin(*STOCK_ELEMENTS), F.lit(as_of))
-        .when(element == "AR", F.coalesce("process_start", "finish_date"))
-        .when(element == "SB", F.coalesce("planned_start", "finish_date"))
-        .otherwise(planned_day)
-    )
     kind = F.col("_feed")
-    day = F.when(kind == "stock", F.lit(as_of)).when(kind == "purchase", planned_day).otherwise(component_day)
-    dated = joined.withColumn("day", day).filter(
+    day = F.when(kind == "stock", F.lit(as_of)).when(
+        kind == "purchase", F.coalesce("rescheduled_date", "finish_date")).otherwise(_component_day(as_of))
+    dated = _with_order_start(rows, orders).withColumn("day", day).filter(
         (kind == "stock") | _before_iso_year_plus_two(F.col("day"), as_of))
     q = F.col("quantity")
     stock_el = element.isin(*STOCK_ELEMENTS)
@@ -273,7 +256,7 @@ def plan_flow_rows(plan: DataFrame, as_of: dt.date, plant: str = "PL01") -> Data
 
 def feed_rows(mrp: DataFrame, orders: DataFrame, plan: DataFrame, as_of: dt.date, plant: str = "PL01",
               stock_plants: Sequence[str] = ("PL01",)) -> DataFrame:
-    """All five feeds' rows in one frame (unaggregated): one scan of the MRP book, one of the plan."""
+    """All five feeds' rows in one frame (unaggregated)."""
     return mrp_flow_rows(mrp, orders, as_of, plant, stock_plants).unionByName(plan_flow_rows(plan, as_of, plant))
 
 

@@ -258,9 +258,10 @@ def publish_projection_reports(spark: SparkSession, tables_dir: str, output_dir:
             "cluster": f"{output_dir}/cluster_report",
             "aggregate": f"{output_dir}/aggregate_report",
         }
-        write_delimited(item_report(items), paths["item"], sep="|")
-        write_delimited(cluster_report(items, as_of), paths["cluster"], sep="|")
-        write_delimited(aggregate_report(items, as_of), paths["aggregate"], sep="|")
+        write_delimited(item_report(items), paths["item"], sep="|", order_by=["material", "year_week"])
+        write_delimited(cluster_report(items, as_of), paths["cluster"], sep="|", order_by=["material", "year_week"])
+        write_delimited(aggregate_report(items, as_of), paths["aggregate"], sep="|",
+                        order_by=["profit_centre", "item_type", "year_week"])
         return paths
     finally:
         items.unpersist()

@@ -7,6 +7,8 @@ tests with the settings the jobs were tuned for.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -42,7 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster the setting must name a shared folder; a job that needs to
     cut lineage fails early when it is missing. In local mode, where every
-    task runs on this machine, a fresh private folder is made when unset.
+    task runs on this machine, a fresh private folder is made when unset and
+    removed when the program ends.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,6 +60,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
         )
     local_dir = tempfile.mkdtemp(prefix="supplyplan-checkpoint-")
+    atexit.register(shutil.rmtree, local_dir, ignore_errors=True)
     sc.setCheckpointDir(local_dir)
     return sc.getCheckpointDir() or local_dir
 

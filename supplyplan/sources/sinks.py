@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", partition_by: Sequence[str] = (),
-                    mode: str = "overwrite") -> None:
-    """Delimited text with a header; null is written as an empty field."""
+                    mode: str = "overwrite", order_by: Sequence[str] = ()) -> None:
+    """Delimited text with a header; null is written as an empty field.
+
+    With ``order_by`` the part files, read by name, hold the rows in that
+    order: rows are dealt out by ranges, so every task sorts its own part.
+    """
     writer = (
-        df.write.mode(mode)
+        (df.orderBy(*order_by) if order_by else df).write.mode(mode)
         .option("header", True)
         .option("sep", sep)
         .option("emptyValue", "")
@@ -28,9 +32,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", partition_by: Sequ
     writer.csv(path)
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Replace a Parquet report (or error table) with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def write_report(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+    """Replace a Parquet report (or error table) with ``df``, sorted by ``order_by`` across its files."""
+    (df.orderBy(*order_by) if order_by else df).write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet",

@@ -18,6 +18,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from supplyplan.operators import bom
 from supplyplan.plans import budget, formulation, orders, projection, valuation, warehouse
 from tests.compare import rows_of_spark
 
@@ -62,7 +63,8 @@ def test_jobs_are_found():
 
 
 # Fact tables that grow with the business, and how often one job's plan may scan each.
-FACT_SCAN_LIMITS = {"mrp_elements": 1, "goods_movements": 1, "plan_receipts": 1, "stock_daily": 2,
+# The MRP book is read once for the rows that look up their order and once for all others.
+FACT_SCAN_LIMITS = {"mrp_elements": 2, "goods_movements": 1, "plan_receipts": 1, "stock_daily": 2,
                     "pallet_snapshots": 2, "production_orders": 2}
 SCAN = re.compile(r"InMemoryFileIndex\(\d+ paths?\)\[[^\]]*?/([a-z_]+)\.parquet")
 
@@ -108,7 +110,48 @@ def test_plan_is_scalable(spark, data_dir, name):
 
 def test_scans_are_counted(spark, data_dir):
     plan = _physical_plan(projection.weekly_flow_ledger(spark, os.path.join(data_dir, "sf0.001")))
-    assert _scans(plan) == {"mrp_elements": 1, "production_orders": 1, "plan_receipts": 1}
+    assert _scans(plan) == {"mrp_elements": 2, "production_orders": 1, "plan_receipts": 1}
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Joins planned as for tables too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, previous)
+
+
+def _join_inputs(plan: str, join: str) -> tuple[str, str]:
+    """Plans of both inputs of the first join whose line holds ``join``."""
+    lines = plan.splitlines()
+    top = next(at for at, line in enumerate(lines) if join in line)
+    below = range(top + 1, len(lines))
+    end = next((at for at in below if _depth(lines[at]) <= _depth(lines[top])), len(lines))
+    second = max(at for at in range(top + 1, end) if _depth(lines[at]) == _depth(lines[top + 1]))
+    return "\n".join(lines[top + 1:second]), "\n".join(lines[second:end])
+
+
+@pytest.mark.parametrize("name", ["component_flows", "weekly_flow_ledger"])
+def test_only_mrp_rows_with_an_order_are_shuffled_to_it(spark, data_dir, without_broadcasts, name):
+    plan = _physical_plan(JOBS[name](spark, os.path.join(data_dir, "sf0.001")))
+    book, _ = _join_inputs(plan, "SortMergeJoin [manufacturing_order")
+    assert "Exchange hashpartitioning(manufacturing_order" in book and "mrp_elements" in book
+    assert re.search(r"Filter .*IN \(AR,SB\).*isnotnull\(manufacturing_order", book)
+
+
+def test_bom_lines_stay_where_they_are_between_levels(spark, data_dir, without_broadcasts):
+    tables = os.path.join(data_dir, "sf0.001")
+    lines = bom.lines_by_parent(spark.read.parquet(os.path.join(tables, "bom_lines.parquet")))
+    lines.count()
+    try:
+        parents = budget.lot_size_orders(spark, tables).select("material", "volume", "orders")
+        plan = _physical_plan(bom.component_requirements(parents, lines))
+    finally:
+        lines.unpersist()
+    moved, kept = _join_inputs(plan, "SortMergeJoin")
+    assert "Exchange" in moved and "Exchange" not in kept[:kept.index("InMemoryRelation")]
 
 
 def test_unpartitioned_window_is_detected(spark):
