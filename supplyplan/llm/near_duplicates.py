@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.llm.components import connect
 from supplyplan.llm.scratch import Scratch
+from supplyplan.llm.text import TEXTS_PER_BATCH
 
 SEGMENTS = 16
 SEED = 42
@@ -129,7 +130,8 @@ def drop_near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc
     """
     scratch = Scratch(docs.sparkSession, "fingerprints")
     marked = scratch.write(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                                       fingerprint(F.col(f"`{text_col}`"), shingle_words).alias("fp")), "documents")
+                                       fingerprint(F.col(f"`{text_col}`"), shingle_words).alias("fp")),
+                           "documents", TEXTS_PER_BATCH)
     own_id = F.col("row")[id_col]
     groups = near_copy_groups(marked.select(own_id.alias("id"), "fp"), "id", max_bits)
     first = groups.filter("fp = group_fp").select("fp", "group_id")

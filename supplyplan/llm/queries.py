@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from supplyplan.llm import (exact_duplicates, mixing, near_duplicates, packing, quality_rules, sharding, token_counts,
                             toxicity, url_rules, web_archive)
 from supplyplan.llm.scratch import Scratch
-from supplyplan.llm.text import ascii_lower
+from supplyplan.llm.text import TEXTS_PER_BATCH, ascii_lower
 
 TOKEN_LIMIT = 1024
 TOXIC_FROM = 0.3
@@ -38,7 +38,8 @@ def pack(docs: DataFrame) -> DataFrame:
     """Place in fixed-length sequences, and checksum of the ids, of every piece of ``docs``."""
     pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEPARATOR_ID)
     pieces = Scratch(docs.sparkSession, "pieces").write(pieces.select(
-        "doc.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "task", "task_rank"), "pieces")
+        "doc.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "task", "task_rank"),
+        "pieces", TEXTS_PER_BATCH)
     return packing.assign_sequences(pieces)
 
 
@@ -50,7 +51,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near copies of every document."""
     docs = _read(spark, sf_dir, "documents").select("doc_id", near_duplicates.fingerprint(F.col("text")).alias("fp"))
-    docs = Scratch(spark, "fingerprints").write(docs, "documents")
+    docs = Scratch(spark, "fingerprints").write(docs, "documents", TEXTS_PER_BATCH)
     groups = near_duplicates.near_copy_groups(docs)
     return docs.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                                           F.col("group_id").alias("component_id"))

@@ -3,12 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.session import ensure_checkpoint_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def _batches_of(spark: SparkSession, rows: int | None) -> Iterator[None]:
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(rows or before))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 class Scratch:
     """Tables that one operator call writes to cut its lineage.
 
@@ -27,10 +42,16 @@ class Scratch:
         self._written.add(step)
         return f"{self._base}/{step}"
 
-    def write(self, df: DataFrame, step: str) -> DataFrame:
-        """Compute ``df`` once and return it read back from its Parquet copy."""
+    def write(self, df: DataFrame, step: str, python_rows: int | None = None) -> DataFrame:
+        """Compute ``df`` once and return it read back from its Parquet copy.
+
+        ``python_rows`` is how many rows Python functions in ``df`` are handed
+        at a time. Whole texts need fewer than the session's setting, as each
+        batch lies in the memory of both processes.
+        """
         path = self.path(step)
-        df.write.parquet(path)
+        with _batches_of(self._spark, python_rows):
+            df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self, step: str) -> None:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Whole texts handed to a Python function at a time.
+TEXTS_PER_BATCH = 500
 
 
 def ascii_lower(text: Column) -> Column:
