@@ -37,8 +37,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, placed in training sequences."""
-    return queries.pack(docs)
+    """The pieces of all documents with their token ids, placed in training sequences."""
+    return queries.pack_tokens(docs)
 
 
 STAGES = [("toxicity", without_toxic), ("exact copies", without_copies), ("near copies", without_near_copies),

@@ -34,15 +34,23 @@ def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 
-def pack(docs: DataFrame) -> DataFrame:
-    """Place in fixed-length sequences, and checksum of the ids, of every piece of ``docs``."""
+def _place_pieces(docs: DataFrame, tokens: Column) -> DataFrame:
     pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEPARATOR_ID)
     pieces = Scratch(docs.sparkSession, "pieces").write(pieces.select(
-        "doc.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "task", "task_rank"),
-        "pieces", TEXTS_PER_BATCH)
+        "doc.doc_id", "start", "length", tokens, "doc_tokens", "task", "task_rank"), "pieces", TEXTS_PER_BATCH)
     return packing.assign_sequences(pieces)
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """Place in fixed-length sequences, and checksum of the ids, of every piece of ``docs``."""
+    return _place_pieces(docs, F.crc32("ids").alias("ids_crc32"))
+
+
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """Place in fixed-length sequences, and the token ids themselves, of every piece of ``docs``."""
+    return _place_pieces(docs, F.col("ids"))
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into training sequences of 4096 tokens."""
     return pack(_read(spark, sf_dir, "documents"))

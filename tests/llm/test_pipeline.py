@@ -1,6 +1,11 @@
 import os
+from collections import defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from supplyplan.llm.queries import tokenizer_file
 from tests.llm.rows import documents
 
 
@@ -18,3 +23,13 @@ def test_stages_keep_columns_and_pass_documents_on(spark, data_dir, tmp_path):
 def test_pipeline_packs_a_corpus(spark, data_dir):
     pieces = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert pieces.count() == pieces.select("sequence_id", "offset").distinct().count() > 50
+
+
+def test_packed_corpus_holds_the_tokens_of_every_document(spark, data_dir):
+    docs = documents(spark).filter("doc_id is not null").dropDuplicates(["doc_id"])
+    tokenizer, pieces = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), defaultdict(dict)
+    for row in corpus_pipeline.packed(spark, docs, data_dir).collect():
+        pieces[row.doc_id][row.start] = bytes(row.ids)
+    for row in docs.collect():
+        ids = np.frombuffer(b"".join(ids for _, ids in sorted(pieces[row.doc_id].items())), "<u4")
+        assert ids.tolist() == tokenizer.encode(row.text or "", add_special_tokens=False).ids + [2]
