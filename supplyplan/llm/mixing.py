@@ -9,7 +9,8 @@ multipliers, all sources side by side.
 
 Rates become whole copies: every document of a source gets the whole part of
 the rate, and a hash order of the documents decides which get one more, such
-that the words taken meet the target. Nothing is drawn at random, so reruns
+that the words taken meet the target. Long documents are decided first, so that
+short ones can fill what is left. Nothing is drawn at random, so reruns
 agree. Documents never move: only narrow per-document sizes are aggregated,
 a hot source by hash buckets, and the finished rates are joined back by source.
 """
@@ -25,6 +26,9 @@ from supplyplan.llm.text import word_count
 BUCKET_BITS = 12
 NEWTON_STEPS = 50
 FILL_STEPS = 3
+#: Documents of at most this share of their source's target are short; a miss of one of them is allowed.
+SHORT_SHARE = 0.01
+LOOKED_AT = 4
 
 
 def measure(text_col: str = "text", source_col: str = "source", id_col: str = "doc_id") -> list[Column]:
@@ -75,27 +79,78 @@ def balance(targets: DataFrame, max_copies: int = 3) -> DataFrame:
     return targets.withColumn("rate", F.when(F.col("words") > 0, F.exp(multiplier)).otherwise(0.0))
 
 
+def choose_long(sizes: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFrame:
+    """``rates`` with ``long``, the draws of the long documents that get one more copy, and ``open`` less their words.
+
+    Long documents get their share of the open words in hash order, or more
+    where the short ones can't fill the rest. If that leaves words open, the
+    order from the longest down is tried too. Only as much of the hash order
+    is looked at as holds ``LOOKED_AT`` times the open words, which bounds the
+    documents gathered of a source.
+    """
+    own = lambda a, b: a["source"].eqNullSafe(b["source"])
+    fits = sizes.join(rates, own(sizes, rates)).filter(F.col("size") <= F.col("open") + 0.5)
+    is_long = F.col("size") > F.col("short")
+    parts = fits.groupBy(sizes["source"].alias("of")).agg(
+        F.sum(F.when(is_long, F.col("size")).otherwise(0)).alias("long_words"),
+        F.sum(F.when(is_long, 0).otherwise(F.col("size"))).alias("short_words"))
+    rates = scratch.write(rates.join(parts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").fillna(
+        0, ["long_words", "short_words"]), "parts")
+    place = F.col("draw") / F.lit(2.0 ** 64) + 0.5
+    near = sizes.join(rates, own(sizes, rates)).filter(
+        is_long & (F.col("size") <= F.col("open") + 0.5)
+        & (place * (F.col("long_words") + F.col("short_words")) <= LOOKED_AT * F.col("open")))
+    near = near.groupBy(sizes["source"].alias("of"), "draw").agg(F.sum("size").alias("size")).groupBy("of").agg(
+        F.collect_list(F.struct("draw", "size")).alias("near"))
+    least = F.col("open") - F.col("short_words")
+    share = F.col("open") * F.col("long_words") / (F.col("long_words") + F.col("short_words"))
+
+    def take(taken: Column, doc: Column) -> Column:
+        words = taken["words"] + doc["size"]
+        wanted = (words <= F.col("open") + 0.5) & ((taken["words"] < least) | (words - doc["size"] / 2 <= share))
+        return F.when(wanted, F.struct(words.alias("words"), F.concat(taken["draws"], F.array(doc["draw"])).alias("draws"))
+                      ).otherwise(taken)
+
+    none = F.struct(F.lit(0).cast("long").alias("words"), F.array().cast("array<bigint>").alias("draws"))
+    longest = F.sort_array(F.transform("near", lambda doc: F.struct(doc["size"].alias("size"), doc["draw"].alias("draw"))), asc=False)
+    tried = [F.aggregate(order, none, take) for order in (F.array_sort("near"), longest)]
+    chosen = rates.join(near, F.col("source").eqNullSafe(F.col("of")), "left").withColumns(
+        {f"way{at}": F.coalesce(way, none) for at, way in enumerate(tried)})
+    missed = lambda way: F.greatest(F.lit(0.0), least - F.col(f"{way}.words"))
+    best = F.when(missed("way1") < missed("way0") - 0.5, F.col("way1")).otherwise(F.col("way0"))
+    return scratch.write(chosen.withColumn("best", best).select(
+        "source", "words", "target", "base", "short", F.col("best.draws").alias("long"),
+        (F.col("open") - F.col("best.words")).alias("open")), "long")
+
+
 def plan_copies(sizes: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFrame:
     """Per source, the rule that turns its rate into whole copies.
 
-    ``base`` copies go to every document, and one more to those whose draw is
-    ``last_draw`` or lower. The hash order is cut where the words reach the
-    target. What the next document in order was too long for is made up by
-    a few documents in ``switched``, for which the last rule is turned round.
+    ``base`` copies go to every document. Which documents longer than
+    ``short`` get one more is decided first. Of the others, those whose draw
+    is ``last_draw`` or lower get one more: their hash order is cut where the
+    words reach the target, so at most one short document is missing. A few
+    documents make up for that. ``switched`` has them and the long ones
+    chosen, for which the rule by ``last_draw`` is turned round.
     """
     own = lambda a, b: a["source"].eqNullSafe(b["source"])
     base = F.floor(F.col("rate") + 1e-9)
     rates = scratch.write(rates.select("source", "words", "target", base.alias("base"), F.greatest(
-        F.lit(0.0), F.col("target") - base * F.col("words")).alias("open")), "rates")
+        F.lit(0.0), F.col("target") - base * F.col("words")).alias("open"),
+        (F.col("target") * SHORT_SHARE).alias("short")), "rates")
+    rates = choose_long(sizes, rates, scratch)
     bucket = F.shiftright("draw", 64 - BUCKET_BITS)
     in_order = Window.partitionBy("source").orderBy("bucket")
-    filled = (sizes.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("n"))
-              .select("source", "bucket", F.sum("n").over(in_order).alias("until"), "n"))
-    cut = filled.join(rates, own(filled, rates)).groupBy(filled["source"]).agg(
+    short = sizes.join(rates, own(sizes, rates)).filter(F.col("size") <= F.col("short"))
+    filled = (short.groupBy(sizes["source"], bucket.alias("bucket"))
+              .agg(F.sum("size").alias("n"), F.first("open").alias("open"), F.first("short").alias("short"))
+              .withColumn("until", F.sum("n").over(in_order)))
+    cut = filled.groupBy("source").agg(
         F.max(F.when(F.col("until") <= F.col("open") + 0.5, F.struct("bucket", "until"))).alias("full"),
-        F.min(F.when(F.col("until") > F.col("open") + 0.5, F.struct("bucket", F.col("until") - F.col("n")))).alias("part"))
+        F.min(F.when(F.col("until") > F.col("open") + 0.5, F.struct("bucket", F.col("until") - F.col("n")))).alias("part"),
+        F.first("short").alias("short"))
     cut = scratch.write(cut, "cut")
-    part = sizes.join(cut, own(sizes, cut) & (bucket == F.col("part.bucket"))).select(
+    part = sizes.join(cut, own(sizes, cut) & (bucket == F.col("part.bucket"))).filter(F.col("size") <= F.col("short")).select(
         sizes["source"], "size", "draw", F.col("part.col2").alias("before"))
     upto = part.select("source", "draw", (F.col("before") + F.sum("size").over(
         Window.partitionBy("source").orderBy("draw"))).alias("until"))
@@ -104,19 +159,18 @@ def plan_copies(sizes: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFra
     full_draw = F.shiftleft(F.col("full.bucket").cast("long") + 1, 64 - BUCKET_BITS) - 1
     plan = rates.join(cut, own(rates, cut), "left").select(rates["*"], "full").alias("r")
     plan = plan.join(inside, own(plan, inside), "left").select(
-        plan["source"], "words", "target", "base", "open",
+        plan["source"], "words", "target", "base", "short", "long", "open",
         F.coalesce("inside.draw", F.when(F.col("full").isNotNull(), full_draw)).alias("last_draw"),
         F.coalesce("inside.until", "full.until", F.lit(0)).alias("until"))
-    plan = scratch.write(plan.select("source", "words", "target", "base", "last_draw",
-                                     (F.col("open") - F.col("until")).alias("gap"),
-                                     F.array().cast("array<bigint>").alias("switched")), "plan-0")
+    plan = scratch.write(plan.select("source", "words", "target", "base", "short", "last_draw",
+                                     (F.col("open") - F.col("until")).alias("gap"), F.col("long").alias("switched")), "plan-0")
     for turn in range(FILL_STEPS):
         change = F.when(_one_more(F.col("draw")), -F.col("size")).otherwise(F.col("size"))
         left = F.abs(F.col("gap") - change)
         best = sizes.join(plan, own(sizes, plan)).filter(left < F.abs("gap") - 0.5).groupBy(sizes["source"]).agg(
             F.min(F.struct(left.alias("left"), change.alias("change"), "draw")).alias("best"))
         plan = scratch.write(plan.join(best, own(plan, best), "left").select(
-            plan["source"], "words", "target", "base", "last_draw",
+            plan["source"], "words", "target", "base", "short", "last_draw",
             (F.col("gap") - F.coalesce("best.change", F.lit(0))).alias("gap"),
             F.when(F.col("best").isNull(), F.col("switched")).otherwise(
                 F.concat("switched", F.array("best.draw"))).alias("switched")), f"plan-{turn + 1}")
@@ -124,11 +178,12 @@ def plan_copies(sizes: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFra
 
 
 def _one_more(draw: Column) -> Column:
-    return F.coalesce(draw <= F.col("last_draw"), F.lit(False)) != F.array_contains("switched", draw)
+    in_cut = (F.col("size") <= F.col("short")) & (draw <= F.col("last_draw"))
+    return F.coalesce(in_cut, F.lit(False)) != F.array_contains("switched", draw)
 
 
 def copies(draw: Column) -> Column:
-    """Copies of a document whose source's plan is in the same row."""
+    """Copies of a document whose ``size`` and source's plan are in the same row."""
     return (F.col("base") + _one_more(draw).cast("long")).cast("long")
 
 

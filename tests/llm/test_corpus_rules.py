@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from supplyplan.llm import mixing, quality_rules, sharding, toxicity, url_rules, web_archive
 from supplyplan.llm.scratch import Scratch
@@ -100,6 +101,18 @@ def test_the_mix_meets_its_targets(spark):
     assert repeated.count() == sum(row.copies for row in joined)
 
 
+def test_long_documents_leave_no_gap_in_the_mix(spark):
+    # Made-up sizes: sources with one or two documents far longer than all others, each with its own hash order.
+    rows = [(f"{order}", 100, order * 1_000_003 + n) for order in range(12) for n in range(2000)]
+    rows += [(f"{order}", 100_000, order * 1_000_003 + 2000 + n) for order in range(12) for n in range(1 + order % 2)]
+    sizes = spark.createDataFrame(rows, "source string, size long, id long").select("source", "size", F.xxhash64("id").alias("draw"))
+    plan = mixing.plan_mix(sizes)
+    taken = sizes.join(plan, "source").groupBy("source").agg(
+        F.sum(F.col("size") * mixing.copies(F.col("draw"))).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(taken) == 12
+    assert max(abs(row.taken - row.target) for row in taken) <= 100, taken
+
+
 def test_mix_of_odd_rows_and_of_nothing(spark):
     assert set(mixing.mix(documents(spark)).columns) == set(documents(spark).columns)
     assert mixing.mix(documents(spark, [])).count() == 0
