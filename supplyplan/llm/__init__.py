@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
   quality_rules     document rules with verdicts for whole hosts
   sharding          constant-time placement of rows on shards
   url_rules         allow and block lists for web addresses
+  periodic_runs     passages that repeat the same words over and over
+  importance        resampling towards a target distribution
+  decontamination   benchmark passages in documents
 
 ``queries`` applies them to the tables of a folder, and ``corpus_pipeline``
 at the top of the repository chains five of them.

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyplan.llm import (exact_duplicates, mixing, near_duplicates, packing, quality_rules, sharding, token_counts,
-                            toxicity, url_rules, web_archive)
+from supplyplan.llm import (decontamination, exact_duplicates, importance, mixing, near_duplicates, packing, periodic_runs,
+                            quality_rules, sharding, token_counts, toxicity, url_rules, web_archive)
 from supplyplan.llm.scratch import Scratch
 from supplyplan.llm.text import TEXTS_PER_BATCH, ascii_lower
 
@@ -135,3 +135,32 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sizes.join(plan, sizes["source"].eqNullSafe(plan["source"])).select(
         "doc_id", "size", F.col("words").alias("source_size"), "target",
         (F.col("size") * mixing.copies(F.col("draw"))).alias("taken"))
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """Number of runs, the longest run, and digests of all runs and of the text without them, for every document."""
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    longest = F.reduce("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), lambda best, run: F.when(
+        best.isNull() | (run["length"] > best["length"]), run).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])), "\n")
+    listed = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("longest", longest).select(
+        "row.doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        digest(listed).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"))
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark, with every document's weight."""
+    return importance.resample(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "benchmark"), carry=["doc_id"]).select(
+        "row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that stand in passages of the benchmark, and the items these are from."""
+    found = decontamination.find_passages(_read(spark, sf_dir, "documents").select("doc_id", "text"),
+                                          _read(spark, sf_dir, "benchmark"))
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

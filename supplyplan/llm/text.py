@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes of words of ASCII letters, digits and any other characters beyond ASCII, A-Z lower-cased; all others are spaces.
+_PLAIN = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 #: Whole texts handed to a Python function at a time.
 TEXTS_PER_BATCH = 500
 
@@ -26,3 +28,8 @@ def ascii_lower(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Words of ASCII letters, digits and characters beyond ASCII, as UTF-8 with A-Z lower-cased; none for null."""
+    return (text or "").encode("utf-8").translate(_PLAIN).split()
