@@ -15,6 +15,8 @@ most texts leave after the first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ from supplyplan.llm.text import ascii_lower
 
 FIRST_BYTES = 64
 GROWTH = 32
+#: No text is longer, so no step needs to look further.
+LONGEST = 2**31 - 2
+
+
+def digits() -> Iterator[tuple[int, int]]:
+    """First byte and width of the digit that each step splits by, up to the end of the longest text."""
+    start, width = 0, FIRST_BYTES
+    while start < LONGEST:
+        width = min(width, LONGEST - start)
+        yield start, width
+        start, width = start + width, width * GROWTH
 
 
 def find_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
@@ -44,8 +57,8 @@ def find_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     active = docs.select(F.struct(*[F.col(f"`{c}`") for c in dict.fromkeys([*names, text_col])]).alias("row"),
                          F.lit(0).cast("long").alias("group"))
     leaving = F.struct(*[F.col("row")[c].alias(c) for c in names])
-    done, start, width, step = None, 0, FIRST_BYTES, 0
-    while True:
+    done = None
+    for step, (start, width) in enumerate(digits()):
         split = active.select("row", "group", F.octet_length(text).alias("n_bytes"),
                               F.substring(text, start + 1, width).alias("digit"))
         groups = scratch.write(
@@ -67,8 +80,8 @@ def find_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
         done = left if done is None else done.unionByName(left)
         active = members.filter("row is not null").select("row", "group")
         if active.isEmpty():
-            return done
-        start, width, step = start + width, width * GROWTH, step + 1
+            break
+    return done
 
 
 def drop_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

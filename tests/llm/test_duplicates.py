@@ -46,6 +46,20 @@ def test_texts_that_part_late_stay_apart(spark):
     assert ids == {1, 2, 3}
 
 
+def test_steps_cover_the_longest_text_within_an_int():
+    steps = list(exact_duplicates.digits())
+    assert [start for start, _ in steps] == [0, *np.cumsum([width for _, width in steps])[:-1]]
+    assert sum(steps[-1]) == exact_duplicates.LONGEST and all(start + 1 + width < 2**31 for start, width in steps)
+
+
+def test_narrow_digits_find_the_same_copies(spark, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "FIRST_BYTES", 1)
+    monkeypatch.setattr(exact_duplicates, "GROWTH", 2)
+    monkeypatch.setattr(exact_duplicates, "LONGEST", 40)
+    docs = documents(spark, ["z" * 40, "z" * 39 + "y", "z" * 40, "z" * 39, "Z" * 40])
+    assert {row.doc_id for row in exact_duplicates.drop_copies(docs).collect()} == {1, 3, 4}
+
+
 @pytest.mark.parametrize("drop", [exact_duplicates.drop_copies, near_duplicates.drop_near_copies])
 def test_empty_table(spark, drop):
     assert drop(documents(spark, [])).count() == 0
