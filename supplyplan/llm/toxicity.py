@@ -25,7 +25,6 @@ from supplyplan.llm.recurrent import RecurrentClassifier
 WINDOW, STRIDE, HIDDEN = 32, 16, 8
 TABLE_BITS = 18
 SLICE_BYTES = 500_000
-OVERLAP_BYTES = 2_000
 CHUNK = 2048
 FIT_SLICE = 100
 #: Largest number of labelled documents the classifier is fitted to.
@@ -161,12 +160,18 @@ class ToxicityModel:
 
 
 def _parts(text: bytes) -> Iterator[bytes]:
-    """``text`` in slices that overlap by more than a window, so that no window is lost at a cut."""
-    start = 0
-    while len(text) - start > SLICE_BYTES:
-        yield text[start:start + SLICE_BYTES]
-        start += SLICE_BYTES - OVERLAP_BYTES
-    yield text[start:]
+    """``text`` in slices of whole words that have exactly the windows of the uncut text."""
+    if len(text) <= SLICE_BYTES:
+        yield text
+        return
+    letters = LETTERS[np.frombuffer(b"\n" + text + b"\n", np.uint8)] > 0
+    starts = np.append(np.flatnonzero(letters[1:-1] & ~letters[:-2]), len(text))
+    first, n_words = 0, len(starts) - 1
+    while first == 0 or n_words - first > WINDOW - STRIDE:
+        near = int(np.searchsorted(starts, starts[first] + SLICE_BYTES)) - first
+        windows = max(1, (near - WINDOW) // STRIDE + 1)
+        yield text[starts[first]:starts[min(n_words, first + (windows - 1) * STRIDE + WINDOW)]]
+        first += windows * STRIDE
 
 
 def _worst(network: RecurrentClassifier, vectors: np.ndarray, at: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:

@@ -144,7 +144,7 @@ def test_broken_archive_is_reported():
         list(web_archive.parse_archive(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(b"junk\r\n")))))
 
 
-def test_toxic_texts_are_told_apart():
+def test_toxic_texts_are_told_apart(monkeypatch):
     # Made-up texts: the toxic ones hold one of three made-up insults among ordinary words.
     import numpy as np
     texts = [prose(n, 60) + (f" {['zork', 'blarg', 'wuzz'][n % 3]}, " if n % 4 == 0 else " ") + prose(n + 5000, 90) for n in range(800)]
@@ -156,6 +156,11 @@ def test_toxic_texts_are_told_apart():
     clean, toxic, empty, null = model.probabilities(iter([long, long + " zork, blarg " + long, "", None]))
     assert clean < 0.3 <= toxic and empty == null < 0.3
     assert toxicity.fit(texts[1:4], labels[1:4]).probabilities(iter(["a"]))[0] < 0.01
+    cut = [*odd_texts(), *[" ".join(prose(n, n).split() + [letter * 100 for letter in "abcdefgh"] * (n % 9)) for n in range(1, 200)]]
+    uncut = model.probabilities(iter(cut))
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 700)
+    assert len(list(toxicity._parts(cut[-1].encode()))) > 1
+    assert np.allclose(uncut, model.probabilities(iter(cut)), atol=1e-6)
 
 
 def test_training_on_odd_rows(spark):
