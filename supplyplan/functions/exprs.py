@@ -38,6 +38,12 @@ def iso_year_week_of(day: dt.date) -> int:
     return year * 100 + week
 
 
+def iso_week_monday(year_week: Column) -> Column:
+    """Monday of an ISO week given as ``YYYYWW``; 4 January lies in week 1."""
+    first = F.date_trunc("week", F.make_date(F.floor(year_week / 100).cast("int"), F.lit(1), F.lit(4))).cast("date")
+    return F.date_add(first, (year_week % 100 - 1) * 7)
+
+
 def clamp_to(d: Column, floor_day: dt.date) -> Column:
     """Move dates before ``floor_day`` to it; a null date stays null."""
     return F.when(d < F.lit(floor_day), F.lit(floor_day)).otherwise(d)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyplan.functions.exprs import away_from_zero, snap, to_double
+from supplyplan.functions.exprs import away_from_zero, clean_key, snap, to_double
 
 LONG_RANGE = "long_range"
 MIN_LOT_SIZE = 100
@@ -76,6 +76,20 @@ def erp_formulation_routings(routing_ops: DataFrame, descriptions: DataFrame,
             .distinct().join(descriptions, "material", "left"))
 
 
+def packed_good_setups(bom_lines: DataFrame, routing_ops: DataFrame, department: str = "FORM") -> DataFrame:
+    """ERP set-up times per packed good: those of the bulk items directly in its BOM, each counted once.
+
+    Only formulation operations with real machine and labour set-ups (above one hour) count. ``material`` is cleaned
+    like a key typed by hand.
+    """
+    real = F.col("material").startswith("H") & (F.col("department") == department) & (F.col("mach_su") > 1) & (F.col("lab_su") > 1)
+    setups = routing_ops.filter(real).groupBy(F.col("material").alias("bulk")).agg(
+        F.sum("mach_su").alias("mach_su"), F.sum("lab_su").alias("lab_su"))
+    holds = bom_lines.filter(F.col("component").startswith("H")).select(
+        clean_key(F.col("material")).alias("material"), F.col("component").alias("bulk")).distinct()
+    return holds.join(setups, "bulk").groupBy("material").agg(F.sum("mach_su").alias("mach_su"), F.sum("lab_su").alias("lab_su"))
+
+
 def process_labels(routing_ops: DataFrame, department: str = "FORM") -> DataFrame:
     """Formulation process label of each material: sub-department of its first formulation operation."""
     ops = routing_ops.filter((F.col("department") == department) & F.col("sub_department").isNotNull())
@@ -164,12 +178,13 @@ def booth_occupancy(allocated: DataFrame, form_routing: DataFrame, erp_routing:
     """Booth hours and occupancy percent per allocated line, next to the ERP set-up estimate.
 
     ``hours = (fixed + variable * weighed_lot) * batches``; the ERP estimate
-    is set-up hours times batches, by the line's material (one routing row
-    per material, the largest set-up). Occupancy is hours over the booth's
-    yearly hours, in percent.
+    is set-up hours times batches, by the line's packed good
+    (``packed_good_setups``). Occupancy is hours over the booth's yearly
+    hours, in percent.
     """
-    erp = erp_routing.groupBy("material").agg(F.max("mach_su").alias("erp_setup"))
-    rows = (allocated.join(form_routing, "label", "left").join(erp, "material", "left")
+    erp = erp_routing.groupBy(F.col("material").alias("_packed_good")).agg(F.max("mach_su").alias("erp_setup"))
+    rows = (allocated.join(form_routing, "label", "left")
+            .join(erp, clean_key(F.col("material")) == F.col("_packed_good"), "left").drop("_packed_good")
             .join(capacity, "booth", "left"))
     batches = to_double(F.col("allocated_batches"))
     hours = (F.col("fixed_hours") + F.col("variable_hours") * F.col("weighed_lot")) * batches
@@ -182,6 +197,17 @@ def booth_occupancy(allocated: DataFrame, form_routing: DataFrame, erp_routing:
     })
 
 
+def occupancy_by_profit_centre(occupancy: DataFrame) -> DataFrame:
+    """Planned booth occupancy beside the one that ERP set-ups give, per booth, year and profit centre.
+
+    ``occupancy`` has the lines of :func:`booth_occupancy`. Undefined terms add nothing.
+    """
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    return occupancy.filter(F.col("booth").isNotNull()).groupBy("booth", "year", "profit_centre").agg(
+        total("allocated_batches").alias("batches"), total("occupancy_pct").alias("planned_pct"),
+        total("erp_occupancy_pct").alias("erp_pct")).withColumn("gap_pct", F.col("erp_pct") - F.col("planned_pct"))
+
+
 def weighing_hours(model: DataFrame, weigh_routing: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Weighing hours per step for batch lines; blank step times take the column mean.
 
@@ -291,13 +317,14 @@ def product_routing_map(items: DataFrame, descriptions: DataFrame, form_routing:
                         erp_routing: DataFrame) -> DataFrame:
     """Products mapped to formulation labels with their hours; first item per (product, label).
 
-    The first item is the one with the smallest description, then key.
+    The first item is the one with the smallest description, then key. ERP
+    set-ups are those of ``packed_good_setups``.
     """
     items = items.filter(F.col("label").isNotNull()).select("product", "material", "label").distinct()
-    erp = erp_routing.groupBy("material").agg(F.max("mach_su").alias("erp_setup"),
-                                              F.max("lab_su").alias("erp_lab_setup"))
+    erp = erp_routing.groupBy(F.col("material").alias("_packed_good")).agg(
+        F.max("mach_su").alias("erp_setup"), F.max("lab_su").alias("erp_lab_setup"))
     rows = (items.join(descriptions, "material", "left").join(form_routing, "label", "left")
-            .join(erp, "material", "left"))
+            .join(erp, clean_key(F.col("material")) == F.col("_packed_good"), "left"))
     # The first row per (product, label) as an aggregate (description with nulls last, then key; the
     # remaining fields only break exact ties), so a product with very many items is pre-reduced
     # before the shuffle instead of being sorted whole in one window partition.

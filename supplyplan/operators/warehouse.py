@@ -34,11 +34,11 @@ def parse_day_first(text: Column) -> Column:
 def file_days(snapshots: DataFrame) -> DataFrame:
     """One row per delivered file: its reporting day and creation time.
 
-    The day is the one most lines give (of equally frequent ones the earliest), so a stray date moves no file.
+    Both are those most lines give (of equally frequent ones the earliest), so a stray date moves no file.
     """
     return snapshots.groupBy("source_file").agg(
         F.mode(parse_day_first(F.col("reporting_date")), True).alias("reporting_day"),
-        F.min("file_created").alias("file_created"),
+        F.mode("file_created", True).alias("file_created"),
     )
 
 
@@ -94,6 +94,42 @@ def classify(rows: DataFrame, storage_rules: Sequence[Rule] = (), owner_rules: S
     })
 
 
+def classified_lines(rows: DataFrame, attributes: DataFrame, storage_rules: Sequence[Rule] = (),
+                     owner_rules: Sequence[Rule] = ()) -> DataFrame:
+    """Snapshot lines with profit group, storage class and owner class."""
+    joined = rows.join(attributes.withColumnRenamed("material", "item"), "item", "left")
+    return classify(joined.withColumn("profit_group", profit_group()), storage_rules, owner_rules)
+
+
+def pallet_sets(lines: DataFrame) -> DataFrame:
+    """The pallets of every file and class as sets that can be united: bitmaps of licence numbers.
+
+    ``lines`` are classified. ``bucket`` numbers stretches of 32,768 licences, which are handed out in sequence, so a
+    set takes few bitmaps. Lines without a licence have a null bucket and an empty set.
+    """
+    return lines.withColumn("bucket", F.bitmap_bucket_number("licence_no")).groupBy(*OCCUPANCY_KEYS, "bucket").agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("licence_no")).alias("pallet_set"))
+
+
+def occupancy_of_sets(sets: DataFrame) -> DataFrame:
+    """Distinct pallets per file and class, as :func:`pallet_occupancy` counts them, from their sets."""
+    return sets.groupBy(*OCCUPANCY_KEYS).agg(F.sum(F.bitmap_count("pallet_set")).alias("pallets"))
+
+
+def pallets_per_quarter(sets: DataFrame) -> DataFrame:
+    """Distinct pallets per quarter and class over all its files, and the most in a single file.
+
+    Sets of the same licences are united before they are counted, so a pallet that stays for weeks counts once.
+    """
+    keys = ["quarter", *OCCUPANCY_KEYS[2:]]
+    sets = sets.withColumn("quarter", F.quarter("reporting_day"))
+    united = sets.groupBy(*keys, "bucket").agg(F.bitmap_or_agg("pallet_set").alias("pallet_set")).select(
+        *keys, F.bitmap_count("pallet_set").alias("pallets"))
+    in_file = sets.groupBy("source_file", *keys).agg(F.sum(F.bitmap_count("pallet_set")).alias("peak_pallets"))
+    return united.unionByName(in_file.drop("source_file"), allowMissingColumns=True).groupBy(*keys).agg(
+        F.coalesce(F.sum("pallets"), F.lit(0)).alias("pallets"), F.max("peak_pallets").alias("peak_pallets"))
+
+
 def pallet_occupancy(rows: DataFrame, attributes: DataFrame, storage_rules: Sequence[Rule] = (),
                      owner_rules: Sequence[Rule] = ()) -> DataFrame:
     """Distinct pallets per file, day, warehouse, profit group, storage class and owner class.
@@ -102,9 +138,8 @@ def pallet_occupancy(rows: DataFrame, attributes: DataFrame, storage_rules: Sequ
     groups; lines without a licence do not count; repeated lines change
     nothing because pallets are counted distinct.
     """
-    joined = rows.join(attributes.withColumnRenamed("material", "item"), "item", "left")
-    classified = classify(joined.withColumn("profit_group", profit_group()), storage_rules, owner_rules)
-    return classified.groupBy(*OCCUPANCY_KEYS).agg(F.countDistinct("licence_no").alias("pallets"))
+    return classified_lines(rows, attributes, storage_rules, owner_rules).groupBy(*OCCUPANCY_KEYS).agg(
+        F.countDistinct("licence_no").alias("pallets"))
 
 
 def chosen_rows(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyplan.operators import bom, capacity, master
+from supplyplan.operators import bom, bom_graph, capacity, master
 from supplyplan.session import materialize
 from supplyplan.sources.sinks import write_report
 from supplyplan.sources.tables import read_sheet_lines, read_table
@@ -64,6 +64,17 @@ def explode_bom(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT
                            _lots(spark, tables_dir, plant), max_depth)
 
 
+def layered_requirements(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT) -> DataFrame:
+    """Requirement of every material below the plan, rounded to lots once; a cycle in the BOM fails the run."""
+    return bom_graph.layered_requirements(_top(spark, tables_dir, plant), read_table(spark, tables_dir, "bom_lines"),
+                                          _lots(spark, tables_dir, plant))
+
+
+def bom_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BOM lines on cycles, with unknown components or without quantities."""
+    return bom_graph.bom_defects(read_table(spark, tables_dir, "bom_lines"), read_table(spark, tables_dir, "materials"))
+
+
 def _explosion(spark: SparkSession, tables_dir: str, plant: str, max_depth: int):
     top = _top(spark, tables_dir, plant)
     lots = _lots(spark, tables_dir, plant)
@@ -167,8 +178,7 @@ def volume_budget_run(spark: SparkSession, tables_dir: str, output_dir: str | No
     top, lots, bom_lines, levels, consolidated = _explosion(spark, tables_dir, plant, max_depth)
     consolidated = materialize(consolidated, "consolidated-requirements")
     result = consolidated.select(
-        "material", "description", "explode", "is_leaf", F.col("volume").cast("decimal(38,4)").alias("volume"),
-        "orders", "lot_sized_volume", "material_type", "group_code",
+        "material", "description", "explode", "is_leaf", "volume", "orders", "lot_sized_volume", "material_type", "group_code",
     )
     if output_dir is None:
         return result

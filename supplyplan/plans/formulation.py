@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.functions.exprs import as_date
 from supplyplan.operators import formulation as form
+from supplyplan.operators import levelling, similar_items
 from supplyplan.session import materialize
 from supplyplan.sources.sinks import write_report
 from supplyplan.sources.tables import read_sheet_lines, read_table
@@ -41,6 +42,16 @@ def _erp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return form.erp_formulation_routings(_live_operations(spark, tables_dir), _descriptions(spark, tables_dir))
 
 
+def _setups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return form.packed_good_setups(read_table(spark, tables_dir, "bom_lines"), _live_operations(spark, tables_dir))
+
+
+def similar_routings(spark: SparkSession, tables_dir: str, max_share: float = 0.25) -> DataFrame:
+    """For bulk items without a routing, the routed item with the most similar description."""
+    return similar_items.similar_routings(read_table(spark, tables_dir, "materials"), read_table(spark, tables_dir, "routing_ops"),
+                                          max_share)
+
+
 def item_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Formulation label of each item, from its first formulation operation."""
     return form.process_labels(_live_operations(spark, tables_dir))
@@ -65,10 +76,14 @@ def _booth_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sheet_lines(spark, tables_dir, "booth").select(F.col("name").alias("booth"), "hours_per_year")
 
 
+def _share_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_sheet_lines(spark, tables_dir, "share").select(
+        F.col("name").alias("label"), F.col("resource").alias("booth"), F.col("share").alias("cell"))
+
+
 def allocation_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percentage of each label's batches that each booth takes."""
-    return form.share_percentages(read_sheet_lines(spark, tables_dir, "share").select(
-        F.col("name").alias("label"), F.col("resource").alias("booth"), F.col("share").alias("cell")))
+    return form.share_percentages(_share_cells(spark, tables_dir))
 
 
 def batches_from_volume(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -89,7 +104,7 @@ def product_routing_map(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     products = read_sheet_lines(spark, tables_dir, "label").select(F.col("name").alias("material"), "product")
     items = labelled_model(spark, tables_dir, as_of).select("material", "label").distinct().join(products, "material")
     return form.product_routing_map(items, _descriptions(spark, tables_dir), _label_hours(spark, tables_dir),
-                                    _erp(spark, tables_dir))
+                                    _setups(spark, tables_dir))
 
 
 def allocate_batches(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -100,10 +115,21 @@ def allocate_batches(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
 def booth_occupancy(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Booth hours and occupancy percent per allocated line."""
     allocated = allocate_batches(spark, tables_dir, as_of)
-    return form.booth_occupancy(allocated, _label_hours(spark, tables_dir), _erp(spark, tables_dir),
+    return form.booth_occupancy(allocated, _label_hours(spark, tables_dir), _setups(spark, tables_dir),
                                 _booth_hours(spark, tables_dir))
 
 
+def occupancy_by_profit_centre(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Planned booth occupancy against the one from ERP set-up times, per booth, year and profit centre."""
+    return form.occupancy_by_profit_centre(booth_occupancy(spark, tables_dir, as_of))
+
+
+def booth_levelling(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Planned batches per year, label and booth, and where they go when no booth exceeds its hours needlessly."""
+    return levelling.booth_levelling(allocate_batches(spark, tables_dir, as_of), _share_cells(spark, tables_dir),
+                                     _label_hours(spark, tables_dir), _booth_hours(spark, tables_dir))
+
+
 def weighing_hours(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                    steps: Sequence[str] = WEIGHING_STEPS) -> DataFrame:
     """Weighing step hours per batch line, blank step times filled with column means."""
@@ -128,7 +154,7 @@ def model_coverage(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     """Products missing a label or routing, with row and batch totals per stage."""
     model = labelled_model(spark, tables_dir, as_of)
     occupancy = form.booth_occupancy(form.allocate_batches(model, allocation_shares(spark, tables_dir)),
-                                     _label_hours(spark, tables_dir), _erp(spark, tables_dir), _booth_hours(spark, tables_dir))
+                                     _label_hours(spark, tables_dir), _setups(spark, tables_dir), _booth_hours(spark, tables_dir))
     return form.model_coverage(model, occupancy)
 
 

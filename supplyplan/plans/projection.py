@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.functions.calendar import fiscal_week_map
 from supplyplan.functions.exprs import as_date
-from supplyplan.operators import flows, master, projection, shortage
+from supplyplan.operators import flows, master, matching, projection, shortage
 from supplyplan.session import materialize
 from supplyplan.sources.sinks import write_delimited
 from supplyplan.sources.tables import read_table
@@ -115,6 +115,12 @@ def active_horizon(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, pl
     return projection.active_horizon(weekly_flow_ledger(spark, tables_dir, as_of, plant), as_of, weeks)
 
 
+def supply_pegging(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, plant: str = DEFAULT_PLANT,
+                   weeks: int = projection.DEFAULT_WEEKS) -> DataFrame:
+    """Which week's supply covers which week's need of each material, and how late."""
+    return matching.supply_pegging(active_horizon(spark, tables_dir, as_of, plant, weeks))
+
+
 def densify_weeks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, plant: str = DEFAULT_PLANT,
                   weeks: int = projection.DEFAULT_WEEKS) -> DataFrame:
     """Zero-filled material by week grid of the horizon."""

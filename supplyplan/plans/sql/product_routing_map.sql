@@ -1,9 +1,9 @@
--- uses: labelled_model
+-- uses: packed_good_setups, labelled_model
 -- Products mapped to formulation labels with the label's routing hours and the item's ERP set-up; the first item
 -- per product and label is the one with the smallest description (nulls last), then key.
 SELECT product, label, material, description, fixed_hours, variable_hours, weighed_lot, erp_setup, erp_lab_setup
 FROM (SELECT i.product, i.label, i.material, d.description, f.fixed_hours, f.variable_hours, f.weighed_lot,
-             e.erp_setup, e.erp_lab_setup,
+             e.mach_su AS erp_setup, e.lab_su AS erp_lab_setup,
              row_number() OVER (PARTITION BY i.product, i.label ORDER BY d.description ASC NULLS LAST, i.material) AS n
       FROM (SELECT DISTINCT s.product, m.material, m.label FROM labelled_model m
             JOIN capacity_sheets s ON s.sheet = 'label' AND s.name = m.material WHERE m.label IS NOT NULL) i
@@ -12,8 +12,5 @@ FROM (SELECT i.product, i.label, i.material, d.description, f.fixed_hours, f.var
                        UNION ALL SELECT component, component_desc FROM bom_lines) n
                  WHERE description IS NOT NULL GROUP BY material) d ON d.material = i.material
       LEFT JOIN (SELECT DISTINCT name AS label, fixed_hours, variable_hours, weighed_lot FROM capacity_sheets WHERE sheet = 'routing') f ON f.label = i.label
-      LEFT JOIN (SELECT material, max(mach_su) AS erp_setup, max(lab_su) AS erp_lab_setup
-                 FROM (SELECT DISTINCT material, resource, resource_desc, mach_su, lab_su, lab_cu FROM routing_ops
-                       WHERE starts_with(material, 'H') AND department = 'FORM' AND mach_su > 1 AND lab_su > 1 AND deletion_flag IS DISTINCT FROM 'X') x
-                 GROUP BY material) e ON e.material = i.material) r
+      LEFT JOIN packed_good_setups e ON e.material = upper(regexp_replace(i.material, '\s+', '', 'g'))) r
 WHERE n = 1

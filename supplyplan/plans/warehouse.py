@@ -6,6 +6,9 @@ the year that are not in the log, counts their pallets, and overwrites the
 history folder of each such file (partitioned by year and source file).
 The log is written after the history, so a run stopped in between only
 repeats an overwrite on the next run and never doubles rows.
+
+The pallets of each file are kept with the history as sets, so distinct
+pallets over many weeks are answered without reading a snapshot again.
 """
 
 from __future__ import annotations
@@ -43,6 +46,14 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
+SETS_SCHEMA = T.StructType([
+    *[field for field in HISTORY_SCHEMA.fields if field.name not in ("pallets", "year", "source_file")],
+    T.StructField("bucket", T.LongType()),
+    T.StructField("pallet_set", T.BinaryType()),
+    *HISTORY_SCHEMA.fields[-2:],
+])
+
+
 def _attributes(spark: SparkSession, tables_dir: str, plant: str) -> DataFrame:
     materials = read_table(spark, tables_dir, "materials")
     plant_rows = master.plant_materials(materials, read_table(spark, tables_dir, "material_plants"), plant)
@@ -105,26 +116,28 @@ def read_log(spark: SparkSession, history_dir: str) -> DataFrame:
 
 
 def append_history(snapshots: DataFrame, attributes: DataFrame, history_dir: str, year: int,
-                   storage_rules: Sequence[Rule] = (), owner_rules: Sequence[Rule] = ()) -> int:
+                   storage_rules: Sequence[Rule] = (), owner_rules: Sequence[Rule] = (), recount: bool = False) -> int:
     """Process the unseen Monday files of ``year`` among ``snapshots`` into the history; returns their number.
 
     Each file's history folder is overwritten (never appended), then the
     file is recorded in the log; files already in the log are not read
-    again, even if their rows changed.
+    again, even if their rows changed, unless ``recount`` asks for it.
     """
     spark = snapshots.sparkSession
-    log = read_log(spark, history_dir)
+    log = None if recount else read_log(spark, history_dir)
     chosen = materialize(warehouse.snapshot_file_selection(snapshots, year, log), "snapshot-selection")
     count = chosen.count()
     if count == 0:
         return 0
     rows = warehouse.chosen_rows(snapshots, chosen)
-    occupancy = warehouse.pallet_occupancy(rows, attributes, storage_rules, owner_rules)
+    lines = warehouse.classified_lines(rows, attributes, storage_rules, owner_rules)
+    sets = materialize(warehouse.pallet_sets(lines), "pallet-sets").withColumn("year", F.lit(year))
     # Each source file's rows go to one task, so each history folder gets one file, not one per task;
     # the explicit count (at most one task per file) keeps the writes parallel.
     writers = max(1, min(count, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    overwrite_partitions(occupancy.withColumn("year", F.lit(year)).repartition(writers, "source_file"),
-                         f"{history_dir}/history", ["year", "source_file"])
+    occupancy = warehouse.occupancy_of_sets(sets).withColumn("year", F.lit(year))
+    for rows, part in ((sets, "pallets"), (occupancy, "history")):
+        overwrite_partitions(rows.repartition(writers, "source_file"), f"{history_dir}/{part}", ["year", "source_file"])
     entries = chosen.select("source_file", "reporting_day", F.current_timestamp().alias("processed_at"))
     entries.write.mode("append").parquet(f"{history_dir}/log")
     return count
@@ -139,6 +152,20 @@ def update_history(spark: SparkSession, tables_dir: str, history_dir: str, year:
     return read_history(spark, history_dir)
 
 
+def read_pallets_per_quarter(spark: SparkSession, history_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Distinct pallets per quarter and class of ``year``, from the sets kept with the history alone."""
+    sets = read_or_empty(spark, f"{history_dir}/pallets", SETS_SCHEMA).filter(F.col("year") == year)
+    return warehouse.pallets_per_quarter(sets)
+
+
+def pallets_per_quarter(spark: SparkSession, tables_dir: str, history_dir: str | None = None, year: int = DEFAULT_YEAR,
+                        plant: str = DEFAULT_PLANT) -> DataFrame:
+    """Bring the history up to date, then count the distinct pallets of every quarter and class of ``year``."""
+    folder = history_dir or scratch_folder(spark, "warehouse-history")
+    update_history(spark, tables_dir, folder, year, plant)
+    return read_pallets_per_quarter(spark, folder, year)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's reliable checkpoint folder (shared by all executors)."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -143,3 +143,20 @@ def test_wide_chart_table_holds_the_long_form_numbers(spark):
     assert found.columns == ["scenario", "booth", "year", "GRAN", "MIX", "total"]
     totals = {(r.scenario, r.year): r.occupancy_pct for r in summary.filter("label is null").collect()}
     assert {(r.scenario, r.year): r.total for r in found.collect()} == totals
+
+
+def test_erp_setups_reach_the_packed_good_through_its_bulk(spark):
+    bom = spark.createDataFrame([("F1", "H1"), (" f1", "H1"), ("F1", "H2"), ("F1", "P1"), ("F2", "H3"), ("H1", "H2")],
+                                "material string, component string")
+    operations = spark.createDataFrame(
+        [("H1", "FORM", 2.0, 3.0), ("H1", "FORM", 2.0, 3.0), ("H2", "FORM", 4.0, 1.5), ("H2", "FORM", 9.0, 1.0), ("H2", "PACK", 9.0, 9.0),
+         ("H3", "FORM", None, 5.0), ("P1", "FORM", 9.0, 9.0)], "material string, department string, mach_su double, lab_su double")
+    setups = form.packed_good_setups(bom, operations)
+    assert {tuple(r) for r in setups.collect()} == {("F1", 8.0, 7.5), ("H1", 4.0, 1.5)}
+    lines = spark.createDataFrame(
+        [("B1", 2026, "PC1", "f1 ", "L", 10), ("B1", 2026, "PC1", "F2", "L", 5), ("B1", 2026, None, "F1", None, 2), (None, 2026, "PC1", "F1", "L", 0)],
+        "booth string, year int, profit_centre string, material string, label string, allocated_batches long")
+    hours = spark.createDataFrame([("L", 1.0, 1.0, 3.0)], "label string, fixed_hours double, variable_hours double, weighed_lot double")
+    occupancy = form.booth_occupancy(lines, hours, setups, spark.createDataFrame([("B1", 400.0)], "booth string, hours_per_year double"))
+    assert {tuple(r) for r in form.occupancy_by_profit_centre(occupancy).collect()} == {
+        ("B1", 2026, "PC1", 15, 15.0, 20.0, 5.0), ("B1", 2026, None, 2, 0.0, 4.0, 4.0)}

@@ -32,6 +32,9 @@ NOT_SCALABLE = {
         r"windowspecdefinition\((specifiedwindowframe|[^,()]+ (ASC|DESC) NULLS)"),
 }
 
+# Jobs that end in Python on sums of bounded size: a year's label-by-booth matrix.
+PYTHON_ON_SUMS = {"booth_levelling"}
+
 
 def _default_jobs():
     jobs = {}
@@ -102,7 +105,8 @@ def _scans(plan: str) -> dict[str, int]:
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_plan_is_scalable(spark, data_dir, name):
     plan = _physical_plan(JOBS[name](spark, os.path.join(data_dir, "sf0.001")))
-    found = [what for what, pattern in NOT_SCALABLE.items() if pattern.search(plan)]
+    found = [what for what, pattern in NOT_SCALABLE.items()
+             if pattern.search(plan) and not (what == "Python UDF" and name in PYTHON_ON_SUMS)]
     assert not found, f"{name}: {found}\n{plan}"
     over = {t: n for t, n in _scans(plan).items() if n > FACT_SCAN_LIMITS.get(t, n)}
     assert not over, f"{name} scans fact tables too often: {over}"
@@ -180,7 +184,8 @@ def test_enrichment_lookups_do_not_fan_out(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", ["weighted_months_on_hand", "net_production_receipts", "pallet_occupancy",
-                                  "consolidate_requirements", "split_orders", "pallets_by_location"])
+                                  "consolidate_requirements", "split_orders", "pallets_by_location", "supply_pegging",
+                                  "receipt_reversals", "clear_to_build", "similar_routings"])
 def test_result_does_not_depend_on_partition_count(spark, data_dir, name):
     tables = os.path.join(data_dir, "sf0.01")
     previous = spark.conf.get("spark.sql.shuffle.partitions")
