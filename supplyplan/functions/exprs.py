@@ -92,8 +92,8 @@ def plus_zero(x: Column) -> Column:
 
 
 def strip_all_space(s: Column) -> Column:
-    """Remove every white-space character, as keys typed into sheets need."""
-    return F.regexp_replace(s, r"\s+", "")
+    """Remove every white-space character, no-break spaces included, as keys typed into sheets need."""
+    return F.regexp_replace(s, r"(?U)\s+", "")
 
 
 def clean_key(s: Column) -> Column:

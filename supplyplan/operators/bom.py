@@ -263,7 +263,11 @@ def planning_exceptions(top: DataFrame, bom: DataFrame, levels: DataFrame, lot_s
     ``no_lot_size``: a seed row, or an exploded non-leaf, without a usable
     lot size. ``no_recipe``: a non-leaf or seed material made in house that
     has no routing. The budget itself is not stopped by any of them.
+    Materials are compared by their cleaned keys.
     """
+    cleaned = lambda rows, key="material": rows.withColumn(key, clean_key(F.col(key)))
+    top, bom, lot_sizes, consolidated = cleaned(top), cleaned(bom), cleaned(lot_sizes), cleaned(consolidated)
+    levels, routing_ops, plant_rows = cleaned(levels, "component"), cleaned(routing_ops), cleaned(plant_rows)
     no_bom = (exploding(top).select("material")
               .join(bom.select("material"), "material", "left_anti")
               .select("material", F.lit("no_bom").alias("reason")))

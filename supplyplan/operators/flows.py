@@ -123,7 +123,7 @@ def component_flow_rows(mrp: DataFrame, orders: DataFrame, as_of: dt.date, plant
     dated = _with_order_start(rows, orders).withColumn("day", _component_day(as_of)).filter(
         _before_iso_year_plus_two(F.col("day"), as_of))
     q = F.col("quantity")
-    is_stock = element.isin(*STOCK_ELEMENTS)
+    is_stock = F.coalesce(element.isin(*STOCK_ELEMENTS), F.lit(False))
     return _feed(
         dated, F.col("day"),
         F.when(is_stock, q).otherwise(0),
@@ -208,7 +208,7 @@ def mrp_flow_rows(mrp: DataFrame, orders: DataFrame, as_of: dt.date, plant: str
     dated = _with_order_start(rows, orders).withColumn("day", day).filter(
         (kind == "stock") | _before_iso_year_plus_two(F.col("day"), as_of))
     q = F.col("quantity")
-    stock_el = element.isin(*STOCK_ELEMENTS)
+    stock_el = F.coalesce(element.isin(*STOCK_ELEMENTS), F.lit(False))
     is_component = kind == "component"
     stock = F.when(kind == "stock", q).when(is_component & stock_el, q).otherwise(0)
     demand = F.when(is_component & ~stock_el & (q < 0), q).otherwise(0)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", partition_by: Sequence[str] = (),
@@ -73,3 +75,30 @@ def read_sheet(spark: SparkSession, path: str, schema, sep: str = ",", header: b
           .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", True)
           .option("ignoreTrailingWhiteSpace", True).csv(path))
     return df.dropna(how="all")
+
+
+def read_sheet_block(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header_line: int = 1,
+                     last_line: int | None = None, first_column: int = 1) -> DataFrame:
+    """One block of a hand-kept sheet exported as delimited text, with the cells that don't fit.
+
+    The block's column names stand on ``header_line`` (0: there are none) and its rows below it, down to ``last_line``
+    or the end. ``schema`` gives the block's columns from ``first_column`` on, in their order. Blank rows are left out.
+
+    Every row has its ``line`` in the sheet and ``misfits``: ``column``, ``text`` and ``reason`` of each cell that holds
+    text its type can't take. Such a cell is null. A line with an open quote spans no further line.
+    """
+    lines = spark.read.text(path, wholetext=True).select(
+        F.posexplode(F.split("value", r"\r\n|\n|\r")).alias("at", "text")).withColumn("line", F.col("at") + 1)
+    lines = lines.filter((F.col("line") > header_line) & (F.col("line") <= (last_line or 2**31 - 1)))
+    before = [f"_{n}" for n in range(1, first_column)]
+    texts = ", ".join(f"`{name}` string" for name in [*before, *schema.names])
+    cells = lines.select("line", F.from_csv("text", texts, {
+        "sep": sep, "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}).alias("cell"))
+    text = {name: F.when(F.trim(F.col(f"cell.`{name}`")) != "", F.col(f"cell.`{name}`")) for name in schema.names}
+    value = {field.name: text[field.name].try_cast(field.dataType) for field in schema.fields}
+    misfits = F.array_compact(F.array(*[
+        F.when(text[f.name].isNotNull() & value[f.name].isNull(), F.struct(
+            F.lit(f.name).alias("column"), text[f.name].alias("text"), F.lit(f"not a {f.dataType.simpleString()}").alias("reason")))
+        for f in schema.fields]))
+    return cells.filter(F.coalesce(*text.values()).isNotNull()).select(
+        *[value[name].alias(name) for name in schema.names], "line", misfits.alias("misfits"))

@@ -99,3 +99,14 @@ def test_stored_query_binds_values_as_parameters(spark):
     assert got == [("F1", "CREAM", 2026, 2, decimal.Decimal("5.0000")),
                    ("F1", "CREAM", 2026, 3, decimal.Decimal("2.0000")),
                    ("F1", "CREAM", 2028, 12, None)]
+
+
+def test_block_of_a_sheet_with_misfits(spark, tmp_path):
+    # A made-up export: a title, a block from the second column of line 3 on, and a total below it.
+    (tmp_path / "sheet.csv").write_text("Booth hours,,,\n,,,\n,Booth,Hours,From\nx, B1 ,1000.5,2026-01-05\n,,,\n"
+                                        ",\"B2, new\",n/a,5.1.2026\n,B3,,\n,Total,9,\n", encoding="utf-8")
+    schema = T.StructType([T.StructField("booth", T.StringType()), T.StructField("hours", T.DoubleType()), T.StructField("since", T.DateType())])
+    rows = sinks.read_sheet_block(spark, str(tmp_path / "sheet.csv"), schema, header_line=3, last_line=7, first_column=2).collect()
+    assert [tuple(row)[:4] for row in rows] == [("B1", 1000.5, dt.date(2026, 1, 5), 4), ("B2, new", None, None, 6), ("B3", None, None, 7)]
+    assert [[tuple(cell) for cell in row.misfits] for row in rows] == [
+        [], [("hours", "n/a", "not a double"), ("since", "5.1.2026", "not a date")], []]
