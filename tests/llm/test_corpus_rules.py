@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import io
+import math
 import re
 from collections import Counter
 
@@ -57,6 +58,14 @@ def test_rows_with_equal_keys_share_a_shard(spark):
     assert len({(row.doc_id, row.shard) for row in placed}) == len({row.doc_id for row in placed})
 
 
+def test_written_shards_hold_whole_rows(spark, tmp_path):
+    docs = documents(spark)
+    sharding.write_shards(docs, ["a", "b", "c"], str(tmp_path / "shards"))
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    placed = sharding.place(docs, ["a", "b", "c"]).select("row.*", "slot", "shard")
+    assert Counter(map(str, stored.select(placed.columns).collect())) == Counter(map(str, placed.collect()))
+
+
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow", "a.org": "block", "b.org/x": "block"}
 
 
@@ -78,6 +87,19 @@ def test_address_verdicts_match_trying_every_rule(spark):
         assert (row.host, row.path, row.rule, row.verdict) == plain_verdict(urls[row.row.page_id])
 
 
+def plain_targets(words, most=3):
+    """Targets by sharing out what is left until no source is above its limit."""
+    weight = {source: 1 + at % 3 for at, source in enumerate(sorted(words, key=lambda source: (source is None, source or "")))}
+    full = {source for source in words if not words[source]}
+    while True:
+        left = sum(words.values()) - sum(most * words[source] for source in full)
+        level = left / (sum(weight[source] for source in words if source not in full) or 1)
+        above = {source for source in words if source not in full and weight[source] * level > most * words[source]}
+        if not above:
+            return {source: most * words[source] if source in full else weight[source] * level for source in words}
+        full |= above
+
+
 def test_the_mix_meets_its_targets(spark):
     rows = [(n, prose(n, 5 + n * 7 % 200), "a" if n % 3 else ["b", "c", None][n % 9 // 3]) for n in range(900)]
     rows += [(1000, None, "d"), (1001, "one two", "e"), (1002, "one two", "e")]
@@ -85,12 +107,13 @@ def test_the_mix_meets_its_targets(spark):
     sizes = docs.select("doc_id", *mixing.measure())
     plan = mixing.plan_mix(sizes)
     joined = sizes.join(plan, sizes["source"].eqNullSafe(plan["source"])).select(
-        sizes["source"], "size", "target", "words", mixing.copies(sizes["draw"]).alias("copies")).collect()
+        sizes["source"], "size", "target", "words", mixing.copies().alias("copies")).collect()
     assert len(joined) == len(rows) and max(row.copies for row in joined) <= 3
     words = Counter()
     for row in joined:
         words[row.source] += row.size * row.copies
     targets = {row.source: row.target for row in joined}
+    assert targets == pytest.approx(plain_targets({row.source: row.words for row in joined}), abs=1e-3)
     assert abs(sum(targets.values()) - sum(row.size for row in joined)) < 1e-3
     assert targets["d"] == 0 and targets["e"] == 12 and abs(targets["b"] / targets["c"] - 2 / 3) < 1e-6
     off = {source: words[source] - target for source, target in targets.items()}
@@ -101,6 +124,22 @@ def test_the_mix_meets_its_targets(spark):
     assert repeated.count() == sum(row.copies for row in joined)
 
 
+def test_rates_tilt_with_the_length_and_add_up(spark):
+    counts = {("up", 10): 500, ("up", 300): 40, ("up", 20_000): 1, ("down", 10): 500, ("down", 5000): 9, (None, 7): 3}
+    lengths = spark.createDataFrame([(*key, n) for key, n in counts.items()], "source string, size long, n long")
+    words = Counter()
+    for (source, size), n in counts.items():
+        words[source] += size * n
+    targets = {"up": 1.9 * words["up"], "down": 0.2 * words["down"], None: 3.0 * words[None]}
+    rates = mixing.balance(lengths, spark.createDataFrame([(source, words[source], target) for source, target in targets.items()],
+                                                          "source string, words long, target double"), Scratch(spark, "rates"))
+    found = {row.source: row for row in rates.collect()}
+    rate = lambda source, size: min(3, math.exp(found[source].multiplier * size / (size + found[source].mean)))
+    for source, target in targets.items():
+        assert sum(n * size * rate(source, size) for (own, size), n in counts.items() if own == source) == pytest.approx(target, abs=1)
+    assert 1 < rate("up", 10) < rate("up", 300) < rate("up", 20_000) <= 3 and 1 > rate("down", 10) > rate("down", 5000) > 0
+
+
 def test_long_documents_leave_no_gap_in_the_mix(spark):
     # Made-up sizes: sources with one or two documents far longer than all others, each with its own hash order.
     rows = [(f"{order}", 100, order * 1_000_003 + n) for order in range(12) for n in range(2000)]
@@ -108,7 +147,7 @@ def test_long_documents_leave_no_gap_in_the_mix(spark):
     sizes = spark.createDataFrame(rows, "source string, size long, id long").select("source", "size", F.xxhash64("id").alias("draw"))
     plan = mixing.plan_mix(sizes)
     taken = sizes.join(plan, "source").groupBy("source").agg(
-        F.sum(F.col("size") * mixing.copies(F.col("draw"))).alias("taken"), F.first("target").alias("target")).collect()
+        F.sum(F.col("size") * mixing.copies()).alias("taken"), F.first("target").alias("target")).collect()
     assert len(taken) == 12
     assert max(abs(row.taken - row.target) for row in taken) <= 100, taken
 
