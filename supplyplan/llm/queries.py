@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplyplan.llm import (decontamination, exact_duplicates, importance, mixing, near_duplicates, packing, periodic_runs,
                             quality_rules, sharding, token_counts, toxicity, url_rules, web_archive)
@@ -71,11 +72,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     web_archive.write_archives(_read(spark, sf_dir, "pages"), scratch.path("warc"), ARCHIVE_DATE)
     records = scratch.write(web_archive.read_archives(spark, scratch.path("warc"), with_payload=False), "records")
     captures = web_archive.assemble(records).select(
-        F.col("metadata")["page-id"].cast("long").alias("page_id"), "response.*")
+        F.col("metadata")["page-id"].cast("long").alias("page_id"), "response.*", "request", "metadata")
     stored = captures.filter("kind = 'response'").groupBy(F.col("record_id").alias("stored_id")).agg(
         F.max("page_id").alias("stored_page"))
     return captures.join(stored, F.col("refers_to") == F.col("stored_id"), "left").select(
-        "page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), F.col("stored_page").alias("refers_to"))
+        "page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), F.col("stored_page").alias("refers_to"),
+        F.struct("record_id", "url", "headers", "request", "metadata").alias("capture"))
 
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
@@ -96,11 +98,11 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token count of every document, and whether it exceeds the limit."""
-    tokens = token_counts.token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json"))
+    """Token count of every document, whether it exceeds the limit, and how many of its characters fit."""
+    tokens = token_counts.token_budget(F.col("text"), tokenizer_file("byte_bpe_50k.json"), TOKEN_LIMIT)
     return _read(spark, sf_dir, "documents").select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens")
-    ).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("tokens")
+    ).select("doc_id", "n_bytes", "tokens.n_tokens", (F.col("tokens.n_tokens") > TOKEN_LIMIT).alias("over_limit"), "tokens.fitting_chars")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,8 +119,10 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shard of every document."""
-    return sharding.place(_read(spark, sf_dir, "documents").select("doc_id"), SHARDS).select("row.doc_id", "slot", "shard")
+    """All documents as they lie on their shards."""
+    docs, path = _read(spark, sf_dir, "documents"), Scratch(spark, "shards").path("documents")
+    sharding.write_shards(docs, SHARDS, path)
+    return spark.read.schema(StructType(docs.schema.fields).add("slot", "long").add("shard", "string")).parquet(path)
 
 
 def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,8 +137,7 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     sizes = Scratch(spark, "mix-sizes").write(docs.select("doc_id", *mixing.measure()), "sizes")
     plan = mixing.plan_mix(sizes)
     return sizes.join(plan, sizes["source"].eqNullSafe(plan["source"])).select(
-        "doc_id", "size", F.col("words").alias("source_size"), "target",
-        (F.col("size") * mixing.copies(F.col("draw"))).alias("taken"))
+        "doc_id", "size", F.col("words").alias("source_size"), "target", (F.col("size") * mixing.copies()).alias("taken"))
 
 
 def periodic_documents(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks that a shard's rows are dealt out to.
+FILES_PER_SHARD = 2
+
 SLOTS = 65537
 
 
@@ -45,3 +48,13 @@ def place(rows: DataFrame, shards: list[str], key_col: str = "doc_id", slots: in
     placed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), slot)
     return placed.join(F.broadcast(rows.sparkSession.createDataFrame(table, "slot long, shard string")), "slot").select(
         "row", "slot", "shard")
+
+
+def write_shards(rows: DataFrame, shards: list[str], path: str, key_col: str = "doc_id", slots: int = SLOTS) -> None:
+    """Write whole rows to one folder per shard under ``path``, with their ``slot``.
+
+    A shard's rows come from a few tasks each, so it has few files. Rows must not have a column ``slot`` or ``shard``.
+    """
+    placed = place(rows, shards, key_col, slots).select("row.*", "slot", "shard")
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(FILES_PER_SHARD))
+    placed.repartition(len(shards) * FILES_PER_SHARD, "shard", part).write.partitionBy("shard").parquet(path)

@@ -12,6 +12,7 @@ to what stands before the white space in front of it, so counts of pieces add up
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -43,7 +44,7 @@ class PrefixCounter:
         special = [regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
         self._special = regex.compile("|".join(special) or r"(?!)")
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._stems: WordCache[int] = WordCache(lambda stem: self.piece(spell(stem))[-1])
+        self._stems: WordCache[array] = WordCache(lambda stem: array("i", self.piece(spell(stem))))
 
     def _adjoin(self, left: str, right: str) -> bool:
         """Whether the encoding of ``left + right`` is these two tokens."""
@@ -71,8 +72,8 @@ class PrefixCounter:
         """Tokens in a word with the white space in front of it."""
         latin = LATIN_WORD.fullmatch(chunk, 1 if chunk[:1] == " " else 0)
         if latin:
-            return self._stems[chunk[:latin.end(1)]] + len(latin[2])
-        return sum(self._stems[piece] for piece in PIECE.findall(chunk))
+            return self._stems[chunk[:latin.end(1)]][-1] + len(latin[2])
+        return sum(self._stems[piece][-1] for piece in PIECE.findall(chunk))
 
     def total(self, text: str) -> int:
         """Tokens in a whole text; each special token in it counts as one."""
@@ -106,7 +107,7 @@ class PrefixCounter:
             for match in PIECE.finditer(part):
                 tail, tail_before = match[0], before
                 ends = np.cumsum([len(character.encode()) for character in tail])
-                own = self.piece(spell(tail))
+                own = self._stems[tail]
                 for size, end in enumerate(ends, 1):
                     # A cut contraction is no contraction: the apostrophe then stands alone.
                     cut = size < len(tail) and tail[0] == "'" and tail[1].isalpha() and size > 1
@@ -114,31 +115,52 @@ class PrefixCounter:
                 if tail[0] == " " and len(tail) > 1 and match.start() and part[match.start() - 1].isspace():
                     # Cut after its space, the word leaves that space to the white space before it.
                     run = regex.search(r"\s+$", part[:match.start() + 1])[0]
-                    counts[-len(tail)] = counts[-len(tail) - len(run)] + self.piece(spell(run))[-1]
+                    counts[-len(tail)] = counts[-len(tail) - len(run)] + self._stems[run][-1]
                 before += own[-1]
             for size in range(1, len(special)):
-                counts.append(tail_before + sum(self._stems[piece] for piece in PIECE.findall(tail + special[:size])))
+                counts.append(tail_before + sum(self._stems[piece][-1] for piece in PIECE.findall(tail + special[:size])))
             if special:
                 before += 1
                 counts.append(before)
         return np.array(counts, np.int32)
 
+    def fitting(self, text: str, budget: int) -> int:
+        """Characters of the longest prefix of at most ``budget`` tokens, from the counts stored for its words.
+
+        Counts of chunks add up, so only the chunk in which the budget runs out is looked into.
+        """
+        if self._special.search(text):
+            return int(np.flatnonzero(self.prefixes(text) <= budget)[-1])
+        at, left = 0, budget
+        for match in CHUNK.finditer(text):
+            own = self._chunk(match[0])
+            if own > left:
+                return at + int(np.flatnonzero(self.prefixes(match[0]) <= left)[-1])
+            at, left = match.end(), left - own
+        return len(text)
+
 
 @lru_cache(maxsize=2)
 def _counter(tokenizer_json: str) -> PrefixCounter:
     return PrefixCounter(tokenizer_json)
 
 
-def token_count(text: Column, tokenizer_file: str) -> Column:
-    """Tokens in a text column, null counting as empty; no begin, end or padding tokens."""
+def token_budget(text: Column, tokenizer_file: str, budget: int) -> Column:
+    """Struct of ``n_tokens``, the tokens in a text column, and ``fitting_chars``, its longest prefix within ``budget``.
+
+    A null text counts as empty; begin, end and padding tokens don't count.
+    """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def count(texts: pa.Array) -> pa.Array:
         counter = _counter(tokenizer_json)
-        return pa.chunked_array([pa.array(counter.totals(texts.slice(start, SLICE)))
-                                 for start in range(0, len(texts), SLICE)], pa.int64()).combine_chunks()
+        totals = np.concatenate([np.empty(0, np.int64), *[counter.totals(texts.slice(start, SLICE)) for start in range(0, len(texts), SLICE)]])
+        fitting = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+        for row in np.flatnonzero(totals > budget):
+            fitting[row] = counter.fitting(texts[int(row)].as_py(), budget)
+        return pa.StructArray.from_arrays([pa.array(totals), pa.array(fitting)], ["n_tokens", "fitting_chars"])
 
-    return F.arrow_udf(count, "long")(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(count, "n_tokens long, fitting_chars long")(F.coalesce(text, F.lit("")))
 
 
 def prefix_counts(text: Column, tokenizer_file: str) -> Column:

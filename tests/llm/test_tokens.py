@@ -26,9 +26,11 @@ def counter():
 
 
 def test_counts_match_the_tokenizer(spark, byte_tokenizer):
-    docs = documents(spark).select("text", token_counts.token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json")).alias("n"))
-    for row in docs.collect():
+    docs = documents(spark).select("text", token_counts.token_budget(F.col("text"), tokenizer_file("byte_bpe_50k.json"), 100).alias("t")).select("text", "t.*")
+    for row in docs.withColumnRenamed("n_tokens", "n").collect():
         assert row.n == len(byte_tokenizer.encode(row.text or "", add_special_tokens=False).ids), (row.text or "")[:80]
+        fits = lambda size: len(byte_tokenizer.encode((row.text or "")[:size], add_special_tokens=False).ids) <= 100
+        assert fits(row.fitting_chars) and (row.fitting_chars == len(row.text or "") or not fits(row.fitting_chars + 1))
 
 
 @settings(max_examples=150, deadline=None)
@@ -37,6 +39,8 @@ def test_every_prefix_matches_the_tokenizer(counter, byte_tokenizer, text):
     encode = lambda t: len(byte_tokenizer.encode(t, add_special_tokens=False).ids)
     assert counter.prefixes(text).tolist() == [encode(text[:size]) for size in range(len(text) + 1)]
     assert counter.totals(pa.array([text]))[0] == encode(text)
+    for budget in range(len(text)):
+        assert counter.fitting(text, budget) == max(size for size in range(len(text) + 1) if encode(text[:size]) <= budget)
 
 
 def test_truncation_needs_no_encoding(spark, byte_tokenizer):
