@@ -44,7 +44,7 @@ def similar_texts(asked: DataFrame, known: DataFrame, max_share: float) -> DataF
     """
     if not 0 <= max_share <= LARGEST_SHARE:
         raise ValueError(f"a share of edits between 0 and {LARGEST_SHARE:.2f} is needed, not {max_share}")
-    pairs = _pairs(asked.withColumn("side", F.lit(0)).select("text").union(known.select("text")).distinct())
+    pairs = _pairs(asked.union(known).distinct())
     counts = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("texts"))
     ranked = pairs.join(counts, "pair").groupBy("text").agg(F.sort_array(F.collect_list(F.struct("texts", "pair"))).alias("pairs"))
     wanted = (2 * _most_edits(F.char_length("text"), max_share) + 1).cast("int")
