@@ -5,19 +5,18 @@ over the hashes of its word shingles. Documents whose fingerprints differ in
 few bits are linked, and linked documents form a group.
 
 Links are found by a segment-popcount embedding. A fingerprint is mapped to
-the number of bits set in each of 16 segments. Changing one bit moves one of
+the number of bits set in each of 32 segments. Changing one bit moves one of
 these counts by one, so the Manhattan distance between two count vectors is a
-lower bound of the bit distance: all partners of a fingerprint lie in the
-grid cells within the allowed distance of its own. Each fingerprint is sent
-to those cells, every unordered pair of cells is looked at from one side only,
-and candidates are verified on their exact bit distance. Equal fingerprints
+lower bound of the bit distance, and the grid cells of two fingerprints that
+differ in two bits are at most two steps apart. Each fingerprint is therefore
+sent to its own cell and to those one step away, some 49 in all, and partners
+meet half-way; candidates are verified on their exact bit distance. Cells are
+so many that candidates stay rare in a corpus of any size. Equal fingerprints
 are merged first, so copies cost one row however many there are.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement, product
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,7 +27,10 @@ from supplyplan.llm.components import connect
 from supplyplan.llm.scratch import Scratch
 from supplyplan.llm.text import TEXTS_PER_BATCH
 
-SEGMENTS = 16
+SEGMENTS = 32
+#: The lower bit of every two-bit segment, as a signed 64-bit integer.
+LOWER_BITS = 0x5555555555555555
+MOST_BITS = 2
 SEED = 42
 #: One byte per bit of a byte, so that eight counters add up in one 64-bit sum.
 SPREAD = sum(((np.arange(256, dtype=np.uint64) >> np.uint64(bit)) & np.uint64(1)) << np.uint64(8 * bit)
@@ -72,33 +74,45 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return F.arrow_udf(prints, "long")(text)
 
 
-def cell_offsets(max_bits: int) -> list[int]:
-    """Differences between the cell number of a fingerprint and those of its partners' cells.
+def _both_bits(value: Column) -> Column:
+    """The segments of a 64-bit value whose two bits are both set, marked in their lower bit."""
+    return value.bitwiseAND(F.shiftrightunsigned(value, 1)).bitwiseAND(F.lit(LOWER_BITS))
+
+
+def grid_steps() -> list[int]:
+    """What to flip in a cell number to stay (0) or to move one segment's count by one.
+
+    Flipping 01 leads from 0 to 1 and from 2 (binary 10) to no count at all,
+    flipping 11 from 1 to 2 and from 0 to no count; both also lead back. Step
+    2k + 1 and step 2k + 2 belong to segment k.
+    """
+    flips = [flip << 2 * segment for segment in range(SEGMENTS) for flip in (1, 3)]
+    return [0, *(flip - (1 << 64) if flip >> 63 else flip for flip in flips)]
+
+
+def near_pairs(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame:
+    """Pairs ``a``, ``b`` of distinct fingerprints ``fp`` that differ in ``max_bits`` bits or fewer.
 
-    A cell number holds a four-bit count per segment. Of two opposite
-    offsets only the positive one is listed; 0 is its own opposite.
+    ``max_bits`` is at most 2. Every pair comes out once, with ``a`` below ``b``.
     """
-    offsets = {0}
-    for size in range(1, max_bits + 1):
-        for segments in combinations_with_replacement(range(SEGMENTS), size):
-            for signs in product((1, -1), repeat=size):
-                offsets.add(sum(sign << 4 * segment for sign, segment in zip(signs, segments)))
-    return sorted(offset for offset in offsets if offset >= 0)
-
-
-def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Pairs ``a``, ``b`` of distinct fingerprints ``fp`` that differ in ``max_bits`` bits or fewer."""
-    width = 64 // SEGMENTS
-    count = lambda k: F.bit_count(F.shiftrightunsigned("fp", k * width).bitwiseAND(F.lit(2**width - 1)))
-    # Counts run from 0 to 4; the last segment's stays below 8 with any offset of up to 3 bits.
-    cell = sum((F.shiftleft(count(k).cast("long"), 4 * k) for k in range(1, SEGMENTS)), count(0).cast("long"))
-    placed = prints.select(F.col("fp").alias("a"), cell.alias("cell"))
-    offsets = F.array(*[F.lit(offset).cast("long") for offset in cell_offsets(max_bits)])
-    sent = placed.select(F.col("a").alias("b"), "cell", F.explode(offsets).alias("offset")).select(
-        "b", (F.col("cell") + F.col("offset")).alias("cell"), (F.col("offset") == 0).alias("same_cell"))
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (sent.join(placed, "cell").filter(near & (~F.col("same_cell") | (F.col("a") < F.col("b"))))
-            .select("a", "b"))
+    if not 0 <= max_bits <= MOST_BITS:
+        raise ValueError(f"fingerprints are linked at 0 to {MOST_BITS} differing bits, not {max_bits}")
+    odd = F.col("fp").bitwiseXOR(F.shiftrightunsigned("fp", 1)).bitwiseAND(F.lit(LOWER_BITS))
+    counts = odd.bitwiseOR(F.shiftleft(_both_bits(F.col("fp")), 1))
+    sent = (prints.select("fp", counts.alias("counts"))
+            .select("fp", "counts", F.posexplode(F.array(*[F.lit(step).cast("long") for step in grid_steps()])).alias("step", "flip"))
+            .select("fp", F.col("counts").bitwiseXOR(F.col("flip")).alias("cell"), "step")
+            .filter(_both_bits(F.col("cell")) == 0))
+    a, b = sent.alias("a"), sent.alias("b")
+    # Two fingerprints can meet in several cells. Only one counts: b's own cell or, where both have
+    # moved, the one that a reached through the lower segment. If both moved in one segment, they
+    # came from its counts 0 and 2 by different steps; by the same step they share their own cell too.
+    segment = lambda step: F.shiftright(step + 1, 1)
+    step_a, step_b = F.col("a.step"), F.col("b.step")
+    once = (step_b == 0) | ((step_a > 0) & (step_a != step_b) & (segment(step_a) <= segment(step_b)))
+    near = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits
+    return (a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.fp") < F.col("b.fp")) & once & near)
+            .select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")))
 
 
 def near_copy_groups(prints: DataFrame, id_col: str = "doc_id", max_bits: int = 2) -> DataFrame:

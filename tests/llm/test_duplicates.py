@@ -87,6 +87,17 @@ def test_pairs_match_all_comparisons(spark):
     assert len(found) == len(expected) and {frozenset(pair) for pair in found} == expected
 
 
+def test_every_flip_of_two_bits_is_found_once(spark):
+    base = 0x0123456789ABCDEF
+    signed = lambda p: p - (1 << 64) if p >> 63 else p
+    flipped = [signed(base ^ (1 << i | 1 << j)) for i in range(64) for j in range(i, 64)]
+    pairs = near_duplicates.near_pairs(spark.createDataFrame([(p,) for p in [signed(base), *flipped]], "fp long"))
+    found = [pair for pair in map(tuple, pairs.collect()) if signed(base) in pair]
+    assert len(found) == len(flipped) and {p for pair in found for p in pair} == {signed(base), *flipped}
+    with pytest.raises(ValueError):
+        near_duplicates.near_pairs(pairs.select(pairs["a"].alias("fp")), 3)
+
+
 def test_components_of_paths_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(300, 340)] + [(700, 701), (701, 702), (702, 700), (9, 9)]
     roots = {r.node: r.root for r in connect(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "t")).collect()}
