@@ -2,8 +2,8 @@
 
 Windows are partitioned by material (or cluster), so each window partition
 holds at most one row per week of the horizon and the work spreads over all
-executors. The ledger is shuffled by material once; the horizon filter, the
-grid join and the running sums then reuse that partitioning.
+executors. The ledger is shuffled by material once and stored in buckets; the
+grid, the lookups and the running sums then reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -55,21 +55,19 @@ def active_horizon(ledger: DataFrame, as_of: dt.date, weeks: int = DEFAULT_WEEKS
     return inside.withColumn("_moving", moving).filter("_moving").drop("_moving")
 
 
-def densify_weeks(active: DataFrame, weeks_in_horizon: list[int], partitions: int | None = None) -> DataFrame:
+def densify_weeks(active: DataFrame, weeks_in_horizon: list[int]) -> DataFrame:
     """Every active material against every week observed for any material, zero-filled.
 
-    The ledger is hash-partitioned by material (into ``partitions`` when
-    given: an explicit count that adaptive execution keeps, because each
-    ledger row grows into up to one grid row per horizon week after the
-    shuffle, which byte-based coalescing cannot foresee). Each material's
-    weeks (at most one per horizon week) become a small map, its grid row
-    per observed week looks the week up in it, and rows stay partitioned by
-    material for the lookups and windows that follow. The observed weeks are
+    Each material's weeks (at most one per horizon week) become a small map,
+    its grid row per observed week looks the week up in it, and rows stay
+    partitioned by material for the lookups and windows that follow. A ledger
+    bucketed by material is not shuffled at all, and its buckets keep their
+    number: each ledger row grows into up to one grid row per horizon week,
+    which adaptive coalescing by bytes cannot foresee. The observed weeks are
     a broadcast frame of at most one row per horizon week.
     """
     observed = F.broadcast(active.select("year_week").distinct())
-    by_material = active.repartition(partitions, "material") if partitions else active
-    per_material = by_material.groupBy("material").agg(
+    per_material = active.groupBy("material").agg(
         F.map_from_entries(F.collect_list(F.struct("year_week", F.struct("uom", *MEASURES)))).alias("_weeks"))
     grid = (
         per_material.select("material", "_weeks",

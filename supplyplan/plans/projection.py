@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from supplyplan.functions.calendar import fiscal_week_map
 from supplyplan.functions.exprs import as_date
 from supplyplan.operators import flows, master, matching, projection, shortage
-from supplyplan.session import materialize
+from supplyplan.session import materialize, materialize_buckets
 from supplyplan.sources.sinks import write_delimited
 from supplyplan.sources.tables import read_table
 
@@ -125,12 +125,13 @@ def densify_weeks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, pla
                   weeks: int = projection.DEFAULT_WEEKS) -> DataFrame:
     """Zero-filled material by week grid of the horizon."""
     as_of = as_date(as_of)
-    # The active ledger feeds both the material list and the zero-fill join. It is one row per
-    # material and week, far smaller than the MRP extract, so it is written once to the reliable
-    # checkpoint folder instead of scanning and aggregating the extract twice.
-    active = materialize(active_horizon(spark, tables_dir, as_of, plant, weeks), "projection-ledger")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return projection.densify_weeks(active, projection.horizon_weeks(as_of, weeks), partitions)
+    # The active ledger feeds both the material list and the zero-fill. It is one row per material
+    # and week, far smaller than the MRP extract, so it is written once, in buckets by material: the
+    # grid, the lookups of attributes and the running sums that follow all work within a bucket.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ledger = weekly_flow_ledger(spark, tables_dir, as_of, plant).repartition(buckets, "material")
+    active = materialize_buckets(projection.active_horizon(ledger, as_of, weeks), "projection-ledger", "material", buckets)
+    return projection.densify_weeks(active, projection.horizon_weeks(as_of, weeks))
 
 
 def projection_attributes(spark: SparkSession, tables_dir: str, plant: str = DEFAULT_PLANT) -> DataFrame:

@@ -78,3 +78,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{base}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_buckets(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but read back as a table bucketed by ``key``.
+
+    Grouping, windows and joins by ``key`` then need no shuffle of these rows,
+    however often they follow. ``df`` should lie in ``buckets`` partitions by
+    ``key`` already (``repartition(buckets, key)``): each task then writes one
+    file, otherwise one per bucket. The table's catalog entry is removed at
+    once; the frame and its files stay.
+    """
+    spark = df.sparkSession
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{table}"
+    df.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    stored = spark.table(table)
+    stored.schema  # resolves the files and buckets while the entry exists
+    spark.sql(f"DROP TABLE {table}")
+    return stored

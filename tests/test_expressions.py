@@ -136,7 +136,7 @@ def test_zero_filled_grid_and_running_balance_match_a_python_ledger(spark, cells
           decimal.Decimal(q)) for (m, w), q in cells.items()],
         "material string, year_week int, uom string, stock decimal(18,4), demand decimal(18,4), "
         "receipts decimal(18,4), quantity decimal(18,4)")
-    dense = projection.densify_weeks(ledger, weeks, 3)
+    dense = projection.densify_weeks(ledger, weeks)
     enriched = dense.select("*", F.lit(None).cast("decimal(18,4)").alias("unit_price"),
                             F.lit(10.0).alias("max_per_pallet"), F.lit(None).cast("double").alias("median_per_pallet"))
     got = {(r.material, r.year_week): float(r.projected) for r in projection.project_inventory(enriched).collect()}

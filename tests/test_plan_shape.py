@@ -16,6 +16,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from supplyplan.operators import bom
@@ -159,7 +160,6 @@ def test_bom_lines_stay_where_they_are_between_levels(spark, data_dir, without_b
 
 
 def test_unpartitioned_window_is_detected(spark):
-    from pyspark.sql import Window
     df = spark.range(10).withColumn("g", F.col("id") % 2)
     bad = _physical_plan(df.withColumn("r", F.sum("id").over(Window.orderBy("id"))))
     good = _physical_plan(df.withColumn("r", F.sum("id").over(Window.partitionBy("g").orderBy("id"))))
@@ -175,6 +175,14 @@ def test_last_projected_balance_equals_total_quantity(spark, data_dir):
     assert last.filter(F.col("last") != F.col("total")).count() == 0
 
 
+def test_grid_and_running_sums_work_within_the_buckets_of_the_ledger(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    dense = projection.densify_weeks(spark, tables)
+    running = dense.withColumn("r", F.sum("quantity").over(Window.partitionBy("material").orderBy("year_week")))
+    plan = _physical_plan(running)
+    assert "Window" in plan and not re.search(r"Exchange hashpartitioning\(material", plan)
+
+
 def test_enrichment_lookups_do_not_fan_out(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     dense = projection.densify_weeks(spark, tables)
