@@ -35,10 +35,10 @@ def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 
-def _place_pieces(docs: DataFrame, tokens: Column) -> DataFrame:
-    pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEPARATOR_ID)
+def _place_pieces(docs: DataFrame, tokens: Column, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEPARATOR_ID, carry=carry)
     pieces = Scratch(docs.sparkSession, "pieces").write(pieces.select(
-        "doc.doc_id", "start", "length", tokens, "doc_tokens", "task", "task_rank"), "pieces", TEXTS_PER_BATCH)
+        "doc.*", "start", "length", tokens, "doc_tokens", "task", "task_rank"), "pieces", TEXTS_PER_BATCH)
     return packing.assign_sequences(pieces)
 
 
@@ -48,8 +48,12 @@ def pack(docs: DataFrame) -> DataFrame:
 
 
 def pack_tokens(docs: DataFrame) -> DataFrame:
-    """Place in fixed-length sequences, and the token ids themselves, of every piece of ``docs``."""
-    return _place_pieces(docs, F.col("ids"))
+    """Place in fixed-length sequences, and the token ids themselves, of every piece of ``docs``.
+
+    Rows may repeat a document; ``copy_id`` is the same for the pieces of one row only.
+    """
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("copy_id"))
+    return _place_pieces(numbered, F.col("ids"), ("doc_id", "copy_id"))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

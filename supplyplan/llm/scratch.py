@@ -5,12 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.session import ensure_checkpoint_dir
 
 
+#: Where tables written inside ``temporary_tables`` are noted, if there is such a block.
+_noted: ContextVar[list[tuple[Scratch, str]] | None] = ContextVar("noted", default=None)
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -24,6 +27,24 @@ def _batches_of(spark: SparkSession, rows: int | None) -> Iterator[None]:
         spark.conf.set(BATCH_ROWS, before)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove all tables that were written inside the block when it ends.
+
+    Frames made in the block can't be read afterwards, so their result must be written elsewhere by then: by a
+    ``Scratch`` made before the block, whose tables stay.
+    """
+    outer, inside = _noted.get(), []
+    _noted.set(inside)
+    try:
+        yield
+    finally:
+        _noted.set(outer)
+        for scratch, step in inside:
+            if step in scratch._written:
+                scratch.drop(step)
+
+
 class Scratch:
     """Tables that one operator call writes to cut its lineage.
 
@@ -36,9 +57,12 @@ class Scratch:
         self._spark = spark
         self._base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
         self._written: set[str] = set()
+        self._noted_in = _noted.get()
 
     def path(self, step: str) -> str:
         """A path of this object's own that ``drop`` may remove."""
+        if step not in self._written and self._noted_in is not None:
+            self._noted_in.append((self, step))
         self._written.add(step)
         return f"{self._base}/{step}"
 

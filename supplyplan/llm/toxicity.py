@@ -29,6 +29,8 @@ CHUNK = 2048
 FIT_SLICE = 100
 #: Largest number of labelled documents the classifier is fitted to.
 TRAINING_DOCUMENTS = 4000
+#: Size in bytes of the longest document it is fitted to; with the number above, this bounds what the fit holds.
+LONGEST_TRAINED = 200_000
 
 #: Lower-cased byte for letters and digits, 0 for whatever separates words.
 LETTERS = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 0 for b in range(256)], np.uint8)
@@ -230,15 +232,16 @@ def _logistic(x: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float
 
 
 def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id", label_col: str = "toxic",
-          most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+          most: int = TRAINING_DOCUMENTS, longest: int = LONGEST_TRAINED) -> ToxicityModel:
     """The classifier for at most ``most`` of the labelled documents, chosen by a hash of their ids.
 
-    Rows without an id or label are left out; an id with several labels is
-    toxic if one of them says so.
+    Rows without an id or label and texts of more than ``longest`` bytes are
+    left out; an id with several labels is toxic if one of them says so.
     """
     known = labels.groupBy(F.col(f"`{id_col}`").alias("id")).agg(F.max(f"`{label_col}`").alias("label")).filter(
         "id is not null and label is not null").orderBy(F.xxhash64("id"), "id").limit(most)
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).join(F.broadcast(known), "id")
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).filter(
+        F.coalesce(F.octet_length("text"), F.lit(0)) <= longest).join(F.broadcast(known), "id")
     rows = sorted(texts.groupBy("id").agg(F.max("text").alias("text"), F.max("label").alias("label")).collect())
     return fit([row["text"] for row in rows], np.array([row["label"] for row in rows], np.int64))
 

@@ -7,14 +7,16 @@ of a capture find each other again, in whatever archive and order they lie.
 
 Records are text, so Spark's own text writer produces the archives on any
 file system: the two line breaks that end a record are the line separator.
+Archives are read the same way, as the pieces between double line breaks, which
+are put together again in their order. So no archive is held whole, however
+large it is.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +28,9 @@ END = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads below this size are stored again rather than referred to.
 LEAST_SHARED_BYTES = 1000
+#: An archive is read by one task, so large ones would leave others idle.
 RECORDS_PER_FILE = 6000
+BATCH_ROWS, BATCH_BYTES = 5000, 16_000_000
 RECORD = ("kind string, record_id string, concurrent_to string, refers_to string, url string, payload_digest string, "
           "payload_bytes long, payload binary, fields map<string,string>")
 
@@ -97,6 +101,27 @@ def _fields(lines: Iterator[bytes]) -> dict[str, str]:
     return found
 
 
+class Rejoined(io.RawIOBase):
+    """The byte stream that was split at double line breaks into ``pieces``."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._parts = (part for piece in pieces for part in (piece, END.encode() * 2))
+        self._left = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into: memoryview) -> int:
+        while not self._left:
+            part = next(self._parts, None)
+            if part is None:
+                return 0
+            self._left = memoryview(part)
+        size = min(len(into), len(self._left))
+        into[:size], self._left = self._left[:size], self._left[size:]
+        return size
+
+
 def parse_archive(archive: io.BufferedIOBase, with_payload: bool = True) -> Iterator[dict]:
     """Records of one uncompressed archive, found by their declared lengths."""
     while version := archive.readline():
@@ -129,26 +154,26 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
 
     ``payload_digest`` (hex SHA-1) and ``payload_bytes`` are measured on the
     payload of a response; a revisit states those of the payload it refers to.
+    A single record must fit into memory, an archive need not.
     """
     names = [part.split()[0] for part in RECORD.split(", ")]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(name, pa.int64() if name == "payload_bytes" else pa.binary() if name == "payload"
                              else pa.map_(pa.string(), pa.string()) if name == "fields" else pa.string()) for name in names])
-        for batch in batches:
-            for content in batch["content"]:
-                rows, size = [], 0
-                with gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer())) as archive:
-                    for record in parse_archive(archive, with_payload):
-                        rows.append({name: record.get(name) for name in names} | {
-                            "fields": list((record.get("fields") or {}).items())})
-                        size += len(record.get("payload") or b"")
-                        if len(rows) == 5000 or size > 16_000_000:
-                            yield pa.RecordBatch.from_pylist(rows, schema)
-                            rows, size = [], 0
+        rows, size = [], 0
+        archives = io.BufferedReader(Rejoined(piece.as_py() for batch in batches for piece in batch["piece"]))
+        for record in parse_archive(archives, with_payload):
+            rows.append({name: record.get(name) for name in names} | {"fields": list((record.get("fields") or {}).items())})
+            size += len(record.get("payload") or b"")
+            if len(rows) == BATCH_ROWS or size > BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
+    # Compressed archives are not split, so a task has the pieces of whole archives, one archive after the other.
+    pieces = spark.read.option("lineSep", END * 2).text(path)
+    return pieces.select(F.col("value").cast("binary").alias("piece")).mapInArrow(parse, RECORD)
 
 
 def assemble(records: DataFrame) -> DataFrame:

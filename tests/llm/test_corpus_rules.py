@@ -1,7 +1,7 @@
-import gzip
 import hashlib
 import io
 import math
+import random
 import re
 from collections import Counter
 
@@ -178,9 +178,27 @@ def test_captures_survive_the_round_trip(spark):
             assert bytes(response.payload) == text.encode()
 
 
+def test_line_breaks_of_every_kind_survive_in_many_archives(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "RECORDS_PER_FILE", 7)
+    draw = random.Random(3)
+    html = ["".join(draw.choice(["\r", "\n", "\r\n", "\r\n\r\n", "é", "word"]) for _ in range(size))
+            for size in [*range(60), 40_000, 300_000]]
+    scratch = Scratch(spark, "test-breaks")
+    pages = spark.createDataFrame([(at, "http://h/", text) for at, text in enumerate(html)], "page_id long, url string, html string")
+    web_archive.write_archives(pages, scratch.path("w"), "2026-01-01T00:00:00Z")
+    captures = web_archive.assemble(scratch.write(web_archive.read_archives(spark, scratch.path("w")), "records")).collect()
+    assert {int(c.metadata["page-id"]): bytes(c.response.payload).decode() for c in captures} == dict(enumerate(html))
+
+
+def test_no_pages_give_no_records(spark):
+    scratch = Scratch(spark, "test-no-pages")
+    web_archive.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch.path("w"), "2026-01-01T00:00:00Z")
+    assert web_archive.read_archives(spark, scratch.path("w")).count() == 0
+
+
 def test_broken_archive_is_reported():
     with pytest.raises(ValueError, match="not a WARC record"):
-        list(web_archive.parse_archive(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(b"junk\r\n")))))
+        list(web_archive.parse_archive(io.BytesIO(b"junk\r\n")))
 
 
 def test_toxic_texts_are_told_apart(monkeypatch):
@@ -207,5 +225,6 @@ def test_training_on_odd_rows(spark):
     model = toxicity.train(documents(spark), labels)
     docs = documents(spark)
     assert docs.select(toxicity.toxicity(docs["text"], model).alias("p")).filter("p between 0 and 1").count() == docs.count()
+    assert toxicity.train(docs, labels, longest=0).of_word.shape == model.of_word.shape
     empty = toxicity.train(documents(spark, []), labels)
     assert empty.probabilities(iter(["a"]))[0] < 0.01
