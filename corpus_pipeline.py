@@ -3,7 +3,8 @@
 Run it with ``run(spark, folder)``; the folder holds the tables ``documents``
 and ``labels``, and ``spark.checkpoint.dir`` names a folder all executors
 share. Every stage's result is written there before the next one starts, so a
-lost executor costs no finished stage.
+lost executor costs no finished stage. What a stage and its operators wrote is
+removed when no later stage reads it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyplan.llm import exact_duplicates, mixing, near_duplicates, queries, toxicity
-from supplyplan.llm.scratch import Scratch
+from supplyplan.llm.scratch import Scratch, temporary_tables
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +48,13 @@ STAGES = [("toxicity", without_toxic), ("exact copies", without_copies), ("near
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in turn over the documents of a folder."""
-    scratch = Scratch(spark, "corpus")
+    scratch, before = Scratch(spark, "corpus"), None
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = scratch.write(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        step = name.replace(" ", "-")
+        with temporary_tables():
+            docs = scratch.write(stage(spark, docs, sf_dir), step)
+        if before:
+            scratch.drop(before)
+        before = step
     return docs
