@@ -30,6 +30,8 @@ NO_EXPLODE = "N"
 FIXED_QUANTITY = "X"
 # Most order rows one task generates for a single requirement.
 ORDER_CHUNK = 10_000
+# BOM lines of one parent that stay together; more are dealt out in parts.
+LINES_PER_PART = 100_000
 
 LINE_COLUMNS = ["material", "component", "component_desc", "base_quantity", "quantity", "fixed_indicator", "scrap_pct"]
 TOP_LEVEL_COLUMNS = ["plan_kind", "material", "description", "volume", "lot_size", "explode"]
@@ -132,25 +134,40 @@ def component_requirements(parents: DataFrame, bom: DataFrame, carry: Sequence[s
     A line's requirement is linear in the parent's volume (or order count),
     so parent rows are first summed per material (and ``carry`` keys): a
     material planned in many rows meets its BOM lines once, not once per row.
+    Lines and parents that both name a ``part`` meet within it.
     """
-    lines = bom.select(*LINE_COLUMNS)
-    per_parent = parents.groupBy("material", *carry).agg(
+    keys = ["material", "part"] if "part" in bom.columns else ["material"]
+    lines = bom.select(*LINE_COLUMNS, *keys[1:])
+    per_parent = parents.groupBy(*keys, *carry).agg(
         F.sum(to_double(F.col("volume"))).alias("volume"), F.sum(to_double(F.col("orders"))).alias("orders"))
-    joined = per_parent.join(lines, "material", "inner")
+    joined = per_parent.join(lines, keys, "inner")
     per_line = line_requirement(to_double(F.col("volume")), F.col("orders"))
     return (joined.groupBy("component", "component_desc", *carry)
             .agg(F.coalesce(F.sum(per_line), F.lit(0.0)).alias("requirement")))
 
 
 def bom_parents(bom: DataFrame) -> DataFrame:
-    """Materials that have BOM lines, flagged ``has_bom``."""
-    return bom.select(F.col("material").alias("component")).distinct().withColumn("has_bom", F.lit(True))
+    """Materials that have BOM lines, and in how many ``parts`` these are dealt out."""
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(LINES_PER_PART)).cast("int")
+    return bom.groupBy(F.col("material").alias("component")).agg(parts.alias("parts"))
 
 
-def lines_by_parent(bom: DataFrame) -> DataFrame:
-    """BOM lines dealt out by parent and persisted; joins on ``material`` leave them where they are."""
+def lines_by_parent(bom: DataFrame, with_bom: DataFrame) -> DataFrame:
+    """BOM lines dealt out by parent and ``part`` and persisted; joins on both leave them where they are.
+
+    ``with_bom`` holds the parts of every parent (:func:`bom_parents`), so
+    that no task gets all lines of a parent with very many.
+    """
     partitions = int(bom.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return bom.select(*LINE_COLUMNS).repartition(partitions, "material").persist(StorageLevel.MEMORY_AND_DISK)
+    large = with_bom.filter("parts > 1").withColumnRenamed("component", "material")
+    part = F.coalesce(F.pmod(F.xxhash64(*LINE_COLUMNS), F.col("parts")).cast("int"), F.lit(0))
+    dealt = bom.select(*LINE_COLUMNS).join(large, "material", "left").select(*LINE_COLUMNS, part.alias("part"))
+    return dealt.repartition(partitions, "material", "part").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def in_parts(parents: DataFrame) -> DataFrame:
+    """Parents once for each of their ``parts``, to meet their BOM lines there."""
+    return parents.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
 
 def explode_levels(top: DataFrame, bom: DataFrame, lot_sizes: DataFrame,
@@ -163,30 +180,31 @@ def explode_levels(top: DataFrame, bom: DataFrame, lot_sizes: DataFrame,
     volume (null as 0). ``carry`` names seed columns kept apart through the
     levels. Each level is computed once into the reliable checkpoint folder
     (its non-leaf count observed on the same write), so the plan of level n
-    does not hold the n earlier joins. BOM lines are dealt out by parent and
-    kept for all levels, so that only a level's parents move to them. Raises
+    does not hold the n earlier joins. BOM lines are dealt out by parent, those
+    of a large one in parts, and kept for all levels, so that only a level's
+    parents move to them. Raises
     :class:`BomDepthExceeded` when level ``max_depth`` still has non-leaves.
     """
-    lines = lines_by_parent(bom)
+    with_bom = materialize(bom_parents(bom), "bom-parents")
+    lines = lines_by_parent(bom, with_bom)
     try:
-        return _explode_levels(top, lines, lot_sizes, max_depth, carry)
+        return _explode_levels(top, lines, with_bom, lot_sizes, max_depth, carry)
     finally:
         lines.unpersist()
 
 
-def _explode_levels(top: DataFrame, bom: DataFrame, lot_sizes: DataFrame, max_depth: int,
+def _explode_levels(top: DataFrame, bom: DataFrame, with_bom: DataFrame, lot_sizes: DataFrame, max_depth: int,
                     carry: Sequence[str]) -> DataFrame:
-    seed = lot_sized(exploding(top))
-    parents = seed.select("material", "volume", "orders", *carry)
-    # Both lookups are the same at every level: computed once, not once per level.
-    has_bom = materialize(bom_parents(bom), "bom-parents")
+    seed = lot_sized(exploding(top)).join(with_bom.withColumnRenamed("component", "material"), "material")
+    parents = seed.select("material", "volume", "orders", "parts", *carry)
+    # Like the parents, this lookup is the same at every level: computed once, not once per level.
     lots = materialize(lot_sizes.select(F.col("material").alias("component"), F.col("plant_lot_size")),
                        "bom-lot-sizes")
     levels: list[DataFrame] = []
     for level in range(1, max_depth + 1):
-        req = component_requirements(parents, bom, carry)
-        req = req.join(has_bom, "component", "left").join(lots, "component", "left")
-        is_leaf = F.col("has_bom").isNull()
+        req = component_requirements(in_parts(parents), bom, carry)
+        req = req.join(with_bom, "component", "left").join(lots, "component", "left")
+        is_leaf = F.col("parts").isNull()
         orders = order_count(F.col("component"), F.col("requirement"), F.col("plant_lot_size"))
         observed = Observation(f"bom-level-{level}")
         rows = req.select(
@@ -194,17 +212,17 @@ def _explode_levels(top: DataFrame, bom: DataFrame, lot_sizes: DataFrame, max_de
             F.when(is_leaf, F.lit(None).cast("double")).otherwise(orders).alias("orders"),
             F.when(is_leaf, F.lit(None).cast("double"))
             .otherwise(to_double(F.col("plant_lot_size")) * orders).alias("lot_sized_volume"),
-            *carry,
+            "parts", *carry,
         ).observe(observed, F.count(F.when(~F.col("is_leaf"), 1)).alias("non_leaves"))
         rows = materialize(rows, f"bom-level-{level}")
-        levels.append(rows)
+        levels.append(rows.drop("parts"))
         if observed.get["non_leaves"] == 0:
             break
         non_leaves = rows.filter(~F.col("is_leaf"))
         parents = non_leaves.select(
             F.col("component").alias("material"),
             F.coalesce(F.col("lot_sized_volume"), F.lit(0.0)).alias("volume"),
-            "orders", *carry,
+            "orders", "parts", *carry,
         )
     else:
         remaining = [r[0] for r in parents.select("material").distinct().orderBy("material").collect()]

@@ -52,6 +52,23 @@ def test_explosion_rounds_each_level_before_the_next(spark):
     assert r1.requirement == pytest.approx(63.75) and r1.is_leaf
 
 
+def test_lines_of_a_large_parent_are_dealt_out_in_parts(spark, monkeypatch):
+    top = _top(spark, [("pack", "F1", "packed", 250, 100, "Y"), ("pack", "F2", "packed", 10, 5, "Y")])
+    rows = [("F1", f"P{n}", "pack", 1, n, "X" if n % 3 == 0 else None, None) for n in range(1, 60)]
+    table = _bom(spark, [*rows, *rows[:5], ("F1", "H1", "bulk", 1, 2, None, None), ("F2", "H1", "bulk", 1, 1, None, None),
+                         *[("H1", f"R{n}", "raw", 10, n, None, 5) for n in range(1, 9)]])
+    lots = spark.createDataFrame([("H1", _d(300))], LOT_SCHEMA)
+    explode = lambda: sorted(bom.explode_bom(top, table, lots).collect(), key=lambda r: (r.level, r.component))
+    whole = explode()
+    monkeypatch.setattr(bom, "LINES_PER_PART", 6)
+    parts = {r.component: r.parts for r in bom.bom_parents(table).collect()}
+    assert parts == {"F1": 11, "F2": 1, "H1": 2}
+    lines = bom.lines_by_parent(table, bom.bom_parents(table))
+    assert lines.count() == table.count() and lines.filter("material = 'F1'").select("part").distinct().count() > 5
+    lines.unpersist()
+    assert len(whole) == 68 and explode() == whole
+
+
 def test_explosion_fails_past_max_depth_naming_open_materials(spark):
     top = _top(spark, [("pack", "H1", "loop", 10, 1, "Y")])
     lines = _bom(spark, [("H1", "H2", "x", 1, 1, None, None), ("H2", "H1", "y", 1, 1, None, None)])

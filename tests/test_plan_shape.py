@@ -148,11 +148,13 @@ def test_only_mrp_rows_with_an_order_are_shuffled_to_it(spark, data_dir, without
 
 def test_bom_lines_stay_where_they_are_between_levels(spark, data_dir, without_broadcasts):
     tables = os.path.join(data_dir, "sf0.001")
-    lines = bom.lines_by_parent(spark.read.parquet(os.path.join(tables, "bom_lines.parquet")))
+    table = spark.read.parquet(os.path.join(tables, "bom_lines.parquet"))
+    with_bom = bom.bom_parents(table)
+    lines = bom.lines_by_parent(table, with_bom)
     lines.count()
     try:
-        parents = budget.lot_size_orders(spark, tables).select("material", "volume", "orders")
-        plan = _physical_plan(bom.component_requirements(parents, lines))
+        parents = budget.lot_size_orders(spark, tables).select("material", "volume", "orders").withColumn("parts", F.lit(1))
+        plan = _physical_plan(bom.component_requirements(bom.in_parts(parents), lines))
     finally:
         lines.unpersist()
     moved, kept = _join_inputs(plan, "SortMergeJoin")
