@@ -1,4 +1,4 @@
-"""Hand-worked rows of the ledger's feeds, the order book, the valuation's parts and the budget's seed.
+"""Hand-worked rows of the ledger's feeds, the order book, the valuation's parts, the budget's seed and the capacity models.
 
 All keys, dates and amounts are made up for the tests.
 """
@@ -7,7 +7,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
-from supplyplan.operators import bom, flows, orders, projection, valuation
+from supplyplan.operators import bom, capacity, flows, formulation, orders, projection, valuation
 from supplyplan.sources.tables import SCHEMAS
 
 AS_OF = dt.date(2026, 1, 5)  # Monday of ISO week 2
@@ -209,3 +209,22 @@ def test_top_level_volumes(spark):
         {"material": "F1", "plant": "PL01", "lot_size": 70}, {"material": "H2", "plant": "PL02", "lot_size": 80}])
     found = Counter((r.plan_kind, r.material, r.volume, r.lot_size) for r in bom.top_level_volumes(plans, plants).collect())
     assert found == {("pack", "F1", 10, 5): 1, ("pack", "F1", 10, None): 1, ("semi", "H1", -2, 300): 2, ("stock_build", "H2", 3, None): 1}
+
+
+def test_capacity_reports_side_by_side(spark):
+    columns = "material string, resource string, mach_hours double, lab_hours double, unique_volume_plac double"
+    plan = spark.createDataFrame([("F1", "L1", 1.0, 2.0, 10.0), ("F1", "L1", 2.0, None, 0.0), ("F2", None, 5.0, 5.0, 5.0)], columns)
+    finance = spark.createDataFrame([("F1", "L1", 7.0, 1.0, 10.0), ("F3", "L1", 4.0, None, None)], columns)
+    found = {(r[0], r[1]): tuple(r[2:]) for r in capacity.capacity_reconciliation(plan, finance).collect()}
+    assert found == {("F1", "L1"): ("both", 3, 7, 4, 2, 1, -1, 10, 10, 0), ("F2", None): ("plan", 5, 0, -5, 5, 0, -5, 5, 0, -5),
+                     ("F3", "L1"): ("finance", 0, 4, 4, 0, 0, 0, 0, 0, 0)}
+
+
+def test_products_missing_from_the_formulation_model(spark):
+    model = spark.createDataFrame([("PC", "F1", "A", 3), ("PC", "F2", "B", 4), ("PC", "F3", None, 5), ("PC", "F3", None, 6)],
+                                  "profit_centre string, material string, label string, batches long")
+    occupancy = spark.createDataFrame([("PC", "F1", "A", 2, 1.5), ("PC", "F1", "A", 1, 1.5), ("PC", "F2", "B", 4, None), ("PC", "F3", None, 5, None)],
+                                      "profit_centre string, material string, label string, allocated_batches long, fixed_hours double")
+    found = {tuple(r) for r in formulation.model_coverage(model, occupancy).collect()}
+    assert found == {("volumes", None, None, None, 4, 18), ("labelled", None, None, None, 2, 7), ("routed", None, None, None, 2, 3),
+                     ("missing", "PC", "F3", "no_label", None, None), ("missing", "PC", "F2", "no_routing", None, None)}
