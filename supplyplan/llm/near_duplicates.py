@@ -111,7 +111,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame:
     step_a, step_b = F.col("a.step"), F.col("b.step")
     once = (step_b == 0) | ((step_a > 0) & (step_a != step_b) & (segment(step_a) <= segment(step_b)))
     near = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits
-    return (a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.fp") < F.col("b.fp")) & once & near)
+    # Spark judges a table by its size before the cells are added, and would send some 49 rows a fingerprint to every executor.
+    return (a.join(b.hint("merge"), (F.col("a.cell") == F.col("b.cell")) & (F.col("a.fp") < F.col("b.fp")) & once & near)
             .select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")))
 
 
@@ -127,11 +128,11 @@ def near_copy_groups(prints: DataFrame, id_col: str = "doc_id", max_bits: int =
     scratch = Scratch(prints.sparkSession, "near-copies")
     nodes = scratch.write(prints.groupBy("fp").agg(F.min(id_col).alias("first_id")), "nodes")
     roots = connect(near_pairs(nodes, max_bits), scratch)
-    rooted = scratch.write(nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+    rooted = scratch.write(nodes.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
                            .select("fp", "first_id", F.coalesce("root", "fp").alias("root")), "roots")
     smallest = F.struct(F.col("first_id").isNull().alias("no_id"), F.col("first_id").alias("id"), "fp")
     groups = rooted.groupBy("root").agg(F.min(smallest).alias("first"))
-    return rooted.join(groups, "root").select(
+    return rooted.join(groups.hint("merge"), "root").select(
         "fp", F.col("first.id").alias("group_id"), F.col("first.fp").alias("group_fp"))
 
 

@@ -66,7 +66,7 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _read(spark, sf_dir, "documents").select("doc_id", near_duplicates.fingerprint(F.col("text")).alias("fp"))
     docs = Scratch(spark, "fingerprints").write(docs, "documents", TEXTS_PER_BATCH)
     groups = near_duplicates.near_copy_groups(docs)
-    return docs.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+    return docs.join(groups.hint("merge"), "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                                           F.col("group_id").alias("component_id"))
 
 

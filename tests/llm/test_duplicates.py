@@ -98,6 +98,13 @@ def test_every_flip_of_two_bits_is_found_once(spark):
         near_duplicates.near_pairs(pairs.select(pairs["a"].alias("fp")), 3)
 
 
+def test_cells_of_fingerprints_are_not_sent_to_every_executor(spark):
+    prints = Scratch(spark, "t").write(spark.createDataFrame([(1, 5), (3, 6), (1 << 40, 7)], "id long, fp long"), "prints")
+    for frame in (near_duplicates.near_pairs(prints), near_duplicates.near_copy_groups(prints, "id")):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_paths_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(300, 340)] + [(700, 701), (701, 702), (702, 700), (9, 9)]
     roots = {r.node: r.root for r in connect(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "t")).collect()}
