@@ -151,7 +151,7 @@ def drop_near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc
     groups = near_copy_groups(marked.select(own_id.alias("id"), "fp"), "id", max_bits)
     first = groups.filter("fp = group_fp").select("fp", "group_id")
     sized = scratch.write(marked.groupBy("fp", own_id.alias("id")).agg(F.count(F.lit(1)).alias("rows"))
-                          .join(first, "fp").filter("id <=> group_id").select("fp", "group_id", "rows"), "first")
+                          .join(first.hint("merge"), "fp").filter("id <=> group_id").select("fp", "group_id", "rows"), "first")
     kept = marked.join(sized.hint("merge"), (marked["fp"] == sized["fp"]) & own_id.eqNullSafe(F.col("group_id"))).select(
         "row", sized["fp"].alias("fp"), "rows")
     one = kept.filter("rows > 1").groupBy("fp").agg(F.first("row").alias("row"))
