@@ -7,6 +7,8 @@ plan lines there are, and years are levelled side by side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,48 +21,73 @@ SAME = 1e-12
 
 
 def level(batches: np.ndarray, hours: np.ndarray, capacity: np.ndarray, is_open: np.ndarray) -> np.ndarray:
-    """``batches`` (labels by booths) after levelling; ``hours`` are per batch, ``capacity`` per booth and year.
+    """``batches`` (labels by booths) after levelling; ``hours`` are per batch, ``capacity`` per booth and year."""
+    label, booth = np.indices(batches.shape).reshape(2, -1)
+    return level_cells(label, booth, batches.ravel(), hours[label], capacity[booth], is_open.ravel()).reshape(batches.shape)
+
+
+def level_cells(label: np.ndarray, booth: np.ndarray, batches: np.ndarray, hours: np.ndarray, capacity: np.ndarray,
+                is_open: np.ndarray) -> np.ndarray:
+    """``batches`` of label and booth numbers after levelling; ``hours`` are per batch, ``capacity`` per booth and year.
 
-    The fullest booth above its hours gives batches to the open booth that is left with the lowest load, as long as
-    that load stays below its own. Every move makes the higher of two loads lower, so the moves come to an end.
+    A booth above its hours gives batches to the open booth that is left with the lowest load, as long as that load
+    stays below its own. Every move makes the higher of two loads lower, so the moves come to an end. A booth is only
+    compared with those open to its labels, and the fullest come first.
     """
-    batches, per_booth = batches.copy(), np.where(capacity > 0, capacity, np.inf)
-    share = np.nan_to_num(hours)[:, None] / per_booth
-    movable = (np.nan_to_num(hours) > 0)[:, None] & (batches >= 0) & (capacity > 0) & is_open
-    while True:
-        load = (batches * share).sum(axis=0)
-        for booth in np.argsort(-load):
-            if load[booth] <= 1:
-                return batches
-            gives = movable[:, booth] & (batches[:, booth] > 0)
-            after = np.where(gives[:, None] & movable, load + share, np.inf)
-            after[:, booth] = np.inf
-            label, to = np.unravel_index(np.argmin(after), after.shape)
-            if after[label, to] < load[booth] - SAME:
+    batches, hours = batches.copy(), np.nan_to_num(hours)
+    share = np.where(capacity > 0, hours / np.where(capacity > 0, capacity, 1), 0)
+    cells = np.flatnonzero((hours > 0) & (batches >= 0) & (capacity > 0) & is_open)
+    of_label, of_booth = _members(label, cells), _members(booth, cells)
+    moved = True
+    while moved:
+        moved, load = False, np.bincount(booth, batches * share)
+        for full in np.argsort(-load):
+            if load[full] <= 1:
                 break
-        else:
-            return batches
-        out, into = share[label, booth], share[label, to]
-        until_even = np.ceil((load[booth] - load[to] - into) / (out + into) - SAME)
-        most = max(1, min(batches[label, booth], np.ceil((load[booth] - 1) / out), until_even))
-        batches[label, booth] -= int(most)
-        batches[label, to] += int(most)
+            moved |= _relieve(full, load, batches, share, booth, *_exchanges(of_booth(full), label, of_label))
+    return batches
+
+
+def _members(group: np.ndarray, cells: np.ndarray) -> Callable[[int], np.ndarray]:
+    """Which of ``cells`` belong to a group."""
+    ordered = cells[np.argsort(group[cells], kind="stable")]
+    ends = np.searchsorted(group[ordered], np.arange(group.max(initial=-1) + 2))
+    return lambda number: ordered[ends[number]:ends[number + 1]]
+
+
+def _exchanges(own: np.ndarray, label: np.ndarray, of_label: Callable[[int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of a booth beside each cell of the same label, its own included."""
+    others = [of_label(number) for number in label[own]]
+    return np.repeat(own, [len(other) for other in others]), np.concatenate([own[:0], *others])
+
+
+def _relieve(full: int, load: np.ndarray, batches: np.ndarray, share: np.ndarray, booth: np.ndarray, gives: np.ndarray,
+             takes: np.ndarray) -> bool:
+    """Move batches from cells ``gives`` of a full booth to ``takes`` while that helps; whether any moved."""
+    gives, takes = gives[gives != takes], takes[gives != takes]
+    moved = False
+    while load[full] > 1 and len(gives):
+        after = np.where(batches[gives] > 0, load[booth[takes]] + share[takes], np.inf)
+        best = np.argmin(after)
+        if not after[best] < load[full] - SAME:
+            break
+        give, take = gives[best], takes[best]
+        until_even = np.ceil((load[full] - after[best]) / (share[give] + share[take]) - SAME)
+        most = int(max(1, min(batches[give], np.ceil((load[full] - 1) / share[give]), until_even)))
+        batches[give] -= most
+        batches[take] += most
+        load[full] -= most * share[give]
+        load[booth[take]] += most * share[take]
+        moved = True
+    return moved
 
 
 def _level_year(cells: pd.DataFrame) -> pd.DataFrame:
-    label, labels = pd.factorize(cells["label"])
-    booth, booths = pd.factorize(cells["booth"])
-    table = lambda column, fill, kind: _spread(cells[column].to_numpy(), label, booth, (len(labels), len(booths)), fill, kind)
-    hours, capacity = np.full(len(labels), np.nan), np.full(len(booths), np.nan)
-    hours[label], capacity[booth] = cells["batch_hours"], cells["hours_per_year"]
-    found = level(table("planned_batches", 0, np.int64), hours, np.nan_to_num(capacity), table("is_open", False, bool))
-    return cells[["year", "label", "booth", "planned_batches"]].assign(levelled_batches=found[label, booth])
-
-
-def _spread(values: np.ndarray, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int], fill, kind) -> np.ndarray:
-    spread = np.full(shape, fill, kind)
-    spread[rows, columns] = values
-    return spread
+    number = lambda column: pd.factorize(cells[column])[0]
+    value = lambda column: cells[column].to_numpy(float, na_value=np.nan)
+    found = level_cells(number("label"), number("booth"), cells["planned_batches"].to_numpy(), value("batch_hours"),
+                        np.nan_to_num(value("hours_per_year")), cells["is_open"].to_numpy(bool))
+    return cells[["year", "label", "booth", "planned_batches"]].assign(levelled_batches=found)
 
 
 def booth_levelling(allocated: DataFrame, share_cells: DataFrame, label_hours: DataFrame, booth_hours: DataFrame) -> DataFrame:

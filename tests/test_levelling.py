@@ -31,6 +31,20 @@ def test_laws_hold_for_random_years(seed):
                 assert other == booth or after[other] + hours[label] / capacity[other] >= after[booth] - 1e-9
 
 
+def test_laws_hold_for_a_year_of_many_labels_and_booths():
+    draw = np.random.default_rng(7)
+    labels, booths, each = 3000, 400, 5
+    label, booth = np.repeat(np.arange(labels), each), np.concatenate([draw.choice(booths, each, replace=False) for _ in range(labels)])
+    planned, hours, capacity = draw.integers(0, 200, labels * each), draw.uniform(5, 30, labels)[label], draw.integers(20000, 200000, booths)[booth]
+    levelled = levelling.level_cells(label, booth, planned, hours, capacity, np.ones(labels * each, bool))
+    assert (np.bincount(label, levelled) == np.bincount(label, planned)).all() and (levelled >= 0).all() and (levelled != planned).any()
+    load = np.bincount(booth, levelled * hours / capacity)
+    lowest = (load[booth] + hours / capacity).reshape(labels, each)
+    for at in np.flatnonzero((load[booth] > 1) & (levelled > 0)):
+        others = np.delete(lowest[label[at]], at % each)
+        assert others.min() >= load[booth[at]] - 1e-9
+
+
 def test_batches_move_to_a_validated_booth(spark):
     allocated = spark.createDataFrame([(2026, "L", "B1", 90), (2026, "L", "B1", 30), (2027, "L", "B1", 50), (2026, "M", "B1", 5),
                                        (2026, None, None, 7)], "year int, label string, booth string, allocated_batches long")
