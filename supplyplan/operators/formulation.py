@@ -276,12 +276,15 @@ def occupancy_crosstab(summary: DataFrame, measure: str = "occupancy_pct",
     """
     detail = summary.filter(F.col("label").isNotNull())
     grouped = detail.groupBy("scenario", "booth", "year")
-    wide = (grouped.pivot("label", list(labels)) if labels is not None else grouped.pivot("label")).agg(F.sum(measure))
+    if labels is None:  # named to pivot, since it finds no more than ``spark.sql.pivotMaxValues`` by itself
+        labels = [row.label for row in detail.select("label").distinct().sort("label").collect()]
+    wide = grouped.pivot("label", list(labels)).agg(F.sum(measure))
     label_columns = [c for c in wide.columns if c not in ("scenario", "booth", "year")]
-    zero = F.lit(0).cast(dict(summary.dtypes)[measure])
-    filled = wide.select("scenario", "booth", "year",
-                         *[F.coalesce(F.col(f"`{c}`"), zero).alias(c) for c in label_columns])
-    return filled.withColumn("total", sum((F.col(f"`{c}`") for c in label_columns), zero))
+    # There can be thousands of labels. As SQL text they are sent to Spark at once, and one array holds the cells of the
+    # total, since a chain of so many additions is too deep to be planned.
+    cells, zero = ["`" + c.replace("`", "``") + "`" for c in label_columns], f"CAST(0 AS {dict(summary.dtypes)[measure]})"
+    filled = wide.selectExpr("scenario", "booth", "year", *[f"coalesce({cell}, {zero}) AS {cell}" for cell in cells])
+    return filled.selectExpr("*", f"reduce(array({', '.join(cells or [zero])}), {zero}, (sum, cell) -> sum + cell) AS total")
 
 
 def model_coverage(model: DataFrame, occupancy: DataFrame) -> DataFrame:
