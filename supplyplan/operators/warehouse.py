@@ -22,6 +22,8 @@ DAY_FIRST_FORMATS = ("dd.MM.yyyy", "d/M/yyyy HH:mm", "dd-MM-yyyy")
 DEFAULT_CLASS = "Other"
 OCCUPANCY_KEYS = ["source_file", "reporting_day", "warehouse", "profit_group", "storage_class", "owner_class"]
 OCCUPANCY_COLUMNS = [*OCCUPANCY_KEYS, "pallets"]
+#: Pallet lines that one task sorts and counts at a time.
+LINES_PER_PART = 250_000
 FILE_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
 
@@ -193,7 +195,10 @@ def pallets_by_location(snapshots: DataFrame, materials: DataFrame, batches: Dat
     pallet, and the batch's start comes from its process orders; either may be unknown.
     """
     rules = storage_rules() if zone_classes is None else list(zone_classes)
-    lines = snapshots.filter(F.col("item").startswith("H") | F.col("item").startswith("F")).distinct()
+    # Repeated lines, a pallet's batch and distinct pallets all go by licence, so lines are dealt out once, in parts of
+    # bounded size however many there are.
+    parts = 1 + snapshots.count() // LINES_PER_PART
+    lines = snapshots.filter(F.col("item").startswith("H") | F.col("item").startswith("F")).repartition(parts, "licence_no").distinct()
     lines = lines.withColumn("reporting_day", parse_day_first(F.col("reporting_date")))
     lines = lines.withColumn("zone_class", match_rules(rules, DEFAULT_CLASS, mode="last"))
     lines = lines.join(batches.groupBy("licence_no").agg(F.max("batch").alias("batch")), "licence_no", "left")
