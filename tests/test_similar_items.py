@@ -49,3 +49,20 @@ def test_a_share_beyond_the_index_is_refused(spark):
     rows = spark.createDataFrame([("A",)], "text string")
     with pytest.raises(ValueError):
         similar_items.similar_texts(rows, rows, 0.5)
+
+
+def test_nearest_texts_are_looked_for_within_few_edits_first(spark):
+    draw = random.Random(5)
+    sizes = ["5ML", "50ML", "250ML", "10G"]
+    texts = sorted({f"{draw.choice(WORDS)} {draw.choice(WORDS)} {draw.choice(sizes)}".upper() for _ in range(150)}
+                   | {"GEL TUBE 5ML " * n + draw.choice(WORDS).upper() for n in (9, 10, 11, 12)})
+    asked, known = texts[::3], [text for n, text in enumerate(texts) if n % 3]
+    frames = [spark.createDataFrame([(text,) for text in side], "text string") for side in (asked, known)]
+    pairs = {(a, k): distance(a, k) for a in asked for k in known}
+    pairs = {pair: edits for pair, edits in pairs.items() if edits <= 0.25 * max(map(len, pair))}
+    assert {(row.asked, row.known): row.distance for row in similar_items.similar_texts(*frames, 0.25).collect()} == pairs
+
+    nearest = {a: min(edits for (one, _), edits in pairs.items() if one == a) for a, _ in pairs}
+    found = {(row.asked, row.known): row.distance for row in similar_items.nearest_texts(*frames, 0.25).collect()}
+    assert found.items() >= {pair: edits for pair, edits in pairs.items() if edits == nearest[pair[0]]}.items()
+    assert found.items() < pairs.items()
