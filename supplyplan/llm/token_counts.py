@@ -40,11 +40,13 @@ class PrefixCounter:
     def __init__(self, tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model, self._vocabulary = tokenizer.model, frozenset(tokenizer.get_vocab())
-        self._longest = max(map(len, self._vocabulary))
+        self._starts = frozenset(token[:size] for token in self._vocabulary for size in range(1, len(token) + 1))
+        self._endings: dict[str, tuple[str, ...]] = {}
         special = [regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
         self._special = regex.compile("|".join(special) or r"(?!)")
         self._pairs: dict[tuple[str, str], bool] = {}
         self._stems: WordCache[array] = WordCache(lambda stem: array("i", self.piece(spell(stem))))
+        self._words: WordCache[int] = WordCache(lambda word: self._chunk(" " + word))
 
     def _adjoin(self, left: str, right: str) -> bool:
         """Whether the encoding of ``left + right`` is these two tokens."""
@@ -55,14 +57,25 @@ class PrefixCounter:
             fits = self._pairs[left, right] = [t.value for t in self._model.tokenize(left + right)] == [left, right]
         return fits
 
+    def _tokens_ending(self, text: str) -> tuple[str, ...]:
+        """Tokens with which the start of a token ends, the longest first."""
+        tokens = self._endings.get(text)
+        if tokens is None:
+            tokens = self._endings[text] = tuple(text[at:] for at in range(len(text)) if text[at:] in self._vocabulary)
+        return tokens
+
     def piece(self, spelled: str) -> list[int]:
         """Token count of every prefix of a piece in the byte alphabet, the empty one first."""
-        vocabulary, adjoin = self._vocabulary, self._adjoin
-        counts, last = [0], [""]
-        for end in range(1, len(spelled) + 1):
-            for start in range(max(0, end - self._longest), end):
-                token = spelled[start:end]
-                if token in vocabulary and (not start or adjoin(last[start], token)):
+        starts, pairs = self._starts, self._pairs
+        counts, last, tail = [0], [""], ""
+        for end, character in enumerate(spelled, 1):
+            # The last token lies within the longest ending with which a token starts.
+            tail += character
+            while tail not in starts:
+                tail = tail[1:]
+            for token in self._endings.get(tail) or self._tokens_ending(tail):
+                start = end - len(token)
+                if not start or pairs.get((last[start], token)) or self._adjoin(last[start], token):
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
@@ -82,22 +95,39 @@ class PrefixCounter:
 
     def totals(self, texts: pa.Array) -> np.ndarray:
         """``total`` of every text, looking at each different word once."""
+        return self.within(texts, None)[0]
+
+    def within(self, texts: pa.Array, budget: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """``total`` of every text and, given a budget, its ``fitting`` characters, looking at each different word once."""
         words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        of_word = np.fromiter((self._chunk(" " + word) for word in distinct), np.int64, len(distinct))
-        ends = np.concatenate([[0], np.cumsum(of_word[coded.indices.to_numpy()])])
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        used, of_word = coded.indices.to_numpy(), np.array(self._words.of(distinct), np.int64)
+        ends = np.concatenate([[0], np.cumsum(of_word[used])])
         at = words.offsets.to_numpy() - words.offsets[0].as_py()
-        totals = ends[at[1:]] - ends[at[:-1]]
+        totals, fitting = ends[at[1:]] - ends[at[:-1]], pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
         # Single spaces split words apart exactly; only the first word has none in front of it.
         plain = pc.invert(pc.or_(pc.match_substring_regex(texts, r"^ |  | $|^$"), pc.match_substring(texts, "<|")))
-        for row, (is_plain, first) in enumerate(zip(plain.to_pylist(), at[:-1])):
-            if is_plain:
-                word = distinct[coded.indices[int(first)].as_py()]
-                totals[row] += self._chunk(word) - of_word[coded.indices[int(first)].as_py()]
-            else:
-                totals[row] = self.total(texts[row].as_py())
-        return totals
+        for row, (is_plain, first, end) in enumerate(zip(plain.to_pylist(), at[:-1], at[1:])):
+            if not is_plain:
+                text = texts[row].as_py()
+                totals[row] = self.total(text)
+                if budget is not None and totals[row] > budget:
+                    fitting[row] = self.fitting(text, budget)
+                continue
+            less = of_word[used[first]] - self._chunk(distinct[used[first]])
+            totals[row] -= less
+            if budget is not None and totals[row] > budget:
+                # The words that fit are found by their sums; only the next one is looked into.
+                whole = int(np.searchsorted(ends[first + 1:end + 1], ends[first] + less + budget, "right"))
+                before, word = [distinct[n] for n in used[first:first + whole]], distinct[used[first + whole]]
+                if word[-1:].isspace() or before and before[-1][-1:].isspace():
+                    fitting[row] = self.fitting(texts[row].as_py(), budget)
+                    continue
+                left = budget - (int(ends[first + whole] - ends[first] - less) if whole else 0)
+                inside = self.prefixes(" " + word if whole else word)
+                fitting[row] = len(" ".join(before)) + int(np.flatnonzero(inside <= left)[-1])
+        return totals, fitting
 
     def prefixes(self, text: str) -> np.ndarray:
         """Token count of every prefix of ``text``, by code points, the empty one first."""
@@ -154,10 +184,8 @@ def token_budget(text: Column, tokenizer_file: str, budget: int) -> Column:
 
     def count(texts: pa.Array) -> pa.Array:
         counter = _counter(tokenizer_json)
-        totals = np.concatenate([np.empty(0, np.int64), *[counter.totals(texts.slice(start, SLICE)) for start in range(0, len(texts), SLICE)]])
-        fitting = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-        for row in np.flatnonzero(totals > budget):
-            fitting[row] = counter.fitting(texts[int(row)].as_py(), budget)
+        parts = [counter.within(texts.slice(start, SLICE), budget) for start in range(0, max(1, len(texts)), SLICE)]
+        totals, fitting = map(np.concatenate, zip(*parts))
         return pa.StructArray.from_arrays([pa.array(totals), pa.array(fitting)], ["n_tokens", "fitting_chars"])
 
     return F.arrow_udf(count, "n_tokens long, fitting_chars long")(F.coalesce(text, F.lit("")))

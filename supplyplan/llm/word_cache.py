@@ -27,7 +27,8 @@ _ALPHABET = byte_alphabet()
 
 def spell(text: str) -> str:
     """``text`` in the byte alphabet, one character per UTF-8 byte."""
-    return text.encode("utf-8").decode("latin-1").translate(_ALPHABET)
+    # Letters and digits stand for themselves.
+    return text if text.isascii() and text.isalnum() else text.encode("utf-8").decode("latin-1").translate(_ALPHABET)
 
 
 class WordCache(Generic[Value]):
@@ -51,3 +52,11 @@ class WordCache(Generic[Value]):
                 self._old, self._new = self._new, {}
             self._new[word] = value
         return value
+
+    def of(self, words: list[str]) -> list[Value]:
+        """Values of many words."""
+        values = list(map(self._new.get, words))
+        for at, value in enumerate(values):
+            if value is None:
+                values[at] = self[words[at]]
+        return values

@@ -40,7 +40,11 @@ def test_every_prefix_matches_the_tokenizer(counter, byte_tokenizer, text):
     assert counter.prefixes(text).tolist() == [encode(text[:size]) for size in range(len(text) + 1)]
     assert counter.totals(pa.array([text]))[0] == encode(text)
     for budget in range(len(text)):
-        assert counter.fitting(text, budget) == max(size for size in range(len(text) + 1) if encode(text[:size]) <= budget)
+        fits = max(size for size in range(len(text) + 1) if encode(text[:size]) <= budget)
+        assert counter.fitting(text, budget) == fits
+        # The second of two texts starts in the middle of the words of both.
+        totals, fitting = counter.within(pa.array(["so it is", text]), budget)
+        assert (totals[1], fitting[1]) == (encode(text), fits if encode(text) > budget else len(text))
 
 
 def test_truncation_needs_no_encoding(spark, byte_tokenizer):
@@ -51,6 +55,14 @@ def test_truncation_needs_no_encoding(spark, byte_tokenizer):
     assert size == max(fits)
 
 
+def test_frequent_words_are_looked_at_once():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter, seen = token_counts.PrefixCounter(file.read()), []
+    counter._words = token_counts.WordCache(lambda word: seen.append(word) or counter._chunk(" " + word))
+    totals = [counter.totals(pa.array([prose(3, 50)]))[0] for _ in range(3)]
+    assert len(set(totals)) == 1 and len(seen) == len(set(seen)) > 0
+
+
 def test_word_ids_match_the_tokenizer():
     path = tokenizer_file("word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
