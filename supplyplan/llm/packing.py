@@ -14,6 +14,7 @@ and the counts per task and length are added up to find where it starts.
 from __future__ import annotations
 
 import heapq
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -30,7 +31,11 @@ from tokenizers import Tokenizer
 from supplyplan.llm.scratch import Scratch
 from supplyplan.llm.word_cache import LATIN_WORD, WordCache, spell
 
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 8_000_000
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder:
@@ -43,28 +48,27 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = self._tokenizer.model
         self._stems: WordCache[bytes] = WordCache(
-            lambda stem: np.array([token.id for token in self._model.tokenize(spell(stem))], "<u4").tobytes())
+            lambda stem: _packed([token.id for token in self._model.tokenize(spell(stem))]))
         self._marks = {mark: self._encode(mark) if mark else b"" for mark in ("", ",", ".")}
 
     def _encode(self, word: str) -> bytes:
-        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
 
-    def _word(self, word: str) -> bytes:
-        latin = LATIN_WORD.fullmatch(word)
-        return self._stems[latin[1].lower()] + self._marks[latin[2]] if latin else self._encode(word)
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        latin = list(map(LATIN_WORD.fullmatch, words))
+        stems = iter(self._stems.of([match[1].lower() for match in latin if match]))
+        return [next(stems) + self._marks[match[2]] if match else self._encode(word) for word, match in zip(words, latin)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids end."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        ids = [self._word(word) for word in coded.dictionary.to_pylist()]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(lengths) - lengths
-        flat, used = np.frombuffer(b"".join(ids), "<u4"), coded.indices.to_numpy()
-        ends = np.cumsum(lengths[used])
-        total = int(ends[-1]) if len(ends) else 0
-        gathered = flat[np.arange(total) + np.repeat(starts[used] - (ends - lengths[used]), lengths[used])]
-        return gathered, np.concatenate([[0], ends])[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
+        ids = self._of_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # Laid out in text order, the words' ids lie end to end.
+        in_order = pa.array(ids, pa.large_binary()).take(coded.indices)
+        _, offsets, gathered = in_order.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(in_order) + 1) // 4
+        return np.frombuffer(gathered, "<u4", ends[-1]), ends[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=2)

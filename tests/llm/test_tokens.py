@@ -63,6 +63,17 @@ def test_frequent_words_are_looked_at_once():
     assert len(set(totals)) == 1 and len(seen) == len(set(seen)) > 0
 
 
+def test_a_slice_of_texts_gives_the_same_ids():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    texts = pa.array([text or "" for text in odd_texts()])
+    ids, ends = encoder.encode(texts)
+    part, part_ends = encoder.encode(texts.slice(2))
+    assert part.tolist() == ids[ends[1]:].tolist() and part_ends.tolist() == (ends[2:] - ends[1]).tolist()
+    for empty in ([], ["", ""]):
+        assert [part.tolist() for part in encoder.encode(pa.array(empty, pa.string()))] == [[], [0] * len(empty)]
+
+
 def test_word_ids_match_the_tokenizer():
     path = tokenizer_file("word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
