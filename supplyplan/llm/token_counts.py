@@ -30,6 +30,8 @@ from supplyplan.llm.word_cache import LATIN_WORD, WordCache, spell
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space in front of a word with the word, or at the end of the text: what is split independently.
 CHUNK = regex.compile(r"\s*\S+|\s+")
+#: White space at the end of a text, if there are at least two characters of it.
+SPACES = regex.compile(r"(?r)\s{2,}\Z")
 PAIRS = 2_000_000
 SLICE = 1000
 
@@ -142,10 +144,10 @@ class PrefixCounter:
                     # A cut contraction is no contraction: the apostrophe then stands alone.
                     cut = size < len(tail) and tail[0] == "'" and tail[1].isalpha() and size > 1
                     counts.append(before + (2 if cut else own[end]))
-                if tail[0] == " " and len(tail) > 1 and match.start() and part[match.start() - 1].isspace():
-                    # Cut after its space, the word leaves that space to the white space before it.
-                    run = regex.search(r"\s+$", part[:match.start() + 1])[0]
-                    counts[-len(tail)] = counts[-len(tail) - len(run)] + self._stems[run][-1]
+                run = match.start() and tail[0].isspace() and SPACES.search(part, 0, match.start() + 1)
+                if run:
+                    # Cut after its first space, a piece leaves that space to the white space before it.
+                    counts[-len(tail)] = counts[-len(tail) - len(run[0])] + self._stems[run[0]][-1]
                 before += own[-1]
             for size in range(1, len(special)):
                 counts.append(tail_before + sum(self._stems[piece][-1] for piece in PIECE.findall(tail + special[:size])))

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,6 +35,8 @@ def test_counts_match_the_tokenizer(spark, byte_tokenizer):
 
 @settings(max_examples=150, deadline=None)
 @given(text=st.text(st.sampled_from("ab e'srelt.,! \n\té日🎉1<|>") | st.characters(codec="utf-8"), max_size=25))
+@example(text=" \x850")
+@example(text="so \u2003\x850 it")
 def test_every_prefix_matches_the_tokenizer(counter, byte_tokenizer, text):
     encode = lambda t: len(byte_tokenizer.encode(t, add_special_tokens=False).ids)
     assert counter.prefixes(text).tolist() == [encode(text[:size]) for size in range(len(text) + 1)]
